@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 _SALT = "__salt"
 _SALTS = "__salts"
@@ -84,7 +85,9 @@ def hot_keys(
         tuple(r[k] for k in keys) + (int(math.ceil(r["__n"] / rows_per_task)),)
         for r in top
     ]
-    schema = df.select(*keys).schema.add(_SALTS, "int", False)
+    schema = StructType(
+        list(df.select(*keys).schema.fields) + [StructField(_SALTS, IntegerType(), False)]
+    )
     return spark.createDataFrame(rows, schema)
 
 

@@ -282,3 +282,26 @@ def test_running_kth_largest_per_batch(spark):
     q.awaitTermination()
     emitted = spark.read.parquet(target).orderBy("batch").collect()
     assert [r["kth"] for r in emitted] == [4, 4, 4, 4, 4, 5, 5, 8, 8]
+
+
+def test_enrich_salted_path_equals_broadcast_path(spark, small):
+    from tidemark.plans import event_jobs as ev
+    from tidemark.plans.loads import enrich_events
+
+    events = ev._events(spark, small)
+    profiles = ev._profiles(spark, small)
+    broadcast = enrich_events(events, profiles)
+    salted = enrich_events(events, profiles, broadcast_rows=0)
+    assert bag(salted.collect()) == bag(broadcast.collect())
+
+
+def test_replace_table_twice_keeps_only_last(spark, small):
+    from tidemark.session import scratch_path, unique_name
+    from tidemark.sources.warehouse import replace_table
+
+    name = unique_name("t")
+    path = scratch_path(spark, name)
+    df = spark.read.parquet(f"{small}/event_docs.parquet")
+    replace_table(df, name, path, "zstd", ["starttime_day"])
+    replace_table(df.limit(5), name, path, "zstd", ["starttime_day"])
+    assert spark.table(name).count() == 5

@@ -13,7 +13,15 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    IntegerType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 _SALT = "__salt"
 _SALTS = "__salts"
@@ -115,7 +123,7 @@ def salted_join(
     if hot is None:
         return big.join(small, on=keys, how=how)
     hot_b = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in _hash_columns(big)])
     big_s = big.join(hot_b, on=keys, how="left").withColumn(
         _SALT,
         F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(
@@ -133,23 +141,38 @@ def salted_join(
     return big_s.join(small_s, on=keys + [_SALT], how=how).drop(_SALT)
 
 
+def _hash_columns(df: DataFrame) -> list[str]:
+    """Fixed-width columns to salt by (cheap to hash), or all when there are none."""
+    fixed = [
+        f.name
+        for f in df.schema.fields
+        if not isinstance(f.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
+    ]
+    return fixed or df.columns
+
+
 def enrich(
     events: DataFrame,
     profiles: DataFrame,
     attributes: list[str],
     keys: list[str] | None = None,
     hot: DataFrame | None = None,
+    broadcast_profiles: bool = False,
 ) -> DataFrame:
     """Left outer join of events to profile ``attributes`` on ``keys``.
 
     Every event row, copies included, yields one row per matching profile row
     or one row with null attributes; a null key matches nothing.  Output keeps
     the event columns in order, then ``attributes`` in the given order.  With
-    ``hot`` (see :func:`hot_keys`), busy keys are salted.
+    ``hot`` (see :func:`hot_keys`), busy keys are salted.  With
+    ``broadcast_profiles`` (for a profile side whose size was checked) the
+    events are not shuffled at all.
     """
     keys = keys or ["offset"]
     event_cols = events.columns
     right = profiles.select(*[F.col(k) for k in keys], *[F.col(a) for a in attributes])
+    if broadcast_profiles:
+        right = F.broadcast(right)
     # Rename profile columns that clash with event columns before the join.
     renamed = {a: f"__p_{a}" for a in attributes if a in event_cols and a not in keys}
     for a, new in renamed.items():

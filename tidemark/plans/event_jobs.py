@@ -16,7 +16,7 @@ from tidemark.operators.audits import enrichment_fanout as fanout
 from tidemark.operators.audits import unmatched_events as unmatched
 from tidemark.operators.projections import assign_ids, drop_columns, project
 from tidemark.operators.ranking import kth_largest, sliding_max, top_k
-from tidemark.plans.loads import enrich_events, run_warehouse_load, synthesize_events
+from tidemark.plans.loads import brand_codes, enrich_events, run_warehouse_load, synthesize_events
 from tidemark.plans.refresh import start_refresh
 from tidemark.schemas import (
     ACCOUNT_DOC_SCHEMA,
@@ -244,7 +244,8 @@ def load_action_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse load of kind action; returns the rows appended to the table.
 
     The brand matches of the loaded documents are published first; event
-    documents carry no brand code, so that collection ends up empty.
+    documents carry no brand code, so that collection is replaced by an empty
+    one and the events are scanned once, by the load itself.
     """
     tables = TableFolder(spark, folder)
     store = DocumentStore(spark, root=scratch_path(spark, "documents"), fmt="json")
@@ -252,17 +253,11 @@ def load_action_documents(spark: SparkSession, folder: str) -> DataFrame:
     schema = EVENT_SCHEMA
     action_schema = struct([(c, schema[c].dataType) for c in ACTION_COLUMNS])
     create_empty_table(spark, name, action_schema, scratch_path(spark, name))
-    docs = _events(spark, folder).persist()
-    try:
-        with_code = docs if "_td_brand" in docs.columns else docs.withColumn(
-            "_td_brand", F.lit(None).cast("int")
-        )
-        run_warehouse_load(
-            store, docs, tables.read("dictionary_items", DICTIONARY_SCHEMA), "action",
-            name, "brand_matches", profiles_for_brands=with_code,
-        )
-    finally:
-        docs.unpersist()
+    docs = _events(spark, folder)
+    run_warehouse_load(
+        store, docs, tables.read("dictionary_items", DICTIONARY_SCHEMA), "action",
+        name, "brand_matches", profiles_for_brands=brand_codes(docs),
+    )
     return spark.table(name)
 
 
@@ -276,8 +271,6 @@ def replace_partitioned_table(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, name)
     events = _events(spark, folder)
     replace_table(events, name, path, PARTITION_COMPRESSION, ["starttime_day"])
-    # Replacing again shows that earlier contents are gone.
-    replace_table(events, name, path, PARTITION_COMPRESSION, ["starttime_day"])
     return project(spark.table(name), EVENT_COLUMNS)
 
 

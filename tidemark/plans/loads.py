@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.joins import dictionary_join, enrich, hot_keys
+from tidemark.operators.joins import dictionary_join, enrich, fits, hot_keys
 from tidemark.operators.projections import columns_for_kind, project, restamp, shift_column
 from tidemark.schemas import ACCOUNT_DOC_SCHEMA, ENRICH_ATTRIBUTES, EVENT_SCHEMA
 from tidemark.sources.documents import DocumentStore
@@ -17,21 +17,33 @@ def rows_per_task(spark: SparkSession, total: int) -> int:
     return max(10_000, total // max(1, width))
 
 
+# Profile sides up to this many rows (key and 15 attributes, a few tens of
+# megabytes) are broadcast to every task instead of shuffling the events.
+BROADCAST_PROFILE_ROWS = 200_000
+
+
 def enrich_events(
     events: DataFrame,
     profiles: DataFrame,
     keys: list[str] | None = None,
     attributes: list[str] = ENRICH_ATTRIBUTES,
     salt_hot_keys: bool = True,
+    broadcast_rows: int = BROADCAST_PROFILE_ROWS,
 ) -> DataFrame:
     """Events left-joined on ``keys`` (default the device offset) to profile
     attributes.
 
     The join key is the device alone, not the full profile key, so a device
-    with several accounts multiplies its events; that fan-out is kept.  Keys
-    carrying more than one task's share of events are salted.
+    with several accounts multiplies its events; that fan-out is kept.
+
+    When the profile side has at most ``broadcast_rows`` rows it is broadcast
+    and the events stay where they are, so no device can overload a task.
+    Otherwise both sides are shuffled on the key, and keys carrying more than
+    one task's share of events are salted over several tasks.
     """
     keys = keys or ["offset"]
+    if fits(profiles, broadcast_rows):
+        return enrich(events, profiles, attributes, keys, broadcast_profiles=True)
     hot = None
     if salt_hot_keys:
         spark = events.sparkSession
@@ -86,6 +98,15 @@ def run_warehouse_load(
     append_by_position(project(docs, columns), table)
 
 
+def brand_codes(docs: DataFrame, code: str = "_td_brand") -> DataFrame:
+    """The brand codes of a collection; documents without the field have none,
+    so the result is then empty and the collection is not scanned for it."""
+    if code in docs.columns:
+        return docs
+    spark = docs.sparkSession
+    return spark.createDataFrame([], f"`{code}` int")
+
+
 def synthesize_events(
     events: DataFrame, day: int, delta: int, province: str = "_td_current_province"
 ) -> DataFrame:

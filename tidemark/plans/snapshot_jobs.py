@@ -30,6 +30,7 @@ from tidemark.plans.sync import (
     refresh_with_statement,
     rewind_cursor,
     run_tick,
+    start_sync,
 )
 from tidemark.schemas import (
     DEVICE_COLUMNS,
@@ -277,13 +278,19 @@ TEMPLATED_REFRESH_SQL = SYNCED_SLOT_SQL
 
 
 def sync_device_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """One incremental sync tick into the next slot; returns that slot's rows."""
+    """One incremental sync tick into the next slot, run by the periodic
+    trigger; returns the rows of the slot it wrote."""
     tables = _Tables(spark, folder)
     ring, log = _writable_ring(spark, tables)
-    result = run_tick(spark, tables.profiles(), ring, log)
-    if not result.wrote:
+    before = log.latest()
+    query = start_sync(
+        spark, tables.profiles, ring, log, scratch_path(spark, "sync_checkpoint"), once=True
+    )
+    query.awaitTermination()
+    after = log.latest()
+    if after.seq == before.seq:
         return ring.empty().limit(0)
-    return ring.read_slot(result.new.slot)
+    return ring.read_slot(after.slot)
 
 
 BOOTSTRAP_SNAPSHOT_SQL = f"""

@@ -226,3 +226,27 @@ def refresh_with_statement(
     ring.write_slot(rows, new_slot)
     new = log.append(new_slot, cur.mark if top is None else top)
     return TickResult(True, cur, new, n_source)
+
+
+def start_sync(
+    spark: SparkSession,
+    read_source,
+    ring: SnapshotRing,
+    log: CommitLog,
+    checkpoint: str,
+    every_seconds: int = 30,
+    once: bool = False,
+    **tick_options,
+):
+    """Keep ``ring`` current: run a tick every ``every_seconds`` seconds.
+
+    ``read_source`` returns a fresh frame of the live source on each tick.
+    Each tick records its trigger batch id in the commit, so a batch replayed
+    after a restart is recognised and skipped.  Returns the streaming query.
+    """
+    from tidemark.streaming.periodic import start_periodic
+
+    def tick(batch_id: int) -> None:
+        run_tick(spark, read_source(), ring, log, batch_id=batch_id, **tick_options)
+
+    return start_periodic(spark, tick, checkpoint, every_seconds, once)

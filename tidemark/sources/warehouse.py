@@ -24,9 +24,16 @@ def replace_table(
 
     ``write_tasks`` spreads the rows evenly over that many write tasks (a
     round-robin repartition); ``partition_by`` lays out one folder per value,
-    with null values in a folder of their own.
+    with null values in a folder of their own.  Without ``write_tasks``, rows
+    are rebalanced on the partition columns first, so each folder gets few
+    files; adaptive execution splits a folder that is too big for one task.
     """
-    out = df.repartition(write_tasks) if write_tasks else df
+    if write_tasks:
+        out = df.repartition(write_tasks)
+    elif partition_by:
+        out = df.hint("rebalance", *partition_by)
+    else:
+        out = df
     writer = out.write.mode("overwrite").option("path", path)
     if compression:
         writer = writer.option("compression", compression)

@@ -76,10 +76,13 @@ def test_stream_device_changes(spark, request, scale):
 def _replay_by_ticks(spark, folder):
     """The replay as the plain loop: one real tick per day."""
     changes = _table(folder, "device_changes")
-    day = lambda ms: (ms + DAY_OFFSET_MS) // DAY_MS
+
+    def day(ms):
+        return (ms + DAY_OFFSET_MS) // DAY_MS
+
     days = range(min(day(r["process_time"]) for r in changes), max(day(r["process_time"]) for r in changes) + 1)
-    tables = sn._Tables(spark, folder)
-    ring, log = sn._writable_ring(spark, tables)
+    tables = sn.DeviceTables(spark, folder)
+    ring, log = sn.writable_ring(spark, tables)
     indexed = [dict(r, __i=i) for i, r in enumerate(changes)]
     for d in days:
         end = (d + 1) * DAY_MS - DAY_OFFSET_MS

@@ -59,7 +59,9 @@ _KEY_MISSING = " OR ".join(f"{k} IS NULL" for k in DEVICE_KEY)
 _CURSOR = "(SELECT slot, mark, seq FROM sync_commits ORDER BY seq DESC LIMIT 1)"
 
 
-class _Tables:
+class DeviceTables:
+    """The device-profile tables of a folder, read with their declared schemas."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.t = TableFolder(spark, folder)
 
@@ -76,13 +78,16 @@ class _Tables:
         return self.t.read("device_changes", DEVICE_SOURCE_SCHEMA)
 
 
-def _current_slot(tables: _Tables) -> DataFrame:
+def _current_slot(tables: DeviceTables) -> DataFrame:
     cursor = cursor_of(tables.commits())
     return tables.snapshots().where(F.col(SLOT_COLUMN) == F.lit(cursor.slot))
 
 
-def _writable_ring(spark: SparkSession, tables: _Tables) -> tuple[SnapshotRing, CommitLog]:
-    """Lay the given snapshot table and commit log out as a writable ring."""
+def writable_ring(
+    spark: SparkSession, tables: DeviceTables
+) -> tuple[SnapshotRing, CommitLog]:
+    """Copy the folder's snapshot table and commit log into a new ring and log
+    under the shared folder, where jobs may write."""
     work = scratch_path(spark, "ring")
     ring = SnapshotRing(spark, f"{work}/snapshots")
     log = CommitLog(spark, f"{work}/commits")
@@ -100,7 +105,7 @@ SELECT * FROM device_snapshots WHERE partitionid = (SELECT slot FROM {_CURSOR})
 
 def read_current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot the latest commit points at, rows as stored."""
-    return project(_current_slot(_Tables(spark, folder)), SNAPSHOT_COLUMNS)
+    return project(_current_slot(DeviceTables(spark, folder)), SNAPSHOT_COLUMNS)
 
 
 PREVIOUS_SNAPSHOT_SQL = f"""
@@ -117,7 +122,7 @@ def read_previous_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     Returns no rows when that commit does not exist or its slot has been
     reused since.
     """
-    tables = _Tables(spark, folder)
+    tables = DeviceTables(spark, folder)
     snapshots = project(tables.snapshots(), SNAPSHOT_COLUMNS)
     commits = tables.commits()
     top = cursor_of(commits)
@@ -139,7 +144,7 @@ WHERE partitionid = (SELECT slot FROM {_CURSOR}) AND ({_KEY_MISSING})
 
 def null_key_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the current snapshot with a null key part."""
-    rows = audits.null_key_rows(_current_slot(_Tables(spark, folder)), DEVICE_KEY)
+    rows = audits.null_key_rows(_current_slot(DeviceTables(spark, folder)), DEVICE_KEY)
     return project(rows, DEVICE_COLUMNS)
 
 
@@ -154,7 +159,7 @@ SELECT productid, sourceid, deviceproductoffset, COUNT(*) AS n_versions FROM (
 def duplicate_snapshot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys held by more than one different row in the current snapshot."""
     return audits.duplicate_keys(
-        _current_slot(_Tables(spark, folder)), DEVICE_KEY, DEVICE_COLUMNS
+        _current_slot(DeviceTables(spark, folder)), DEVICE_KEY, DEVICE_COLUMNS
     )
 
 
@@ -174,7 +179,7 @@ USING (productid, sourceid, deviceproductoffset)
 def snapshot_key_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Over the whole ring: per key, the slots and distinct versions holding it."""
     return audits.key_versions(
-        _Tables(spark, folder).snapshots(), DEVICE_KEY, DEVICE_COLUMNS, SLOT_COLUMN
+        DeviceTables(spark, folder).snapshots(), DEVICE_KEY, DEVICE_COLUMNS, SLOT_COLUMN
     )
 
 
@@ -203,7 +208,7 @@ SELECT DISTINCT productid, sourceid, deviceproductoffset, 'changed' FROM only_on
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Keys added, removed or changed between the two latest committed snapshots."""
-    tables = _Tables(spark, folder)
+    tables = DeviceTables(spark, folder)
     commits = tables.commits()
     top = commits.orderBy(F.desc("seq")).limit(2).select("slot").collect()
     snapshots = tables.snapshots()
@@ -237,7 +242,7 @@ SELECT (SELECT COUNT(*) FROM device_profiles) AS n_source,
 
 def sync_tick_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run of the next sync tick; nothing is written."""
-    tables = _Tables(spark, folder)
+    tables = DeviceTables(spark, folder)
     return plan_tick(tables.profiles(), tables.snapshots(), cursor_of(tables.commits()))
 
 
@@ -251,7 +256,7 @@ WHERE process_time > (SELECT mark FROM {_CURSOR})
 
 def missed_late_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles changed after the last sync whose session time lies below its mark."""
-    tables = _Tables(spark, folder)
+    tables = DeviceTables(spark, folder)
     return missed_changes(tables.profiles(), cursor_of(tables.commits()).mark)
 
 
@@ -280,8 +285,8 @@ TEMPLATED_REFRESH_SQL = SYNCED_SLOT_SQL
 def sync_device_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One incremental sync tick into the next slot, run by the periodic
     trigger; returns the rows of the slot it wrote."""
-    tables = _Tables(spark, folder)
-    ring, log = _writable_ring(spark, tables)
+    tables = DeviceTables(spark, folder)
+    ring, log = writable_ring(spark, tables)
     before = log.latest()
     query = start_sync(
         spark, tables.profiles, ring, log, scratch_path(spark, "sync_checkpoint"), once=True
@@ -304,7 +309,7 @@ def bootstrap_device_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "ring")
     ring = SnapshotRing(spark, f"{work}/snapshots")
     log = CommitLog(spark, f"{work}/commits")
-    result = run_tick(spark, _Tables(spark, folder).profiles(), ring, log)
+    result = run_tick(spark, DeviceTables(spark, folder).profiles(), ring, log)
     if not result.wrote:
         return ring.empty().limit(0)
     return ring.read_slot(result.new.slot)
@@ -312,8 +317,8 @@ def bootstrap_device_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def templated_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One tick driven by the refresh statement, with slots and mark bound."""
-    tables = _Tables(spark, folder)
-    ring, log = _writable_ring(spark, tables)
+    tables = DeviceTables(spark, folder)
+    ring, log = writable_ring(spark, tables)
     result = refresh_with_statement(spark, DEVICE_REFRESH_STATEMENT, tables.profiles(), ring, log)
     if not result.wrote:
         return ring.empty().limit(0)
@@ -327,7 +332,7 @@ SELECT seq, slot, mark, CAST((slot + 1) % 10 AS INTEGER) AS next_slot FROM {_CUR
 
 def resume_device_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The cursor a restarted sync resumes from, and the slot it writes next."""
-    commits = _Tables(spark, folder).commits()
+    commits = DeviceTables(spark, folder).commits()
     return (
         commits.orderBy(F.desc("seq"))
         .limit(1)
@@ -341,7 +346,7 @@ def resume_device_sync(spark: SparkSession, folder: str) -> DataFrame:
 def rewind_sync_cursor(spark: SparkSession, folder: str) -> DataFrame:
     """Append a rewind commit (slot 3, one day before the latest mark) and
     return the whole commit log."""
-    tables = _Tables(spark, folder)
+    tables = DeviceTables(spark, folder)
     log = CommitLog(spark, f"{scratch_path(spark, 'ring')}/commits")
     log.adopt(tables.commits())
     latest = log.latest()
@@ -352,8 +357,8 @@ def rewind_sync_cursor(spark: SparkSession, folder: str) -> DataFrame:
 def replay_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the ring from the change feed, one tick per day; returns the
     slot written last."""
-    tables = _Tables(spark, folder)
-    ring, log = _writable_ring(spark, tables)
+    tables = DeviceTables(spark, folder)
+    ring, log = writable_ring(spark, tables)
     changes = tables.changes().select(*DEVICE_SOURCE_COLUMNS, *table_order())
     last = replay_by_day(
         spark, changes, ring, log, ["__file_time", "__file_path", "__row_index"]
@@ -385,7 +390,7 @@ def latest_device_rows(changes: DataFrame) -> DataFrame:
 
 def latest_device_state(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed reduced to the latest row per device key."""
-    return latest_device_rows(_Tables(spark, folder).changes())
+    return latest_device_rows(DeviceTables(spark, folder).changes())
 
 
 # ------------------------------------------------------------ full reload, layout
@@ -395,7 +400,7 @@ FULL_RELOAD_SQL = f"SELECT DISTINCT {_COLS} FROM device_profiles"
 
 def full_reload_device_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One tick of the periodic full overwrite of the device-profile table."""
-    tables = _Tables(spark, folder)
+    tables = DeviceTables(spark, folder)
     name = unique_name("device_profile")
     create_empty_table(spark, name, struct(DEVICE_FIELDS), scratch_path(spark, name))
     query = start_refresh(
@@ -416,14 +421,14 @@ DEVICE_PROFILES_SQL = "SELECT * FROM device_profiles"
 def copy_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the keyed device-profile table into a new keyed table."""
     name = unique_name("device_profile_copy")
-    copy_keyed(spark, _Tables(spark, folder).profiles(), name, scratch_path(spark, name), DEVICE_KEY)
+    copy_keyed(spark, DeviceTables(spark, folder).profiles(), name, scratch_path(spark, name), DEVICE_KEY)
     return spark.table(name)
 
 
 def range_layout_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Lay the device profiles out in sorted files with disjoint key ranges."""
     path = scratch_path(spark, "range_layout")
-    write_range_layout(_Tables(spark, folder).profiles(), path, DEVICE_KEY, RANGE_FILES)
+    write_range_layout(DeviceTables(spark, folder).profiles(), path, DEVICE_KEY, RANGE_FILES)
     return spark.read.schema(DEVICE_SOURCE_SCHEMA).parquet(path)
 
 
@@ -435,7 +440,7 @@ def compact_snapshot_table(spark: SparkSession, folder: str) -> DataFrame:
     swap the result in; returns the live table afterwards."""
     name = unique_name("device_snapshots")
     replace_table(
-        _Tables(spark, folder).snapshots(), name, scratch_path(spark, name),
+        DeviceTables(spark, folder).snapshots(), name, scratch_path(spark, name),
         partition_by=[SLOT_COLUMN],
     )
     compact_table(

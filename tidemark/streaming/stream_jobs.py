@@ -20,7 +20,7 @@ from tidemark.plans.event_jobs import (
     WIDE_COLUMNS,
 )
 from tidemark.plans.ring import CommitLog, SnapshotRing
-from tidemark.plans.snapshot_jobs import _Tables, _writable_ring
+from tidemark.plans.snapshot_jobs import DeviceTables, writable_ring
 from tidemark.schemas import (
     ACCOUNT_DOC_SCHEMA,
     DEVICE_SOURCE_SCHEMA,
@@ -108,8 +108,8 @@ def stream_sliding_max(spark: SparkSession, folder: str) -> DataFrame:
 def stream_device_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the device change feed, read as a stream, to the snapshot ring;
     returns the slot written last."""
-    tables = _Tables(spark, folder)
-    ring, log = _writable_ring(spark, tables)
+    tables = DeviceTables(spark, folder)
+    ring, log = writable_ring(spark, tables)
     feed = _stream(spark, folder, "device_changes", DEVICE_SOURCE_SCHEMA).select(
         "*", *table_order()
     )

@@ -1,29 +1,88 @@
 """Sliding k-event maxima per device, kept current while events stream in.
 
 Positions depend on event time, so a late event shifts the positions of every
-later event of its device.  Each micro-batch therefore:
+later event of its device, but never of the earlier ones.  Each micro-batch
+therefore:
 
 1. appends its events (device, order columns, value) to an event folder,
    ``<work>/events/batch=<id>``;
-2. recomputes the sliding maxima of the devices it touched from all their
-   stored events, with the same bounded-task operator as the batch job;
-3. writes those devices' full results to ``<work>/results/batch=<id>``.
+2. finds, per device it touched, the earliest new event in the device's order;
+3. counts the stored events of the device before that point (an aggregation,
+   no sort) and takes the last k - 1 of them as a halo (a top-k, limited on
+   the map side);
+4. sorts only the halo and the events from that point on, numbers them from
+   the count before, and computes the windows ending at those positions with
+   the same bounded-task operator as the batch job;
+5. writes those windows to ``<work>/results/batch=<id>``.
 
-Every folder is replaced when its batch is replayed, so retries are
-idempotent.  The current result of a device is the one from the latest batch
-that touched it.
+A window's current value is the one from the latest batch that wrote its
+(device, position).  Every folder is replaced when its batch is replayed, so
+retries are idempotent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidemark.operators.ranking import sliding_max
+from tidemark.operators.ranking import positions
 
 BATCH_COLUMN = "batch"
+_KEY = "__order_key"
+_FROM = "__from"
+_BEFORE = "__before"
+_HALO = "__halo"
+_LOCAL = "__local"
+
+
+def recompute_tail(
+    stored: DataFrame,
+    new: DataFrame,
+    group: str,
+    order: list[Column],
+    order_cols: list[str],
+    value: str,
+    k: int,
+    out: str,
+) -> DataFrame:
+    """Windows of every touched group from the first position new rows shift.
+
+    ``stored`` holds all rows so far (including ``new``); both carry
+    ``group``, ``order_cols`` and ``value``.  ``order`` must sort ascending on
+    ``order_cols`` with nulls first, so that it agrees with the struct of those
+    columns.
+    """
+    key = F.struct(*[F.col(c) for c in order_cols])
+    carried = [group, *order_cols] + ([] if value in order_cols else [value])
+    starts = new.groupBy(group).agg(F.min(key).alias(_FROM))
+    mine = stored.join(starts, on=group, how="inner").withColumn(_KEY, key)
+    earlier = mine.where(F.col(_KEY) < F.col(_FROM))
+    before = earlier.groupBy(group).agg(F.count(F.lit(1)).alias(_BEFORE))
+    last = Window.partitionBy(group).orderBy(F.col(_KEY).desc())
+    halo = (
+        earlier.withColumn("__r", F.row_number().over(last))
+        .where(F.col("__r") <= k - 1)
+        .select(*carried, F.lit(True).alias(_HALO))
+    )
+    tail = mine.where(F.col(_KEY) >= F.col(_FROM)).select(
+        *carried, F.lit(False).alias(_HALO)
+    )
+    segment = positions(halo.unionByName(tail), [group], order, _LOCAL)
+    segment = segment.join(before, on=group, how="left").withColumn(
+        _BEFORE, F.coalesce(F.col(_BEFORE), F.lit(0))
+    )
+    # The halo holds min(k - 1, before) rows, numbered first.
+    n_halo = F.least(F.col(_BEFORE), F.lit(k - 1))
+    seq = F.col(_BEFORE) - n_halo + F.col(_LOCAL)
+    window = Window.partitionBy(group).orderBy(_LOCAL).rowsBetween(-(k - 1), 0)
+    return (
+        segment.withColumn("seq", seq.cast("long"))
+        .withColumn(out, F.max(value).over(window))
+        .where(~F.col(_HALO) & (F.col("seq") >= k))
+        .select(group, "seq", out)
+    )
 
 
 def start_sliding_max_stream(
@@ -41,9 +100,11 @@ def start_sliding_max_stream(
 ) -> StreamingQuery:
     """Maintain sliding maxima of ``value`` over k consecutive events per group.
 
-    ``order_cols`` are the plain columns that ``order`` sorts by.
+    ``order_cols`` are the plain columns that ``order`` sorts by, ascending
+    with nulls first; ``value`` should be the last of them when ties must
+    never change a result.
     """
-    kept = [group, *order_cols, value]
+    kept = [group, *[c for c in order_cols if c != value], value]
     present = F.col(group).isNotNull() & F.col(value).isNotNull()
     for c in order_cols[:1]:
         present = present & F.col(c).isNotNull()
@@ -53,15 +114,16 @@ def start_sliding_max_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
         batch.write.mode("overwrite").parquet(f"{work}/events/{BATCH_COLUMN}={batch_id}")
-        touched = batch.select(group).distinct()
+        new = spark.read.schema(stored_schema).parquet(
+            f"{work}/events/{BATCH_COLUMN}={batch_id}"
+        )
         stored = (
             spark.read.schema(stored_schema)
             .parquet(f"{work}/events")
             .where(F.col(BATCH_COLUMN) <= F.lit(batch_id))
             .select(*kept)
         )
-        mine = stored.join(touched, on=group, how="left_semi")
-        result = sliding_max(mine, [group], order, value, k, out=out)
+        result = recompute_tail(stored, new, group, order, order_cols, value, k, out)
         result.write.mode("overwrite").parquet(f"{work}/results/{BATCH_COLUMN}={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option(
@@ -72,8 +134,9 @@ def start_sliding_max_stream(
     return writer.start()
 
 
-def current_results(spark: SparkSession, work: str, group: str) -> DataFrame:
-    """Each group's rows from the latest batch that recomputed it."""
+def current_results(spark: SparkSession, work: str, group: str, out: str) -> DataFrame:
+    """Each window's value from the latest batch that wrote it."""
     results = spark.read.parquet(f"{work}/results")
-    latest = results.groupBy(group).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return results.join(latest, on=[group, BATCH_COLUMN], how="left_semi").drop(BATCH_COLUMN)
+    return results.groupBy(group, "seq").agg(
+        F.max_by(F.col(out), F.col(BATCH_COLUMN)).alias(out)
+    )

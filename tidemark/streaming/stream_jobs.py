@@ -92,7 +92,7 @@ def stream_sliding_max(spark: SparkSession, folder: str) -> DataFrame:
         _stream(spark, folder, "event_docs", EVENT_SCHEMA),
         "offset",
         event_order(),
-        [c for c in EVENT_ORDER_COLUMNS if c != "_td_event_duration"],
+        EVENT_ORDER_COLUMNS,
         "_td_event_duration",
         SLIDING_WINDOW,
         work,
@@ -100,9 +100,7 @@ def stream_sliding_max(spark: SparkSession, folder: str) -> DataFrame:
         out="max_duration",
     )
     _finish(query)
-    return current_results(spark, work, "offset").select(
-        "offset", "seq", "max_duration"
-    )
+    return current_results(spark, work, "offset", "max_duration")
 
 
 def stream_device_changes(spark: SparkSession, folder: str) -> DataFrame:

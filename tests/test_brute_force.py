@@ -15,7 +15,6 @@ from tidemark.plans import event_jobs as ev
 from tidemark.plans import profile_jobs as pr
 from tidemark.plans import snapshot_jobs as sn
 from tidemark.plans.replay import DAY_MS, DAY_OFFSET_MS
-from tidemark.plans.ring import CommitLog, SnapshotRing
 from tidemark.plans.sync import run_tick
 from tidemark.schemas import DEVICE_COLUMNS, DEVICE_KEY, DEVICE_SOURCE_COLUMNS
 from tidemark.session import scratch_path

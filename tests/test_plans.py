@@ -6,7 +6,6 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from pyspark.sql import functions as F
 
 from tidemark.operators.audits import unmatched_codes
 from tidemark.operators.joins import dictionary_join
@@ -15,7 +14,6 @@ from tidemark.operators.ranking import top_k
 from tidemark.plans import event_jobs as ev
 from tidemark.plans import profile_jobs as pr
 from tidemark.plans.sync import merge_delta
-from tidemark.schemas import DEVICE_KEY
 
 
 def plan(df, mode="formatted") -> str:

@@ -20,7 +20,7 @@ _PART = "__part"
 _FIRST = "__first"
 _BEFORE = "__before"
 _BLOCK = "__block"
-_HALO = "__halo"
+_OWN = "__own_block"
 
 
 def top_k(
@@ -119,23 +119,20 @@ def sliding_max(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ranked = positions(df, group, order, seq)
-    ranked = ranked.select(*group, seq, value)
+    ranked = positions(df, group, order, seq).select(*group, seq, value)
     block = max(block_rows, k - 1, 1)
-    blocked = ranked.withColumn(_BLOCK, F.floor((F.col(seq) - 1) / block)).withColumn(
-        _HALO, F.lit(False)
-    )
-    # The last k - 1 rows of each block are copied into the next block.
-    halo = blocked.where(
-        F.pmod(F.col(seq) - 1, F.lit(block)) >= F.lit(block - (k - 1))
-    ).withColumn(_BLOCK, F.col(_BLOCK) + 1).withColumn(_HALO, F.lit(True))
+    own = F.floor((F.col(seq) - 1) / block)
+    # Each row goes to its own block; the last k - 1 rows of a block are also
+    # copied into the next one, as the halo its first windows need.
+    in_halo = F.pmod(F.col(seq) - 1, F.lit(block)) >= F.lit(block - (k - 1))
+    targets = F.when(in_halo, F.array(own, own + 1)).otherwise(F.array(own))
     window = (
         Window.partitionBy(*group, _BLOCK).orderBy(seq).rowsBetween(-(k - 1), 0)
     )
     return (
-        blocked.unionByName(halo)
+        ranked.select(*group, seq, value, own.alias(_OWN), F.explode(targets).alias(_BLOCK))
         .withColumn(out, F.max(value).over(window))
-        .where(~F.col(_HALO) & (F.col(seq) >= k))
+        .where((F.col(_BLOCK) == F.col(_OWN)) & (F.col(seq) >= k))
         .select(*group, F.col(seq).cast("long").alias(seq), out)
     )
 

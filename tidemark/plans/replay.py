@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
 from tidemark.plans.ring import CommitLog, SnapshotRing
-from tidemark.schemas import DEVICE_COLUMNS, DEVICE_KEY, SLOT_COLUMN
+from tidemark.schemas import DEVICE_KEY, SLOT_COLUMN
 
 DAY_MS = 86_400_000
 # Offset of the business day from UTC: days run in UTC+8.

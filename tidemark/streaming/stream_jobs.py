@@ -9,7 +9,6 @@ job's result over the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.functions import table_order
 from tidemark.plans.event_jobs import (
@@ -19,7 +18,6 @@ from tidemark.plans.event_jobs import (
     SLIDING_WINDOW,
     WIDE_COLUMNS,
 )
-from tidemark.plans.ring import CommitLog, SnapshotRing
 from tidemark.plans.snapshot_jobs import DeviceTables, writable_ring
 from tidemark.schemas import (
     ACCOUNT_DOC_SCHEMA,

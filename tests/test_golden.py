@@ -304,3 +304,24 @@ def test_replace_table_twice_keeps_only_last(spark, small):
     replace_table(df, name, path, "zstd", ["starttime_day"])
     replace_table(df.limit(5), name, path, "zstd", ["starttime_day"])
     assert spark.table(name).count() == 5
+
+
+def test_ring_over_base_table_copies_nothing(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = spark.createDataFrame(
+        [(1, 1, 1, 5, 10, 2), (1, 1, 2, 6, 20, 3), (1, 1, 3, 7, 30, 3)],
+        StructType(MINI_SCHEMA.fields + [StructField("partitionid", IntegerType())]),
+    )
+    ring = SnapshotRing(spark, f"{work}/ring", MINI_COLUMNS, MINI_SCHEMA, base=base)
+    history = spark.createDataFrame([(1, 2, 1), (2, 3, 15)], "seq long, slot int, mark long")
+    log = CommitLog(spark, f"{work}/log", history=history)
+    assert log.latest().seq == 2 and log.latest().slot == 3
+    assert ring.read_slot(3).count() == 2 and ring.written_slots() == []
+    result = run_tick(spark, source(spark, [(1, 1, 3, 9, 40, 50)]), ring, log)
+    assert result.new.slot == 4 and ring.written_slots() == [4]
+    assert bag(ring.read_slot(4).select(*MINI_COLUMNS).collect()) == bag(
+        [(1, 1, 2, 6, 20), (1, 1, 3, 9, 40)]
+    )
+    everything = ring.read_all().groupBy("partitionid").count().collect()
+    assert {r["partitionid"]: r["count"] for r in everything} == {2: 1, 3: 2, 4: 2}
+    assert [r["seq"] for r in log.read().orderBy("seq").collect()] == [1, 2, 3]

@@ -62,21 +62,40 @@ def _missing_path(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text
 
 
+def as_commits(commits: DataFrame) -> DataFrame:
+    """Commit rows in the log's columns; columns a table lacks are null."""
+    present = set(commits.columns)
+    return commits.select(
+        *[
+            F.col(c).cast(COMMIT_SCHEMA[c].dataType).alias(c) if c in present
+            else F.lit(None).cast(COMMIT_SCHEMA[c].dataType).alias(c)
+            for c in COMMIT_COLUMNS
+        ]
+    )
+
+
 class CommitLog:
-    """Append-only log of sync commits."""
+    """Append-only log of sync commits.
+
+    ``history`` is an optional read-only table of earlier commits (for
+    example the log of a previous system); new commits go to ``path`` and the
+    log reads as both together.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.history = None if history is None else as_commits(history)
 
     def read(self) -> DataFrame:
         """All commit rows; empty when nothing has been committed."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
+            own = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
         except AnalysisException as err:
-            if _missing_path(err):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
-            raise
+            if not _missing_path(err):
+                raise
+            own = self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return own if self.history is None else self.history.unionByName(own)
 
     def latest(self) -> Cursor:
         """The cursor: the commit with the greatest ``seq``."""
@@ -131,21 +150,22 @@ class CommitLog:
         )
 
     def adopt(self, commits: DataFrame) -> None:
-        """Append existing commit rows (seq, slot, mark, committed_at, note)."""
-        present = set(commits.columns)
-        cols = [
-            F.col(c).cast(COMMIT_SCHEMA[c].dataType) if c in present
-            else F.lit(None).cast(COMMIT_SCHEMA[c].dataType).alias(c)
-            for c in COMMIT_COLUMNS
-        ]
-        self._write(commits.select(*cols))
+        """Copy existing commit rows (seq, slot, mark, committed_at, note) in."""
+        self._write(as_commits(commits))
 
     def _write(self, df: DataFrame) -> None:
         df.select(*COMMIT_COLUMNS).coalesce(1).write.mode("append").parquet(self.path)
 
 
 class SnapshotRing:
-    """A ring of full snapshots of a keyed table, one folder per slot."""
+    """A ring of full snapshots of a keyed table, one folder per slot.
+
+    ``base`` is an optional read-only snapshot table with a ``partitionid``
+    column (an existing warehouse ring).  Slots are written under ``path``
+    only; a slot not written there is read from ``base``.  So an existing ring
+    is taken over without copying it, and its slots are replaced one tick at
+    a time.
+    """
 
     def __init__(
         self,
@@ -154,12 +174,14 @@ class SnapshotRing:
         columns: list[str] | None = None,
         schema: StructType | None = None,
         slots: int = RING_SLOTS,
+        base: DataFrame | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = columns or DEVICE_COLUMNS
         self.schema = schema or DEVICE_SCHEMA
         self.slots = slots
+        self.base = base
 
     def next_slot(self, slot: int) -> int:
         return (slot + 1) % self.slots
@@ -168,14 +190,50 @@ class SnapshotRing:
         return f"{self.path}/{SLOT_COLUMN}={int(slot)}"
 
     def read_slot(self, slot: int) -> DataFrame:
-        """Rows of one slot with its ``partitionid``, read by path."""
-        df = self.spark.read.schema(self.schema).parquet(self.slot_path(slot))
+        """Rows of one slot with its ``partitionid``, read by path.
+
+        A slot never written under ``path`` comes from ``base``; without a
+        base, a missing slot is an error.
+        """
+        try:
+            df = self.spark.read.schema(self.schema).parquet(self.slot_path(slot))
+        except AnalysisException as err:
+            if self.base is None or not _missing_path(err):
+                raise
+            df = self.base.where(F.col(SLOT_COLUMN) == F.lit(int(slot)))
         return df.select(*self.columns, F.lit(int(slot)).alias(SLOT_COLUMN))
 
-    def read_all(self) -> DataFrame:
-        """Every slot at once, ``partitionid`` taken from the folder names."""
+    def _own(self) -> DataFrame | None:
         full = StructType(list(self.schema.fields) + [StructField(SLOT_COLUMN, IntegerType())])
-        return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        try:
+            return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        except AnalysisException as err:
+            if not _missing_path(err):
+                raise
+            return None
+
+    def written_slots(self) -> list[int]:
+        """Slots that have been written under ``path`` (from the file listing)."""
+        own = self._own()
+        if own is None:
+            return []
+        found = set()
+        for f in own.inputFiles():
+            for part in f.split("/"):
+                if part.startswith(f"{SLOT_COLUMN}="):
+                    found.add(int(part.split("=", 1)[1]))
+        return sorted(found)
+
+    def read_all(self) -> DataFrame:
+        """Every slot at once with its ``partitionid``."""
+        own = self._own()
+        if self.base is None:
+            return own if own is not None else self.empty()
+        base = self.base.select(*self.columns, F.col(SLOT_COLUMN).cast("int"))
+        written = self.written_slots()
+        if written:
+            base = base.where(~F.col(SLOT_COLUMN).isin(written))
+        return base if own is None else base.unionByName(own.select(*self.columns, SLOT_COLUMN))
 
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).select(

@@ -45,7 +45,7 @@ from tidemark.schemas import (
 )
 from tidemark.session import scratch_path, unique_name
 from tidemark.sources.folder import TableFolder
-from tidemark.sources.warehouse import create_empty_table, replace_table
+from tidemark.sources.warehouse import create_empty_table
 
 # How far back the time-travel read goes, and the operator's rewind.
 PREVIOUS_VERSIONS = 1
@@ -86,13 +86,12 @@ def _current_slot(tables: DeviceTables) -> DataFrame:
 def writable_ring(
     spark: SparkSession, tables: DeviceTables
 ) -> tuple[SnapshotRing, CommitLog]:
-    """Copy the folder's snapshot table and commit log into a new ring and log
-    under the shared folder, where jobs may write."""
+    """Take over the folder's snapshot table and commit log as a ring and log
+    that write under the shared folder; nothing is copied, and slots not yet
+    rewritten are read from the snapshot table."""
     work = scratch_path(spark, "ring")
-    ring = SnapshotRing(spark, f"{work}/snapshots")
-    log = CommitLog(spark, f"{work}/commits")
-    ring.adopt(tables.snapshots())
-    log.adopt(tables.commits())
+    ring = SnapshotRing(spark, f"{work}/snapshots", base=tables.snapshots())
+    log = CommitLog(spark, f"{work}/commits", history=tables.commits())
     return ring, log
 
 
@@ -347,8 +346,7 @@ def rewind_sync_cursor(spark: SparkSession, folder: str) -> DataFrame:
     """Append a rewind commit (slot 3, one day before the latest mark) and
     return the whole commit log."""
     tables = DeviceTables(spark, folder)
-    log = CommitLog(spark, f"{scratch_path(spark, 'ring')}/commits")
-    log.adopt(tables.commits())
+    log = CommitLog(spark, f"{scratch_path(spark, 'ring')}/commits", history=tables.commits())
     latest = log.latest()
     rewind_cursor(log, REWIND_SLOT, latest.mark - REWIND_BY_MS)
     return log.read().select("seq", "slot", "mark", "committed_at", "note")
@@ -436,12 +434,18 @@ COMPACTED_SNAPSHOTS_SQL = "SELECT * FROM device_snapshots"
 
 
 def compact_snapshot_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the snapshot table, compact it into sorted files per slot and
-    swap the result in; returns the live table afterwards."""
+    """Register the snapshot files as a table, compact it into sorted files
+    per slot and swap the result in; returns the live table afterwards.
+
+    The registered table is external, so dropping it after the swap leaves
+    the original files in place.
+    """
     name = unique_name("device_snapshots")
-    replace_table(
-        DeviceTables(spark, folder).snapshots(), name, scratch_path(spark, name),
-        partition_by=[SLOT_COLUMN],
+    spark.catalog.createTable(
+        name,
+        path=DeviceTables(spark, folder).t.path("device_snapshots"),
+        source="parquet",
+        schema=SNAPSHOT_SCHEMA,
     )
     compact_table(
         spark, name, scratch_path(spark, f"{name}_compact"), DEVICE_KEY,

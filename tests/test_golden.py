@@ -325,3 +325,27 @@ def test_ring_over_base_table_copies_nothing(spark):
     everything = ring.read_all().groupBy("partitionid").count().collect()
     assert {r["partitionid"]: r["count"] for r in everything} == {2: 1, 3: 2, 4: 2}
     assert [r["seq"] for r in log.read().orderBy("seq").collect()] == [1, 2, 3]
+
+
+def test_jdbc_import_reads_in_parallel_and_replaces(spark):
+    import uuid
+
+    from tidemark.plans.transfer import export_with_constant, import_table
+    from tidemark.session import scratch_path, unique_name
+    from tidemark.sources.jdbc import append_table, column_bounds, read_table
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    rows = spark.createDataFrame([(i, f"n{i}", None if i % 3 else i) for i in range(1, 101)], "id int, name string, parent int")
+    append_table(rows, url, "ITEMS")
+    assert column_bounds(spark, url, "ITEMS", "id") == (1, 100)
+    name = unique_name("items")
+    out = import_table(spark, url, "ITEMS", name, scratch_path(spark, name), write_tasks=6, partition_column="id", read_tasks=4)
+    assert bag(out.collect()) == bag(rows.collect())
+    assert len(out.inputFiles()) <= 6
+    import_table(spark, url, "ITEMS", name, scratch_path(spark, name), write_tasks=2)
+    assert spark.table(name).count() == 100
+    export_with_constant(rows.limit(3), url, "EXPORTED")
+    export_with_constant(rows.limit(3), url, "EXPORTED")
+    back = read_table(spark, url, "EXPORTED")
+    assert back.columns == ["id", "name", "parent", "p_id"] and back.count() == 6
+    assert {r["p_id"] for r in back.collect()} == {1}

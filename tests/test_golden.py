@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -349,3 +350,38 @@ def test_jdbc_import_reads_in_parallel_and_replaces(spark):
     back = read_table(spark, url, "EXPORTED")
     assert back.columns == ["id", "name", "parent", "p_id"] and back.count() == 6
     assert {r["p_id"] for r in back.collect()} == {1}
+
+
+def test_overwrite_partition_keeps_the_others(spark):
+    from tidemark.session import scratch_path, unique_name
+    from tidemark.sources.warehouse import overwrite_partition, read_partition, replace_table
+
+    name = unique_name("parts")
+    rows = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "v int, p int")
+    replace_table(rows, name, scratch_path(spark, name), partition_by=["p"])
+    overwrite_partition(spark, spark.createDataFrame([(9,)], "v int"), name, "p", 0)
+    assert bag(read_partition(spark, name, "p", 0).collect()) == bag([(9, 0)])
+    assert bag(read_partition(spark, name, "p", 1).collect()) == bag([(3, 1)])
+
+
+def test_unknown_kind_is_rejected_before_any_write(spark):
+    from tidemark.plans.loads import run_warehouse_load
+    from tidemark.session import scratch_path
+    from tidemark.sources.documents import DocumentStore
+
+    root = scratch_path(spark, "docs")
+    store = DocumentStore(spark, root=root)
+    docs = spark.createDataFrame([(1,)], "_td_brand int")
+    with pytest.raises(ValueError):
+        run_warehouse_load(store, docs, spark.createDataFrame([(1,)], "id int"), "visit", "t", "brands")
+    assert not os.path.exists(root)
+
+
+def test_periodic_trigger_resumes_after_restart(spark):
+    from tidemark.streaming.periodic import run_once
+
+    ck = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    seen = []
+    run_once(spark, seen.append, ck)
+    run_once(spark, seen.append, ck)
+    assert seen == [0, 1]

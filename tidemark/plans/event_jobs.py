@@ -16,7 +16,13 @@ from tidemark.operators.audits import enrichment_fanout as fanout
 from tidemark.operators.audits import unmatched_events as unmatched
 from tidemark.operators.projections import assign_ids, drop_columns, project
 from tidemark.operators.ranking import kth_largest, sliding_max, top_k
-from tidemark.plans.loads import brand_codes, enrich_events, run_warehouse_load, synthesize_events
+from tidemark.plans.loads import (
+    brand_codes,
+    enrich_events,
+    run_enrich_events,
+    run_warehouse_load,
+    synthesize_events,
+)
 from tidemark.plans.refresh import start_refresh
 from tidemark.schemas import (
     ACCOUNT_DOC_SCHEMA,
@@ -79,9 +85,11 @@ def enrich_event_documents(spark: SparkSession, folder: str) -> DataFrame:
     attributes of the profile documents and appended to a JSON Lines
     collection, which is read back with its declared schema.
     """
+    tables = DocumentStore(spark, root=folder, fmt="parquet")
     store = DocumentStore(spark, root=scratch_path(spark, "documents"), fmt="json")
-    wide = enrich_events(_events(spark, folder), _profiles(spark, folder))
-    store.append(wide, "wide_events")
+    run_enrich_events(
+        tables, "account_docs.parquet", "event_docs.parquet", "wide_events", target_store=store
+    )
     return store.read("wide_events", WIDE_SCHEMA)
 
 

@@ -58,12 +58,14 @@ def run_enrich_events(
     event_collection: str,
     target_collection: str,
     keys: list[str] | None = None,
+    target_store: DocumentStore | None = None,
 ) -> None:
     """Build the wide event collection: read both collections with their
-    declared schemas, enrich, and append to the target collection."""
+    declared schemas, enrich, and append to the target collection (in
+    ``target_store`` when given, else in ``store``)."""
     events = store.read(event_collection, EVENT_SCHEMA)
     profiles = store.read(profile_collection, ACCOUNT_DOC_SCHEMA)
-    store.append(enrich_events(events, profiles, keys), target_collection)
+    (target_store or store).append(enrich_events(events, profiles, keys), target_collection)
 
 
 def publish_brand_matches(

@@ -385,3 +385,16 @@ def test_periodic_trigger_resumes_after_restart(spark):
     run_once(spark, seen.append, ck)
     run_once(spark, seen.append, ck)
     assert seen == [0, 1]
+
+
+def test_replay_start_is_staged_once_per_cursor(spark):
+    from tidemark.plans.replay import _stable_start
+
+    ring, log = mini_ring(spark)
+    ring.write_slot(spark.createDataFrame([(1, 1, 1, 3, 10)], MINI_SCHEMA), 4)
+    cur = log.append(4, 1000)
+    first = _stable_start(spark, ring, cur)
+    # The slot is overwritten, as a replay spanning the ring would do.
+    ring.write_slot(spark.createDataFrame([(7, 7, 7, 7, 7)], MINI_SCHEMA), 4)
+    again = _stable_start(spark, ring, cur)
+    assert bag(again.collect()) == bag(first.collect()) == bag([(1, 1, 1, 3, 10)])

@@ -26,6 +26,9 @@ written, in one job; one commit row per day is appended after the write.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +109,7 @@ def replay_by_day(
     )
 
     firsts = qualified.groupBy(*keys).agg(F.min(_DAY).alias(_FIRST))
-    start = ring.read_slot(cur.slot) if cur.committed else ring.empty()
+    start = _stable_start(spark, ring, cur) if cur.committed else ring.empty()
     before_first = F.filter(
         kept, lambda d: F.col(_FIRST).isNull() | (d < F.col(_FIRST))
     )
@@ -126,6 +129,32 @@ def replay_by_day(
     return (cur.slot + 1 + last - first) % ring.slots
 
 
+def _stable_start(spark: SparkSession, ring: SnapshotRing, cur) -> DataFrame:
+    """The starting slot's rows, staged once per cursor.
+
+    The replay may overwrite the starting slot itself (when it spans the
+    whole ring) before its commit rows land.  A retry after a failure in
+    between must still see the original rows, so they are first copied to
+    ``<ring>/_replay_start/seq=<seq>/<attempt>`` and the attempt is recorded
+    in ``.../done`` once the copy is complete; a later run with the same
+    cursor reuses the first recorded copy.
+    """
+    base = f"{ring.path}/_replay_start/seq={cur.seq}"
+    try:
+        records = spark.read.schema("folder string").json(f"{base}/done").collect()
+        done = sorted(r["folder"] for r in records)
+    except AnalysisException:
+        done = []
+    if done:
+        folder = done[0]
+    else:
+        folder = f"{base}/{uuid.uuid4().hex}"
+        ring.read_slot(cur.slot).select(*ring.columns).write.parquet(folder)
+        record = spark.createDataFrame([(folder,)], "folder string").coalesce(1)
+        record.write.mode("append").json(f"{base}/done")
+    return spark.read.schema(ring.schema).parquet(folder).select(*ring.columns)
+
+
 def _after_marks(days: list[int], top_by_day: dict[int, int]) -> list[tuple[int, int]]:
     """(day, mark after that day's tick): the running greatest processing time."""
     out, running = [], None

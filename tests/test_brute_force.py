@@ -97,10 +97,22 @@ def _replay_by_ticks(spark, folder):
     return ring.read_slot(log.latest().slot), log
 
 
-def test_replay_by_day_equals_tick_loop(spark, small):
-    want, want_log = _replay_by_ticks(spark, small)
-    got = sn.replay_changes_by_day(spark, small)
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_replay_by_day_equals_tick_loop(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    want, want_log = _replay_by_ticks(spark, folder)
+    got = sn.replay_changes_by_day(spark, folder)
     assert bag(got.collect()) == bag(want.collect())
+    # The commit rows agree too: one per day, same slots and marks.
+    from tidemark.functions import table_order
+    from tidemark.plans.replay import replay_by_day
+
+    tables = sn.DeviceTables(spark, folder)
+    ring, log = sn.writable_ring(spark, tables)
+    changes = tables.changes().select(*DEVICE_SOURCE_COLUMNS, *table_order())
+    replay_by_day(spark, changes, ring, log, ["__file_time", "__file_path", "__row_index"])
+    cols = ["seq", "slot", "mark"]
+    assert bag(log.read().select(*cols).collect()) == bag(want_log.read().select(*cols).collect())
 
 
 def test_index_rows_laws(spark, small):

@@ -25,6 +25,8 @@ CASES = [
     (ev.load_legacy_actions, ev.LEGACY_ACTIONS_SQL),
     (ev.refresh_behaviour_table, ev.BEHAVIOUR_TABLE_SQL),
     (ev.export_documents_parquet, ev.EXPORTED_DOCUMENTS_SQL),
+    (ev.enrich_on_profile_key, ev.PROFILE_KEY_ENRICHED_SQL),
+    (ev.event_day_mismatch, ev.EVENT_DAY_MISMATCH_SQL),
     (pr.unmatched_brand_codes, pr.UNMATCHED_BRAND_CODES_SQL),
     (pr.lookup_profiles_by_product, pr.PRODUCT_LOOKUP_SQL),
     (pr.load_profile_documents, pr.PROFILE_LOAD_SQL),

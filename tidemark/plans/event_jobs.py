@@ -331,3 +331,65 @@ def load_legacy_actions(spark: SparkSession, folder: str) -> DataFrame:
     docs = TableFolder(spark, folder).read("legacy_actions", LEGACY_DOC_SCHEMA)
     append_by_position(project(drop_columns(docs, "params"), LEGACY_ACTION_COLUMNS), name)
     return spark.table(name)
+
+
+# ------------------------------------------------------------ added jobs
+
+PROFILE_KEY_ENRICHED_SQL = (
+    "SELECT {ev}, {attrs} FROM event_docs e LEFT JOIN account_docs p"
+    ' ON e.productid = p.productid AND e."offset" = p."offset"'
+    " AND e.accountoffset = p.accountoffset"
+).format(
+    ev=", ".join(f'e."{c}"' for c in EVENT_COLUMNS),
+    attrs=", ".join(f'p."{a}"' for a in ENRICH_ATTRIBUTES),
+)
+
+
+def enrich_on_profile_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrichment joined on the full profile key (product, device, account).
+
+    Each event matches only the profile documents of its own account, so a
+    device with several accounts no longer multiplies its events; visitors
+    (no account) and null key parts match nothing and keep null attributes.
+    """
+    return enrich_events(
+        _events(spark, folder), _profiles(spark, folder), ["productid", "offset", "accountoffset"]
+    )
+
+
+def business_day(ms: str) -> F.Column:
+    """The yyyyMMdd day (UTC+8) of an epoch-millisecond column, as an integer.
+
+    Computed from whole days since the epoch, so it does not depend on the
+    session time zone.
+    """
+    days = F.floor((F.col(ms) + F.lit(8 * 3_600_000)) / F.lit(86_400_000)).cast("int")
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    return (F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)).cast("int")
+
+
+EVENT_DAY_MISMATCH_SQL = """
+SELECT productid, COUNT(*) AS n_events,
+       COUNT(*) FILTER (WHERE starttime_day <> CAST(strftime(DATE '1970-01-01'
+           + CAST(floor((starttime + 28800000) / 86400000) AS INTEGER), '%Y%m%d') AS INTEGER))
+         AS n_mismatched
+FROM event_docs WHERE starttime IS NOT NULL AND starttime_day IS NOT NULL
+GROUP BY productid
+"""
+
+
+def event_day_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit: per product, events whose stored day disagrees with the UTC+8 day
+    of their start time.
+
+    Tables partitioned by event day file such rows under the wrong day.  Only
+    events with both a start time and a stored day are counted.
+    """
+    events = _events(spark, folder).where(
+        F.col("starttime").isNotNull() & F.col("starttime_day").isNotNull()
+    )
+    wrong = F.col("starttime_day") != business_day("starttime")
+    return events.groupBy("productid").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(wrong, F.lit(1))).alias("n_mismatched"),
+    )

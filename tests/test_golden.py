@@ -398,3 +398,16 @@ def test_replay_start_is_staged_once_per_cursor(spark):
     ring.write_slot(spark.createDataFrame([(7, 7, 7, 7, 7)], MINI_SCHEMA), 4)
     again = _stable_start(spark, ring, cur)
     assert bag(again.collect()) == bag(first.collect()) == bag([(1, 1, 1, 3, 10)])
+
+
+def test_missing_slot_in_base_fails(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = spark.createDataFrame(
+        [(1, 1, 1, 5, 10, 2)],
+        StructType(MINI_SCHEMA.fields + [StructField("partitionid", IntegerType())]),
+    )
+    ring = SnapshotRing(spark, f"{work}/ring", MINI_COLUMNS, MINI_SCHEMA, base=base)
+    log = CommitLog(spark, f"{work}/log", history=spark.createDataFrame([(1, 7, 1)], "seq long, slot int, mark long"))
+    with pytest.raises(LookupError):
+        run_tick(spark, source(spark, [(1, 1, 1, 1, 5, 7)]), ring, log)
+    assert log.read().count() == 1

@@ -192,8 +192,8 @@ class SnapshotRing:
     def read_slot(self, slot: int) -> DataFrame:
         """Rows of one slot with its ``partitionid``, read by path.
 
-        A slot never written under ``path`` comes from ``base``; without a
-        base, a missing slot is an error.
+        A slot never written under ``path`` comes from ``base``.  A slot found
+        in neither is an error.
         """
         try:
             df = self.spark.read.schema(self.schema).parquet(self.slot_path(slot))
@@ -201,6 +201,8 @@ class SnapshotRing:
             if self.base is None or not _missing_path(err):
                 raise
             df = self.base.where(F.col(SLOT_COLUMN) == F.lit(int(slot)))
+            if df.isEmpty():
+                raise LookupError(f"slot {slot} is neither in {self.path} nor in the base table") from err
         return df.select(*self.columns, F.lit(int(slot)).alias(SLOT_COLUMN))
 
     def _own(self) -> DataFrame | None:

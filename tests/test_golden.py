@@ -411,3 +411,22 @@ def test_missing_slot_in_base_fails(spark):
     with pytest.raises(LookupError):
         run_tick(spark, source(spark, [(1, 1, 1, 1, 5, 7)]), ring, log)
     assert log.read().count() == 1
+
+
+def test_commit_log_blocks(spark, monkeypatch):
+    import tidemark.plans.ring as ring_module
+
+    monkeypatch.setattr(ring_module, "COMMITS_PER_BLOCK", 3)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    history = spark.createDataFrame([(s, s % 10, s * 10) for s in range(1, 8)], "seq long, slot int, mark long")
+    log = CommitLog(spark, f"{work}/log", history=history)
+    assert log.latest().seq == 7
+    for i in range(11):
+        log.append(i % 10, 1000 + i, batch_id=i)
+    top = log.latest()
+    assert (top.seq, top.slot, top.mark) == (18, 0, 1010)
+    assert log.has_batch(10) and not log.has_batch(99)
+    assert log.read().count() == 18
+    assert log.back(1).seq == 17 and log.back(30) is None
+    blocks = sorted(os.listdir(f"{work}/log"))
+    assert [b for b in blocks if b.startswith("block=")] == [f"block={b}" for b in sorted(range(2, 7), key=str)]

@@ -74,9 +74,19 @@ def as_commits(commits: DataFrame) -> DataFrame:
     )
 
 
+# Commits are stored in folders of this many consecutive sequence numbers.
+COMMITS_PER_BLOCK = 1000
+
+
 class CommitLog:
     """Append-only log of sync commits.
 
+    Commits are stored in blocks of ``COMMITS_PER_BLOCK`` consecutive
+    sequence numbers, ``<path>/block=<seq // COMMITS_PER_BLOCK>``, one small
+    file per commit.  The cursor is found in the last block, located with a
+    logarithmic number of folder probes, so a tick reads at most one block
+    however long the log has grown.
+
     ``history`` is an optional read-only table of earlier commits (for
     example the log of a previous system); new commits go to ``path`` and the
     log reads as both together.
@@ -86,42 +96,103 @@ class CommitLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.history = None if history is None else as_commits(history)
+        self._history_top: Cursor | None = None
 
-    def read(self) -> DataFrame:
-        """All commit rows; empty when nothing has been committed."""
+    def _block_path(self, block: int) -> str:
+        return f"{self.path}/block={int(block)}"
+
+    def _read_path(self, path: str) -> DataFrame | None:
         try:
-            own = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
+            df = self.spark.read.schema(COMMIT_SCHEMA).option("basePath", self.path).parquet(path)
         except AnalysisException as err:
             if not _missing_path(err):
                 raise
+            return None
+        return df.select(*COMMIT_COLUMNS)
+
+    def _has_block(self, block: int) -> bool:
+        return self._read_path(self._block_path(block)) is not None
+
+    def _top_of(self, df: DataFrame | None) -> Cursor | None:
+        if df is None:
+            return None
+        rows = df.orderBy(F.desc("seq")).limit(1).select("seq", "slot", "mark").collect()
+        if not rows:
+            return None
+        r = rows[0]
+        return Cursor(int(r["seq"]), int(r["slot"]), int(r["mark"]), True)
+
+    def _history_latest(self) -> Cursor | None:
+        if self.history is None:
+            return None
+        if self._history_top is None:
+            self._history_top = self._top_of(self.history) or Cursor(0, INITIAL_SLOT, INITIAL_MARK, False)
+        return self._history_top if self._history_top.committed else None
+
+    def _last_block(self) -> int | None:
+        """The highest block written under ``path``; blocks are dense from the
+        first one after the history."""
+        hist = self._history_latest()
+        first = 0 if hist is None else (hist.seq + 1) // COMMITS_PER_BLOCK
+        if not self._has_block(first):
+            return None
+        step = 1
+        while self._has_block(first + step):
+            step *= 2
+        lo, hi = first + step // 2, first + step  # lo exists, hi does not
+        if step == 1:
+            return first
+        while hi - lo > 1:
+            mid = (lo + hi) // 2
+            if self._has_block(mid):
+                lo = mid
+            else:
+                hi = mid
+        return lo
+
+    def _recent(self) -> DataFrame | None:
+        """Commits of the last block (and the one before, across a boundary)."""
+        last = self._last_block()
+        if last is None:
+            return None
+        paths = [self._block_path(b) for b in (last - 1, last) if b >= 0 and self._has_block(b)]
+        return self.spark.read.schema(COMMIT_SCHEMA).option("basePath", self.path).parquet(
+            *paths
+        ).select(*COMMIT_COLUMNS)
+
+    def read(self) -> DataFrame:
+        """All commit rows; empty when nothing has been committed."""
+        own = self._read_path(self.path)
+        if own is None:
             own = self.spark.createDataFrame([], COMMIT_SCHEMA)
         return own if self.history is None else self.history.unionByName(own)
 
     def latest(self) -> Cursor:
         """The cursor: the commit with the greatest ``seq``."""
-        rows = self.read().orderBy(F.desc("seq")).limit(1).collect()
-        if not rows:
-            return Cursor(0, INITIAL_SLOT, INITIAL_MARK, False)
-        r = rows[0]
-        return Cursor(int(r["seq"]), int(r["slot"]), int(r["mark"]), True)
+        own = self._top_of(self._recent())
+        if own is not None:
+            return own
+        return self._history_latest() or Cursor(0, INITIAL_SLOT, INITIAL_MARK, False)
 
     def back(self, versions: int) -> Cursor | None:
         """The commit ``versions`` before the latest, or None if there is none."""
         top = self.latest()
         if not top.committed:
             return None
-        rows = self.read().where(F.col("seq") == top.seq - versions).limit(1).collect()
-        if not rows:
-            return None
-        r = rows[0]
-        return Cursor(int(r["seq"]), int(r["slot"]), int(r["mark"]), True)
+        found = self.read().where(F.col("seq") == top.seq - versions)
+        return self._top_of(found)
 
     def has_batch(self, batch_id: int, note: str | None = None) -> bool:
-        """True when a commit already records trigger batch ``batch_id``.
+        """True when a recent commit records trigger batch ``batch_id``.
 
-        ``note`` names the trigger when several write to one log.
+        Trigger batch ids only grow, so a replayed batch is always among the
+        latest commits and only the last blocks are searched.  ``note`` names
+        the trigger when several write to one log.
         """
-        found = self.read().where(F.col("batch_id") == F.lit(batch_id))
+        recent = self._recent()
+        if recent is None:
+            return False
+        found = recent.where(F.col("batch_id") == F.lit(batch_id))
         if note is not None:
             found = found.where(F.col("note") == F.lit(note))
         return not found.isEmpty()
@@ -139,7 +210,7 @@ class CommitLog:
         return Cursor(seq, slot, mark, True)
 
     def append_rows(self, rows: list[tuple]) -> None:
-        """Append ``(seq, slot, mark, note, batch_id)`` rows in one file."""
+        """Append ``(seq, slot, mark, note, batch_id)`` rows, one file per block."""
         schema = "seq long, slot int, mark long, note string, batch_id long"
         df = self.spark.createDataFrame(rows, schema)
         self._write(
@@ -154,7 +225,14 @@ class CommitLog:
         self._write(as_commits(commits))
 
     def _write(self, df: DataFrame) -> None:
-        df.select(*COMMIT_COLUMNS).coalesce(1).write.mode("append").parquet(self.path)
+        block = F.floor(F.col("seq") / F.lit(COMMITS_PER_BLOCK)).cast("long").alias("block")
+        (
+            df.select(*COMMIT_COLUMNS, block)
+            .repartition(1)
+            .write.mode("append")
+            .partitionBy("block")
+            .parquet(self.path)
+        )
 
 
 class SnapshotRing:

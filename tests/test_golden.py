@@ -430,3 +430,23 @@ def test_commit_log_blocks(spark, monkeypatch):
     assert log.back(1).seq == 17 and log.back(30) is None
     blocks = sorted(os.listdir(f"{work}/log"))
     assert [b for b in blocks if b.startswith("block=")] == [f"block={b}" for b in sorted(range(2, 7), key=str)]
+
+
+def test_interleaved_ids_match_the_partition_formula(spark):
+    from pyspark.sql import Row
+
+    rows = [Row(v=i) for i in range(11)]
+    # Partitions of 3, 4 and 4 rows.
+    df = spark.createDataFrame(rows).coalesce(1)
+    parts = df.rdd.zipWithIndex().map(lambda t: (0 if t[1] < 3 else 1 if t[1] < 7 else 2, t[0]))
+    split = spark.createDataFrame(parts.partitionBy(3, lambda k: k).values())
+    ids = sorted(r["id"] for r in assign_ids(split, base=100, interleaved=True).collect())
+    assert ids == [101 + i for i in [0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 11]]
+
+
+def test_ordered_preview_is_repeatable(spark):
+    from tidemark.operators.projections import preview
+
+    df = spark.range(0, 50).select((F.col("id") * 7 % 50).alias("a"), F.col("id").alias("b"))
+    first = preview(df.repartition(5), ["a"], 3, order_by=["a"]).collect()
+    assert [r["a"] for r in first] == [0, 1, 2]

@@ -76,13 +76,34 @@ def changed_since(df: DataFrame, column: str, mark) -> DataFrame:
     return df.where(F.col(column) >= F.lit(mark))
 
 
-def assign_ids(df: DataFrame, base: int = 0, column: str = "id") -> DataFrame:
+def assign_ids(
+    df: DataFrame, base: int = 0, column: str = "id", interleaved: bool = False
+) -> DataFrame:
     """Prefix each row with a unique 64-bit id greater than ``base``.
 
     Ids come from ``monotonically_increasing_id`` (partition index in the
     upper bits, row index in the lower), so they are unique without a shuffle
-    and gaps are allowed.  They depend on how rows are split, so write the
-    result out before using the ids elsewhere.
+    and gaps are allowed.  With ``interleaved``, row i of partition p out of n
+    gets ``i * n + p + base + 1`` instead, which keeps ids small and dense
+    when partitions are about equal.  Either way ids depend on how rows are
+    split, so write the result out before using them elsewhere.
     """
-    ident: Column = F.monotonically_increasing_id() + F.lit(base + 1)
+    if interleaved:
+        parts = df.rdd.getNumPartitions()
+        row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        ident: Column = row * F.lit(parts) + F.spark_partition_id() + F.lit(base + 1)
+    else:
+        ident = F.monotonically_increasing_id() + F.lit(base + 1)
     return df.select(ident.alias(column), *[F.col(c) for c in df.columns])
+
+
+def preview(
+    df: DataFrame, columns: list[str], rows: int = 10, order_by: list[str] | None = None
+) -> DataFrame:
+    """Up to ``rows`` rows of ``columns`` for a quick look.
+
+    Without ``order_by`` any rows are taken (the scan stops early); with it
+    the first rows in that order are taken, which is repeatable.
+    """
+    out = df.select(*columns) if not order_by else df.orderBy(*order_by).select(*columns)
+    return out.limit(rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.audits import key_violations
 from tidemark.operators.audits import unmatched_codes
-from tidemark.operators.projections import project, rekey
+from tidemark.operators.projections import preview, project, rekey
 from tidemark.operators.sets import shifted_copies
 from tidemark.plans.layout import create_hash_table, insert_keyed, lookup_hashed, write_hashed
 from tidemark.plans.loads import publish_brand_matches as publish
@@ -299,7 +299,7 @@ def rejected_profile_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Any ten profile rows, three columns; nulls stay null."""
-    return _profiles(spark, folder).select(*PREVIEW_COLUMNS).limit(PREVIEW_ROWS)
+    return preview(_profiles(spark, folder), PREVIEW_COLUMNS, PREVIEW_ROWS)
 
 
 # The slim profile table takes the account id as identity and the update time

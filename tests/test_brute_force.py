@@ -244,3 +244,25 @@ def test_stream_enrich_restart_appends_nothing_twice(spark, small):
         start_enrich_stream(stream, profiles, target, ck).awaitTermination()
     got = read_collection(spark, target, ev.WIDE_COLUMNS).count()
     assert got == ev.enrich_event_documents(spark, small).count()
+
+
+def test_hash_layout_has_both_levels(spark, small):
+    import re
+
+    from tidemark.plans.layout import hash_group, write_hashed
+
+    name = pr._hash_twin(spark)
+    profiles = spark.read.parquet(f"{small}/account_docs.parquet")
+    write_hashed(spark, profiles, name)
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    assert info["Num Buckets"] == "8" and info["Bucket Columns"] == "[`offset`]"
+    assert "tidemark.primary_key=productid,offset,accountoffset" in info["Table Properties"]
+    folders, buckets = set(), set()
+    for f in spark.table(name).inputFiles():
+        folders.add(re.search(r"productid_hash=(\d+)", f).group(1))
+        buckets.add(re.search(r"_(\d{5})\.c\d{3}", f).group(1))
+    assert folders <= {"0", "1", "2", "3"} and len(buckets) <= 8
+    # Every row sits in the folder of its product's hash group.
+    stored = spark.table(name)
+    wrong = stored.where(F.col("productid_hash") != hash_group(F.col("productid"), 4))
+    assert wrong.count() == 0 and stored.count() == profiles.count()

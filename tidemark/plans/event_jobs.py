@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.audits import enrichment_fanout as fanout
 from tidemark.operators.audits import unmatched_events as unmatched
+from tidemark.operators.partitioning import spread
 from tidemark.operators.projections import assign_ids, drop_columns, project
 from tidemark.operators.ranking import kth_largest, sliding_max, top_k
 from tidemark.plans.loads import (
@@ -288,14 +289,15 @@ EXPORTED_DOCUMENTS_SQL = "SELECT * FROM event_docs"
 def export_documents_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Export the event collection (all columns, in order) to a new Parquet folder."""
     path = scratch_path(spark, "export")
-    export_parquet(_events(spark, folder), path, EVENT_COLUMNS)
+    export_parquet(spread(_events(spark, folder)), path, EVENT_COLUMNS)
     return read_parquet(spark, path)
 
 
 def index_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Number every event row with a unique id above 0, stored with the rows."""
     path = scratch_path(spark, "indexed")
-    assign_ids(_events(spark, folder), base=0).write.mode("errorifexists").parquet(path)
+    indexed = assign_ids(spread(_events(spark, folder)), base=0)
+    indexed.write.mode("errorifexists").parquet(path)
     return read_parquet(spark, path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.joins import dictionary_join, enrich, fits, hot_keys
+from tidemark.operators.partitioning import spread
 from tidemark.operators.projections import columns_for_kind, project, restamp, shift_column
 from tidemark.schemas import ACCOUNT_DOC_SCHEMA, ENRICH_ATTRIBUTES, EVENT_SCHEMA
 from tidemark.sources.documents import DocumentStore
@@ -42,6 +43,7 @@ def enrich_events(
     one task's share of events are salted over several tasks.
     """
     keys = keys or ["offset"]
+    events = spread(events)
     if fits(profiles, broadcast_rows):
         return enrich(events, profiles, attributes, keys, broadcast_profiles=True)
     hot = None
@@ -116,5 +118,5 @@ def synthesize_events(
 
     ``day`` and ``delta`` are typed integers; the day is stored as given.
     """
-    shifted = shift_column(events, province, int(delta))
+    shifted = shift_column(spread(events), province, int(delta))
     return restamp(shifted, "starttime_day", int(day))

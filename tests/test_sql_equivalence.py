@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly its rows."""
+"""Every job that has a plain SQL statement of its result returns exactly its rows."""
 
 from __future__ import annotations
 

@@ -450,3 +450,11 @@ def test_ordered_preview_is_repeatable(spark):
     df = spark.range(0, 50).select((F.col("id") * 7 % 50).alias("a"), F.col("id").alias("b"))
     first = preview(df.repartition(5), ["a"], 3, order_by=["a"]).collect()
     assert [r["a"] for r in first] == [0, 1, 2]
+
+
+def test_command_line_lists_every_job():
+    from tidemark.__main__ import jobs
+
+    names = set(jobs())
+    assert {"sync_device_profiles", "enrich_event_documents", "stream_device_changes"} <= names
+    assert len(names) >= 50

@@ -458,3 +458,12 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"sync_device_profiles", "enrich_event_documents", "stream_device_changes"} <= names
     assert len(names) >= 50
+
+
+def test_fresh_trigger_does_not_match_old_batch_ids(spark):
+    ring, log = mini_ring(spark)
+    src = source(spark, [(1, 1, 1, 1, 5, 7)])
+    assert run_tick(spark, src, ring, log, batch_id=0, trigger="a").wrote
+    assert not run_tick(spark, src, ring, log, batch_id=0, trigger="a").wrote
+    assert run_tick(spark, src, ring, log, batch_id=0, trigger="b").wrote
+    assert log.read().count() == 2

@@ -34,8 +34,8 @@ def enrich_events(
     """Events left-joined on ``keys`` (default the device offset) to profile
     attributes.
 
-    The join key is the device alone, not the full profile key, so a device
-    with several accounts multiplies its events; that fan-out is kept.
+    With the default key, the device alone rather than the full profile key,
+    a device with several accounts multiplies its events; that fan-out is kept.
 
     When the profile side has at most ``broadcast_rows`` rows it is broadcast
     and the events stay where they are, so no device can overload a task.
@@ -43,15 +43,14 @@ def enrich_events(
     one task's share of events are salted over several tasks.
     """
     keys = keys or ["offset"]
-    events = spread(events)
     if fits(profiles, broadcast_rows):
-        return enrich(events, profiles, attributes, keys, broadcast_profiles=True)
+        return enrich(spread(events), profiles, attributes, keys, broadcast_profiles=True)
     hot = None
     if salt_hot_keys:
         spark = events.sparkSession
         total = events.count()
         hot = hot_keys(events, keys, rows_per_task(spark, total))
-    return enrich(events, profiles, attributes, keys, hot)
+    return enrich(spread(events), profiles, attributes, keys, hot)
 
 
 def run_enrich_events(

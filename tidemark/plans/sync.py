@@ -77,16 +77,18 @@ def run_tick(
     distinct: bool = True,
     materialize_delta: bool = True,
     batch_id: int | None = None,
+    trigger: str | None = None,
 ) -> TickResult:
     """Run one sync tick of ``source`` into ``ring`` and commit it to ``log``.
 
-    With ``batch_id`` (the trigger's batch number) a batch that is already
+    With ``batch_id`` (the trigger's batch number) a batch that ``trigger``
+    (a name for the trigger, recorded in the commit's note) has already
     committed is skipped, so a replayed trigger does not tick twice.  The
     delta is checkpointed once so that both branches of the merge see the
     same rows even when the source is a live, changing table.
     """
     cur = log.latest()
-    if batch_id is not None and log.has_batch(batch_id):
+    if batch_id is not None and log.has_batch(batch_id, trigger):
         return TickResult(False, cur, None, -1)
     n_source, top = source_summary(source, cursor_col)
     if n_source == 0:
@@ -99,7 +101,7 @@ def run_tick(
     old = ring.read_slot(cur.slot) if cur.committed else ring.empty()
     new_slot = ring.next_slot(cur.slot)
     ring.write_slot(merge_delta(delta, old, keys, ring.columns, distinct), new_slot)
-    new = log.append(new_slot, next_mark, batch_id=batch_id)
+    new = log.append(new_slot, next_mark, note=trigger, batch_id=batch_id)
     return TickResult(True, cur, new, n_source)
 
 
@@ -241,12 +243,18 @@ def start_sync(
     """Keep ``ring`` current: run a tick every ``every_seconds`` seconds.
 
     ``read_source`` returns a fresh frame of the live source on each tick.
-    Each tick records its trigger batch id in the commit, so a batch replayed
-    after a restart is recognised and skipped.  Returns the streaming query.
+    Each tick records its trigger batch id in the commit, with the trigger's
+    checkpoint as its note, so a batch replayed after a restart is recognised
+    and skipped, while a trigger started afresh never matches old batch ids.
+    Returns the streaming query.
     """
     from tidemark.streaming.periodic import start_periodic
 
+    trigger = f"trigger:{checkpoint}"
+
     def tick(batch_id: int) -> None:
-        run_tick(spark, read_source(), ring, log, batch_id=batch_id, **tick_options)
+        run_tick(
+            spark, read_source(), ring, log, batch_id=batch_id, trigger=trigger, **tick_options
+        )
 
     return start_periodic(spark, tick, checkpoint, every_seconds, once)

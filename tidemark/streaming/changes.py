@@ -62,21 +62,29 @@ def start_change_stream(
     """
     columns = ring.columns
     winners = latest_changes(feed, keys, columns, ordering)
-    tag = f"stream:{stream_name}"
+    # Commits name the stream and its checkpoint, so batch ids of a stream
+    # started afresh never match those of an earlier one.
+    tag = f"stream:{stream_name}:{checkpoint}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
         if log.has_batch(batch_id, tag):
             return
-        top = batch.agg(F.max(cursor_col).alias("m"), F.count(F.lit(1)).alias("n")).first()
-        if top["n"] == 0:
-            return
-        cur = log.latest()
-        old = ring.read_slot(cur.slot) if cur.committed else ring.empty()
-        new_slot = ring.next_slot(cur.slot)
-        ring.write_slot(merge_delta(batch, old, keys, columns), new_slot)
-        mark = cur.mark if top["m"] is None else max(cur.mark, int(top["m"]))
-        log.append(new_slot, mark, note=tag, batch_id=batch_id)
+        batch = batch.persist()
+        try:
+            top = batch.agg(
+                F.max(cursor_col).alias("m"), F.count(F.lit(1)).alias("n")
+            ).first()
+            if top["n"] == 0:
+                return
+            cur = log.latest()
+            old = ring.read_slot(cur.slot) if cur.committed else ring.empty()
+            new_slot = ring.next_slot(cur.slot)
+            ring.write_slot(merge_delta(batch, old, keys, columns), new_slot)
+            mark = cur.mark if top["m"] is None else max(cur.mark, int(top["m"]))
+            log.append(new_slot, mark, note=tag, batch_id=batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (
         winners.writeStream.outputMode("update")

@@ -32,8 +32,13 @@ def start_enrich_stream(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = enrich_events(batch, profiles, keys, attributes)
-        out.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={int(batch_id)}")
+        # The batch is read more than once (size checks, then the join).
+        batch = batch.persist()
+        try:
+            out = enrich_events(batch, profiles, keys, attributes)
+            out.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={int(batch_id)}")
+        finally:
+            batch.unpersist()
 
     writer = events.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint

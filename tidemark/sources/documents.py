@@ -2,9 +2,9 @@
 
 A collection is addressed by name and read or written through any Spark data
 source: a search-engine connector on a cluster (pass its format and options),
-or JSON Lines files under a root folder.  Readers always take a declared
-schema, because inferring one from documents sorts the columns, drops fields
-that are null everywhere and guesses types.
+or JSON Lines files under a root folder.  Jobs read with a declared schema,
+because inferring one from documents sorts the columns, drops fields that are
+null everywhere and guesses types; discovery is there for exploring.
 """
 
 from __future__ import annotations
@@ -36,14 +36,13 @@ class DocumentStore:
         """Path of a file-backed collection, or the connector's resource name."""
         return f"{self.root}/{name}" if self.fmt in _FILE_FORMATS else name
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """Scan a collection with its declared schema."""
-        return (
-            self.spark.read.format(self.fmt)
-            .options(**self.options)
-            .schema(schema)
-            .load(self.location(name))
-        )
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Scan a collection, with its declared schema or, without one, a
+        schema discovered from the documents."""
+        reader = self.spark.read.format(self.fmt).options(**self.options)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(self.location(name))
 
     def append(self, df: DataFrame, name: str) -> None:
         """Add documents to a collection; reruns add them again."""

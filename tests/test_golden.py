@@ -467,3 +467,24 @@ def test_fresh_trigger_does_not_match_old_batch_ids(spark):
     assert not run_tick(spark, src, ring, log, batch_id=0, trigger="a").wrote
     assert run_tick(spark, src, ring, log, batch_id=0, trigger="b").wrote
     assert log.read().count() == 2
+
+
+def test_sync_keeps_ticking_on_its_period(spark):
+    import time
+
+    from tidemark.plans.sync import start_sync
+
+    ring, log = mini_ring(spark)
+    src = source(spark, [(1, 1, 1, 1, 5, 7)])
+    query = start_sync(
+        spark, lambda: src, ring, log, tempfile.mkdtemp(prefix="run-", dir="/tmp"),
+        every_seconds=1, materialize_delta=False,
+    )
+    try:
+        deadline = time.time() + 90
+        while log.latest().seq < 3 and time.time() < deadline:
+            time.sleep(1)
+    finally:
+        query.stop()
+    top = log.latest()
+    assert top.seq >= 3 and top.slot == (1 + top.seq) % 10

@@ -266,3 +266,22 @@ def test_hash_layout_has_both_levels(spark, small):
     stored = spark.table(name)
     wrong = stored.where(F.col("productid_hash") != hash_group(F.col("productid"), 4))
     assert wrong.count() == 0 and stored.count() == profiles.count()
+
+
+def test_compaction_thresholds(spark, small):
+    from tidemark.plans.layout import compact_table, file_stats, needs_compaction
+    from tidemark.session import unique_name
+    from tidemark.sources.warehouse import append_by_position, replace_table
+
+    snaps = spark.read.parquet(f"{small}/device_snapshots.parquet")
+    name = unique_name("snaps")
+    replace_table(snaps, name, scratch_path(spark, name), partition_by=["partitionid"])
+    assert not needs_compaction(spark, name, min_files=4)
+    for _ in range(4):  # four more small loads into the same slots
+        append_by_position(spark.table(name).limit(5), name)
+    assert needs_compaction(spark, name, min_files=4)
+    before = bag(spark.table(name).collect())
+    compact_table(spark, name, scratch_path(spark, "staging"), DEVICE_KEY, partition_by=["partitionid"])
+    n_files, size, most = file_stats(spark, spark.table(name))
+    assert most == 1 and size > 0
+    assert bag(spark.table(name).collect()) == before

@@ -188,6 +188,37 @@ def write_range_layout(df: DataFrame, path: str, keys: list[str], files: int) ->
     )
 
 
+# Compaction defaults: compact a partition once it holds this many files, and
+# aim for files of about this size.
+COMPACT_MIN_FILES = 4
+COMPACT_FILE_BYTES = 1024 << 20
+
+
+def file_stats(spark: SparkSession, df: DataFrame) -> tuple[int, int, int]:
+    """(files, bytes, most files in one partition folder) of a file-based frame.
+
+    Sizes come from the ``binaryFile`` source's ``length`` column, so file
+    contents are never read.
+    """
+    paths = df.inputFiles()
+    if not paths:
+        return 0, 0, 0
+    sizes = spark.read.format("binaryFile").load(paths).select("path", "length")
+    folder = F.regexp_extract(F.col("path"), "^(.*)/[^/]*$", 1)
+    row = (
+        sizes.groupBy(folder.alias("folder"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("b"))
+        .agg(F.sum("n").alias("n"), F.sum("b").alias("b"), F.max("n").alias("most"))
+        .first()
+    )
+    return int(row["n"]), int(row["b"] or 0), int(row["most"] or 0)
+
+
+def needs_compaction(spark: SparkSession, name: str, min_files: int = COMPACT_MIN_FILES) -> bool:
+    """True when some partition folder of ``name`` holds ``min_files`` or more files."""
+    return file_stats(spark, spark.table(name))[2] >= min_files
+
+
 def compact_table(
     spark: SparkSession,
     name: str,
@@ -195,19 +226,26 @@ def compact_table(
     sort_keys: list[str],
     partition_by: list[str] | None = None,
     files: int | None = None,
+    target_file_bytes: int = COMPACT_FILE_BYTES,
 ) -> str:
     """Rewrite table ``name`` as a few sorted files and swap it in.
 
     The rows are range-partitioned on (partition columns, sort keys) and
     sorted within each file, written to a staging table, and swapped in by
     renaming the live table aside, renaming the staging table to the live
-    name and dropping the old one.  Returns the name the staging table had.
+    name and dropping the old one.  Without ``files``, the count of output
+    ranges is the table size over ``target_file_bytes`` (at least one per
+    partition value is written by the range split).  Returns the name the
+    staging table had.
     """
     staging = f"{name}__compact"
     aside = f"{name}__old"
     drop_table(spark, staging)
     current = spark.table(name)
-    width = files or max(1, spark.sparkContext.defaultParallelism)
+    if files is None:
+        _, size, _ = file_stats(spark, current)
+        files = max(1, -(-size // target_file_bytes))
+    width = files
     order = [F.col(c) for c in (partition_by or []) + sort_keys]
     writer = (
         current.repartitionByRange(width, *order)

@@ -243,6 +243,9 @@ class SnapshotRing:
     only; a slot not written there is read from ``base``.  So an existing ring
     is taken over without copying it, and its slots are replaced one tick at
     a time.
+
+    Every slot written under ``path`` holds distinct rows; the sync tick
+    relies on that to avoid re-deduplicating the whole snapshot.
     """
 
     def __init__(
@@ -283,6 +286,16 @@ class SnapshotRing:
                 raise LookupError(f"slot {slot} is neither in {self.path} nor in the base table") from err
         return df.select(*self.columns, F.lit(int(slot)).alias(SLOT_COLUMN))
 
+    def owns(self, slot: int) -> bool:
+        """True when ``slot`` has been written under ``path`` (a listing, no job)."""
+        try:
+            self.spark.read.schema(self.schema).parquet(self.slot_path(slot))
+        except AnalysisException as err:
+            if not _missing_path(err):
+                raise
+            return False
+        return True
+
     def _own(self) -> DataFrame | None:
         full = StructType(list(self.schema.fields) + [StructField(SLOT_COLUMN, IntegerType())])
         try:
@@ -321,7 +334,10 @@ class SnapshotRing:
         )
 
     def write_slot(self, df: DataFrame, slot: int) -> None:
-        """Replace the contents of one slot; the other slots are untouched."""
+        """Replace the contents of one slot; the other slots are untouched.
+
+        ``df`` must hold distinct rows.
+        """
         df.select(*self.columns).write.mode("overwrite").parquet(self.slot_path(slot))
 
     def write_slots(self, df: DataFrame) -> None:
@@ -335,5 +351,6 @@ class SnapshotRing:
         )
 
     def adopt(self, snapshots: DataFrame) -> None:
-        """Lay out an existing snapshot table (with ``partitionid``) as a ring."""
-        self.write_slots(snapshots)
+        """Copy an existing snapshot table (with ``partitionid``) into the ring,
+        each slot without duplicate rows."""
+        self.write_slots(snapshots.select(*self.columns, SLOT_COLUMN).distinct())

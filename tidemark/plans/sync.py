@@ -20,9 +20,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import all_keys_present
+
 from tidemark.operators.aggregates import source_summary
 from tidemark.operators.joins import unchanged_rows
 from tidemark.operators.projections import changed_since
@@ -54,14 +56,46 @@ def cursor_of(commits: DataFrame) -> Cursor:
     return Cursor(int(r["seq"]), int(r["slot"]), int(r["mark"]), True)
 
 
+def _match_key(keys: list[str], columns: list[str]) -> Column:
+    """What an old row must share with a delta row to be replaced by it.
+
+    For a full key it is the key; for a key with a null part (which never
+    matches another key) it is the whole row, so that such an old row only
+    gives way to an identical delta row, which the distinct union would have
+    collapsed with it anyway.
+    """
+    others = [c for c in columns if c not in keys]
+    rest = F.when(all_keys_present(keys), F.lit(None)).otherwise(
+        F.struct(*[F.col(c) for c in others])
+    )
+    return F.struct(*[F.col(k) for k in keys], rest.alias("rest"))
+
+
 def merge_delta(
     delta: DataFrame,
     old: DataFrame,
     keys: list[str] = DEVICE_KEY,
     columns: list[str] = DEVICE_COLUMNS,
     distinct: bool = True,
+    old_is_distinct: bool = False,
 ) -> DataFrame:
-    """Distinct rows of ``delta`` plus the rows of ``old`` whose key it lacks."""
+    """Distinct rows of ``delta`` plus the rows of ``old`` whose key it lacks.
+
+    In general the union is made distinct over all columns, which shuffles
+    the whole snapshot.  When ``old`` is known to hold distinct rows (every
+    slot a ring writes does), duplicates can only come from the delta itself
+    or from an old row with a null key part equal to a delta row; so only
+    the delta is made distinct and such old rows are dropped by the anti-join
+    instead.  With a small delta that needs no shuffle of the snapshot at all.
+    """
+    if distinct and old_is_distinct:
+        d = delta.select(*columns).distinct()
+        d_match = d.select(_match_key(keys, columns).alias("__delta_match"))
+        old_m = old.select(*columns).withColumn("__match", _match_key(keys, columns))
+        kept = old_m.join(
+            d_match, old_m["__match"] == d_match["__delta_match"], "left_anti"
+        ).drop("__match")
+        return d.unionByName(kept)
     kept = unchanged_rows(old.select(*columns), delta, keys)
     return union_distinct(delta.select(*columns), kept, distinct)
 
@@ -81,7 +115,9 @@ def run_tick(
 ) -> TickResult:
     """Run one sync tick of ``source`` into ``ring`` and commit it to ``log``.
 
-    With ``batch_id`` (the trigger's batch number) a batch that ``trigger``
+    Use the same ``distinct`` for every tick of a ring (``False`` only for
+    rows that cannot be compared, such as map columns).  With ``batch_id``
+    (the trigger's batch number) a batch that ``trigger``
     (a name for the trigger, recorded in the commit's note) has already
     committed is skipped, so a replayed trigger does not tick twice.  The
     delta is checkpointed once so that both branches of the merge see the
@@ -99,8 +135,12 @@ def run_tick(
         shared_dir(spark)
         delta = delta.checkpoint(eager=True)
     old = ring.read_slot(cur.slot) if cur.committed else ring.empty()
+    # Slots the ring wrote itself hold distinct rows; slots of a base table
+    # may not.
+    old_distinct = (not cur.committed) or ring.owns(cur.slot)
     new_slot = ring.next_slot(cur.slot)
-    ring.write_slot(merge_delta(delta, old, keys, ring.columns, distinct), new_slot)
+    merged = merge_delta(delta, old, keys, ring.columns, distinct, old_distinct and distinct)
+    ring.write_slot(merged, new_slot)
     new = log.append(new_slot, next_mark, note=trigger, batch_id=batch_id)
     return TickResult(True, cur, new, n_source)
 
@@ -212,7 +252,7 @@ def refresh_with_statement(
     The statement sees the source as ``{source}`` and the whole ring as
     ``{ring}``; ``:old_slot``, ``:new_slot`` and ``:mark`` are bound as typed
     parameters, never spliced into the text.  Its rows are written into the
-    new slot only, then the commit is appended.
+    new slot only, without duplicates, then the commit is appended.
     """
     cur = log.latest()
     n_source, top = source_summary(source, cursor_col)
@@ -225,7 +265,9 @@ def refresh_with_statement(
         source=source,
         ring=ring.read_all() if cur.committed else ring.empty(),
     )
-    ring.write_slot(rows, new_slot)
+    # A statement that already removes duplicates leaves its output hash
+    # partitioned on the columns, so this adds no shuffle.
+    ring.write_slot(rows.select(*ring.columns).distinct(), new_slot)
     new = log.append(new_slot, cur.mark if top is None else top)
     return TickResult(True, cur, new, n_source)
 

@@ -79,8 +79,10 @@ def start_change_stream(
                 return
             cur = log.latest()
             old = ring.read_slot(cur.slot) if cur.committed else ring.empty()
+            owned = (not cur.committed) or ring.owns(cur.slot)
             new_slot = ring.next_slot(cur.slot)
-            ring.write_slot(merge_delta(batch, old, keys, columns), new_slot)
+            merged = merge_delta(batch, old, keys, columns, old_is_distinct=owned)
+            ring.write_slot(merged, new_slot)
             mark = cur.mark if top["m"] is None else max(cur.mark, int(top["m"]))
             log.append(new_slot, mark, note=tag, batch_id=batch_id)
         finally:

@@ -40,6 +40,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the job and store its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("--tables", help="folder holding <name>.parquet tables")

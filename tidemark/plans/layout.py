@@ -42,6 +42,7 @@ class KeyViolation(ValueError):
 
 
 def hash_group_column(column: str) -> str:
+    """Name of the layout column that holds the level-1 hash group of ``column``."""
     return f"{column}_hash"
 
 
@@ -86,6 +87,7 @@ def create_hash_table(
 
 
 def hash_levels(spark: SparkSession, name: str) -> list[tuple[str, int]]:
+    """The (column, groups) hash levels recorded on a keyed table."""
     spec = table_properties(spark, name)[HASH_PROPERTY]
     out = []
     for part in spec.split(";"):
@@ -95,6 +97,7 @@ def hash_levels(spark: SparkSession, name: str) -> list[tuple[str, int]]:
 
 
 def primary_key(spark: SparkSession, name: str) -> list[str]:
+    """The primary key columns recorded on a keyed table."""
     return table_properties(spark, name)[KEY_PROPERTY].split(",")
 
 

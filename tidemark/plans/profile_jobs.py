@@ -308,6 +308,7 @@ SLIM_PROFILE_SOURCE = {"identity_id": "accountid", "recTime": "updatetime"}
 
 
 def slim_profiles(profiles: DataFrame) -> DataFrame:
+    """The 17 slim-profile columns of account profile documents."""
     return profiles.select(
         *[F.col(SLIM_PROFILE_SOURCE.get(c, c)).alias(c) for c in SLIM_PROFILE_COLUMNS]
     )

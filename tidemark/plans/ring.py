@@ -265,9 +265,11 @@ class SnapshotRing:
         self.base = base
 
     def next_slot(self, slot: int) -> int:
+        """The slot a tick after ``slot`` writes."""
         return (slot + 1) % self.slots
 
     def slot_path(self, slot: int) -> str:
+        """Folder of one slot under the ring's own path."""
         return f"{self.path}/{SLOT_COLUMN}={int(slot)}"
 
     def read_slot(self, slot: int) -> DataFrame:
@@ -329,6 +331,7 @@ class SnapshotRing:
         return base if own is None else base.unionByName(own.select(*self.columns, SLOT_COLUMN))
 
     def empty(self) -> DataFrame:
+        """A frame with the ring's columns and ``partitionid`` but no rows."""
         return self.spark.createDataFrame([], self.schema).select(
             *self.columns, F.lit(None).cast("int").alias(SLOT_COLUMN)
         )

@@ -66,15 +66,19 @@ class DeviceTables:
         self.t = TableFolder(spark, folder)
 
     def profiles(self) -> DataFrame:
+        """The keyed device-profile source (60 columns)."""
         return self.t.read("device_profiles", DEVICE_SOURCE_SCHEMA)
 
     def snapshots(self) -> DataFrame:
+        """The snapshot ring as one table with ``partitionid``."""
         return self.t.read("device_snapshots", SNAPSHOT_SCHEMA)
 
     def commits(self) -> DataFrame:
+        """The sync commit log."""
         return self.t.read("sync_commits")
 
     def changes(self) -> DataFrame:
+        """The device-profile change feed, in arrival order."""
         return self.t.read("device_changes", DEVICE_SOURCE_SCHEMA)
 
 

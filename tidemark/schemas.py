@@ -31,6 +31,7 @@ def _fields(spec: str) -> list[tuple[str, DataType]]:
 
 
 def struct(fields: list[tuple[str, DataType]]) -> StructType:
+    """A schema of nullable fields from (name, type) pairs."""
     return StructType([StructField(n, t, True) for n, t in fields])
 
 

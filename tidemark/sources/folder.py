@@ -14,9 +14,11 @@ class TableFolder:
         self.folder = folder.rstrip("/")
 
     def path(self, name: str) -> str:
+        """Location of table ``name``."""
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read table ``name``; with a schema, no file is opened to discover one."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

@@ -74,6 +74,7 @@ def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -
 
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties recorded on a table."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()
     return {r["key"]: r["value"] for r in rows}
 
@@ -110,6 +111,7 @@ def read_partition(spark: SparkSession, name: str, column: str, value) -> DataFr
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """True when the session catalog knows table ``name``."""
     return spark.catalog.tableExists(name)
 
 

@@ -14,7 +14,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     writes) would stay on those tasks.  Inputs already split wider are
     returned unchanged, so on large data this adds no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # no partition count to inspect (for example Spark Connect)
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

@@ -25,10 +25,16 @@ def shared_dir(spark: SparkSession) -> str:
     is not visible to executors on other hosts.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no local context
+        sc = None
     if configured:
-        _ensure_context_checkpoint(spark, configured)
+        if sc is not None:
+            _ensure_context_checkpoint(spark, configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
+    if sc is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

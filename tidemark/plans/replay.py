@@ -32,6 +32,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import all_keys_present, any_key_missing
 from tidemark.operators.latest import latest_per_key
 from tidemark.plans.ring import CommitLog, SnapshotRing
 from tidemark.schemas import DEVICE_KEY, SLOT_COLUMN
@@ -119,7 +120,17 @@ def replay_by_day(
         .select(*columns, F.explode(before_first).alias(_SLOT_DAY))
         .select(*columns, slot_of(F.col(_SLOT_DAY)).alias(SLOT_COLUMN))
     )
-    ring.write_slots(winners.unionByName(carried).distinct())
+    # Winners are one row per key per slot and carried rows come from a
+    # distinct start slot, on days before the key's first winner; so rows
+    # can only repeat where a key has a null part, and only those are made
+    # distinct.  The key filters reach below the aggregations, so the two
+    # branches split the work rather than repeat it.
+    slots = winners.unionByName(carried)
+    ring.write_slots(
+        slots.where(all_keys_present(keys)).unionByName(
+            slots.where(any_key_missing(keys)).distinct()
+        )
+    )
     log.append_rows(
         [
             (cur.seq + 1 + i, (cur.slot + 1 + i) % ring.slots, mark, None, None)
@@ -132,8 +143,8 @@ def replay_by_day(
 def _stable_start(spark: SparkSession, ring: SnapshotRing, cur) -> DataFrame:
     """The starting slot's rows, staged once per cursor.
 
-    The replay may overwrite the starting slot itself (when it spans the
-    whole ring) before its commit rows land.  A retry after a failure in
+    The rows are distinct.  The replay may overwrite the starting slot itself
+    (when it spans the whole ring) before its commit rows land.  A retry after a failure in
     between must still see the original rows, so they are first copied to
     ``<ring>/_replay_start/seq=<seq>/<attempt>`` and the attempt is recorded
     in ``.../done`` once the copy is complete; a later run with the same
@@ -149,7 +160,11 @@ def _stable_start(spark: SparkSession, ring: SnapshotRing, cur) -> DataFrame:
         folder = done[0]
     else:
         folder = f"{base}/{uuid.uuid4().hex}"
-        ring.read_slot(cur.slot).select(*ring.columns).write.parquet(folder)
+        start = ring.read_slot(cur.slot).select(*ring.columns)
+        # Slots the ring wrote hold distinct rows; others are made distinct here.
+        if not ring.owns(cur.slot):
+            start = start.distinct()
+        start.write.parquet(folder)
         record = spark.createDataFrame([(folder,)], "folder string").coalesce(1)
         record.write.mode("append").json(f"{base}/done")
     return spark.read.schema(ring.schema).parquet(folder).select(*ring.columns)

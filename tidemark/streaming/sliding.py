@@ -117,14 +117,24 @@ def start_sliding_max_stream(
         new = spark.read.schema(stored_schema).parquet(
             f"{work}/events/{BATCH_COLUMN}={batch_id}"
         )
+        touched = new.select(group).distinct()
         stored = (
             spark.read.schema(stored_schema)
             .parquet(f"{work}/events")
             .where(F.col(BATCH_COLUMN) <= F.lit(batch_id))
             .select(*kept)
+            .join(touched, on=group, how="left_semi")
         )
-        result = recompute_tail(stored, new, group, order, order_cols, value, k, out)
-        result.write.mode("overwrite").parquet(f"{work}/results/{BATCH_COLUMN}={batch_id}")
+        # The touched devices' events are read three times (count before,
+        # halo, tail); keep them for the duration of the batch.
+        stored = stored.persist()
+        try:
+            result = recompute_tail(stored, new, group, order, order_cols, value, k, out)
+            result.write.mode("overwrite").parquet(
+                f"{work}/results/{BATCH_COLUMN}={batch_id}"
+            )
+        finally:
+            stored.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint

@@ -65,6 +65,10 @@ class DeviceTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.t = TableFolder(spark, folder)
 
+    def path(self, name: str) -> str:
+        """Location of table ``name`` in the folder."""
+        return self.t.path(name)
+
     def profiles(self) -> DataFrame:
         """The keyed device-profile source (60 columns)."""
         return self.t.read("device_profiles", DEVICE_SOURCE_SCHEMA)
@@ -447,7 +451,7 @@ def compact_snapshot_table(spark: SparkSession, folder: str) -> DataFrame:
     name = unique_name("device_snapshots")
     spark.catalog.createTable(
         name,
-        path=DeviceTables(spark, folder).t.path("device_snapshots"),
+        path=DeviceTables(spark, folder).path("device_snapshots"),
         source="parquet",
         schema=SNAPSHOT_SCHEMA,
     )

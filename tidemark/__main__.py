@@ -1,6 +1,7 @@
 """Run one job over a folder of tables and store its result.
 
     spark-submit -m tidemark JOB --tables FOLDER --out PATH [--format parquet]
+    spark-submit -m tidemark JOB --tables FOLDER --explain
     python -m tidemark --list
 
 JOB is the name of a job function in ``tidemark.plans.event_jobs``,
@@ -47,14 +48,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="where to store the job's result")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument(
+        "--explain", action="store_true", help="print the physical plan of the result instead"
+    )
     args = parser.parse_args(argv)
     known = jobs()
     if args.list or not args.job:
         for name in sorted(known):
             print(f"{name}: {(known[name].__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if args.job not in known or not args.tables or not args.out:
-        parser.error("give a known JOB, --tables and --out (see --list)")
+    if args.job not in known or not args.tables or not (args.out or args.explain):
+        parser.error("give a known JOB, --tables and --out or --explain (see --list)")
 
     from pyspark.sql import SparkSession
 
@@ -64,6 +68,9 @@ def main(argv: list[str] | None = None) -> int:
         .getOrCreate()
     )
     result = known[args.job](spark, args.tables)
+    if args.explain:
+        result.explain("formatted")
+        return 0
     result.write.mode("errorifexists").format(args.format).save(args.out)
     return 0
 

@@ -285,3 +285,19 @@ def test_compaction_thresholds(spark, small):
     n_files, size, most = file_stats(spark, spark.table(name))
     assert most == 1 and size > 0
     assert bag(spark.table(name).collect()) == before
+
+
+def test_layout_jobs_refuse_an_existing_name(spark, small):
+    from tidemark.plans.layout import copy_keyed_table, create_hash_table, write_hashed
+    from tidemark.schemas import ACCOUNT_DOC_SCHEMA, PROFILE_KEY
+    from tidemark.session import unique_name
+
+    name = unique_name("twin")
+    create_hash_table(spark, name, ACCOUNT_DOC_SCHEMA, scratch_path(spark, name), PROFILE_KEY, ("productid", 4), ("offset", 8))
+    profiles = spark.read.parquet(f"{small}/account_docs.parquet")
+    write_hashed(spark, profiles.limit(7), name)
+    with pytest.raises(ValueError):
+        create_hash_table(spark, name, ACCOUNT_DOC_SCHEMA, scratch_path(spark, name), PROFILE_KEY, ("productid", 4), ("offset", 8))
+    with pytest.raises(ValueError):
+        copy_keyed_table(spark, spark.read.parquet(f"{small}/device_profiles.parquet"), name, scratch_path(spark, name), DEVICE_KEY)
+    assert spark.table(name).count() == 7

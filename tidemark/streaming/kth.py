@@ -23,23 +23,23 @@ from pyspark.sql.types import StructType
 BATCH_COLUMN = "batch"
 
 
-def _largest(pdf: pd.DataFrame, group: str, value: str, k: int) -> pd.DataFrame:
-    return (
-        pdf.sort_values([group, value], ascending=[True, False], kind="stable")
-        .groupby(group, sort=False)
-        .head(k)
-    )
-
-
 def partial_top_k(group: str, value: str, k: int):
-    """A ``mapInPandas`` function keeping at most k largest values per group."""
+    """A ``mapInPandas`` function keeping at most k largest values per group.
+
+    The returned function refers only to pandas, so it is shipped to the
+    Python workers by value and needs nothing else installed there.
+    """
 
     def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for pdf in batches:
             pdf = pdf[[group, value]]
             held = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
-            held = _largest(held, group, value, k)
+            held = (
+                held.sort_values([group, value], ascending=[True, False], kind="stable")
+                .groupby(group, sort=False)
+                .head(k)
+            )
         if held is not None and len(held):
             yield held
 
@@ -47,7 +47,10 @@ def partial_top_k(group: str, value: str, k: int):
 
 
 def kth_state_update(group: str, value: str, k: int):
-    """An ``applyInPandasWithState`` function holding the k largest values."""
+    """An ``applyInPandasWithState`` function holding the k largest values.
+
+    Like :func:`partial_top_k`, it refers only to pandas and numpy.
+    """
 
     def update(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState

@@ -488,3 +488,27 @@ def test_sync_keeps_ticking_on_its_period(spark):
         query.stop()
     top = log.latest()
     assert top.seq >= 3 and top.slot == (1 + top.seq) % 10
+
+
+def test_stream_task_functions_run_without_the_package(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tidemark.streaming.kth import partial_top_k
+
+    blob = tmp_path / "fn.pkl"
+    blob.write_bytes(cloudpickle.dumps(partial_top_k("g", "v", 2)))
+    script = (
+        "import importlib.util, pickle, pandas as pd;"
+        "assert importlib.util.find_spec('tidemark') is None;"
+        f"fn = pickle.loads(open({str(blob)!r}, 'rb').read());"
+        "out = list(fn(iter([pd.DataFrame({'g': [1, 1, 1, 2], 'v': [5, 9, 7, 1]})])));"
+        "print(sorted(out[0]['v'].tolist()))"
+    )
+    # A fresh interpreter in another folder cannot import the package.
+    done = subprocess.run(
+        [sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True, check=True
+    )
+    assert done.stdout.strip() == "[1, 7, 9]"

@@ -291,7 +291,14 @@ def test_enrich_salted_path_equals_broadcast_path(spark, small):
     events = ev._events(spark, small)
     profiles = ev._profiles(spark, small)
     broadcast = enrich_events(events, profiles)
-    salted = enrich_events(events, profiles, broadcast_rows=0)
+    salted = enrich_events(events, profiles, broadcast_rows=0, task_rows=50)
+    import io
+    from contextlib import redirect_stdout
+
+    text = io.StringIO()
+    with redirect_stdout(text):
+        salted.explain("formatted")
+    assert "__salt" in text.getvalue()
     assert bag(salted.collect()) == bag(broadcast.collect())
 
 

@@ -30,6 +30,7 @@ def enrich_events(
     attributes: list[str] = ENRICH_ATTRIBUTES,
     salt_hot_keys: bool = True,
     broadcast_rows: int = BROADCAST_PROFILE_ROWS,
+    task_rows: int | None = None,
 ) -> DataFrame:
     """Events left-joined on ``keys`` (default the device offset) to profile
     attributes.
@@ -40,16 +41,16 @@ def enrich_events(
     When the profile side has at most ``broadcast_rows`` rows it is broadcast
     and the events stay where they are, so no device can overload a task.
     Otherwise both sides are shuffled on the key, and keys carrying more than
-    one task's share of events are salted over several tasks.
+    one task's share of events (``task_rows``, by default an even share over
+    the shuffle width) are salted over several tasks.
     """
     keys = keys or ["offset"]
     if fits(profiles, broadcast_rows):
         return enrich(spread(events), profiles, attributes, keys, broadcast_profiles=True)
     hot = None
     if salt_hot_keys:
-        spark = events.sparkSession
-        total = events.count()
-        hot = hot_keys(events, keys, rows_per_task(spark, total))
+        share = task_rows or rows_per_task(events.sparkSession, events.count())
+        hot = hot_keys(events, keys, share)
     return enrich(spread(events), profiles, attributes, keys, hot)
 
 

@@ -134,7 +134,7 @@ def read_previous_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     commits = tables.commits()
     top = cursor_of(commits)
     rows = (
-        commits.where(F.col("seq") == F.lit(top.seq - PREVIOUS_VERSIONS)).select("slot").collect()
+        commits.where(F.col("seq") == F.lit(top.seq - PREVIOUS_VERSIONS)).select("slot").limit(1).collect()
         if top.committed
         else []
     )

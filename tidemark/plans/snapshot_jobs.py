@@ -133,11 +133,8 @@ def read_previous_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     snapshots = project(tables.snapshots(), SNAPSHOT_COLUMNS)
     commits = tables.commits()
     top = cursor_of(commits)
-    rows = (
-        commits.where(F.col("seq") == F.lit(top.seq - PREVIOUS_VERSIONS)).select("slot").limit(1).collect()
-        if top.committed
-        else []
-    )
+    earlier = commits.where(F.col("seq") == F.lit(top.seq - PREVIOUS_VERSIONS))
+    rows = earlier.select("slot").limit(1).collect() if top.committed else []
     if not rows or PREVIOUS_VERSIONS >= RING_SLOTS:
         return snapshots.limit(0)
     return snapshots.where(F.col(SLOT_COLUMN) == F.lit(int(rows[0]["slot"])))

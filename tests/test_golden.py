@@ -519,3 +519,19 @@ def test_stream_task_functions_run_without_the_package(tmp_path):
         [sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True, check=True
     )
     assert done.stdout.strip() == "[1, 7, 9]"
+
+
+def test_next_tick_follows_a_rewind(spark):
+    ring, log = mini_ring(spark)
+    first = source(spark, [(1, 1, 1, 10, 50, 100), (1, 1, 2, 20, 60, 110)])
+    run_tick(spark, first, ring, log)  # slot 2, mark 110
+    later = source(spark, [(1, 1, 1, 11, 70, 200), (1, 1, 2, 21, 105, 210)])
+    run_tick(spark, later, ring, log)  # slot 3, mark 210
+    rewind_cursor(log, 2, 100)
+    result = run_tick(spark, later, ring, log)
+    # The tick starts from slot 2 with mark 100: it re-reads the row whose
+    # session time is at or after 100 and keeps slot 2's row for the other key.
+    assert result.old.slot == 2 and result.old.mark == 100 and result.new.slot == 3
+    assert bag(ring.read_slot(3).select(*MINI_COLUMNS).collect()) == bag(
+        [(1, 1, 1, 10, 50), (1, 1, 2, 21, 105)]
+    )

@@ -79,7 +79,8 @@ def _replay_by_ticks(spark, folder):
     def day(ms):
         return (ms + DAY_OFFSET_MS) // DAY_MS
 
-    days = range(min(day(r["process_time"]) for r in changes), max(day(r["process_time"]) for r in changes) + 1)
+    stamps = [day(r["process_time"]) for r in changes]
+    days = range(min(stamps), max(stamps) + 1)
     tables = sn.DeviceTables(spark, folder)
     ring, log = sn.writable_ring(spark, tables)
     indexed = [dict(r, __i=i) for i, r in enumerate(changes)]
@@ -89,7 +90,8 @@ def _replay_by_ticks(spark, folder):
         best = {}
         for r in seen:
             k = tuple(r[c] for c in DEVICE_KEY)
-            if k not in best or (r["process_time"], r["__i"]) > (best[k]["process_time"], best[k]["__i"]):
+            rank = (r["process_time"], r["__i"])
+            if k not in best or rank > (best[k]["process_time"], best[k]["__i"]):
                 best[k] = r
         rows = [tuple(r[c] for c in DEVICE_SOURCE_COLUMNS) for r in best.values()]
         src = spark.createDataFrame(rows, tables.profiles().schema)
@@ -119,7 +121,9 @@ def test_index_rows_laws(spark, small):
     out = ev.index_rows(spark, small)
     events = spark.read.parquet(f"{small}/event_docs.parquet")
     assert out.columns == ["id"] + events.columns
-    stats = out.agg(F.count("*").alias("n"), F.countDistinct("id").alias("d"), F.min("id").alias("lo")).first()
+    stats = out.agg(
+        F.count("*").alias("n"), F.countDistinct("id").alias("d"), F.min("id").alias("lo")
+    ).first()
     assert stats["n"] == stats["d"] == events.count() and stats["lo"] > 0
     assert bag(out.drop("id").collect()) == bag(events.collect())
 
@@ -135,7 +139,8 @@ def test_range_layout_files_are_sorted_and_disjoint(spark, small):
     ranges = []
     total = 0
     for f in files:
-        keys = [tuple(r[c] for c in DEVICE_KEY) for r in pq.read_table(f, columns=DEVICE_KEY).to_pylist()]
+        stored = pq.read_table(f, columns=DEVICE_KEY).to_pylist()
+        keys = [tuple(r[c] for c in DEVICE_KEY) for r in stored]
         total += len(keys)
         if keys:
             assert keys == sorted(keys)
@@ -184,11 +189,15 @@ def test_keyed_insert_inserts_nothing_on_violation(spark, small):
     from tidemark.session import unique_name
 
     name = unique_name("keyed")
-    create_hash_table(spark, name, ACCOUNT_DOC_SCHEMA, scratch_path(spark, name), PROFILE_KEY, ("productid", 4), ("offset", 8))
+    create_hash_table(
+        spark, name, ACCOUNT_DOC_SCHEMA, scratch_path(spark, name), PROFILE_KEY,
+        ("productid", 4), ("offset", 8),
+    )
     profiles = spark.read.parquet(f"{small}/account_docs.parquet")
     assert insert_keyed(spark, profiles, name).count() > 0
     assert spark.table(name).count() == 0
-    clean = profiles.where("productid is not null and offset is not null and accountoffset is not null").dropDuplicates(PROFILE_KEY)
+    full_key = "productid is not null and offset is not null and accountoffset is not null"
+    clean = profiles.where(full_key).dropDuplicates(PROFILE_KEY)
     assert insert_keyed(spark, clean, name).count() == 0
     assert spark.table(name).count() == clean.count()
     # The same keys again are duplicates of stored rows.
@@ -281,7 +290,9 @@ def test_compaction_thresholds(spark, small):
         append_by_position(spark.table(name).limit(5), name)
     assert needs_compaction(spark, name, min_files=4)
     before = bag(spark.table(name).collect())
-    compact_table(spark, name, scratch_path(spark, "staging"), DEVICE_KEY, partition_by=["partitionid"])
+    compact_table(
+        spark, name, scratch_path(spark, "staging"), DEVICE_KEY, partition_by=["partitionid"]
+    )
     n_files, size, most = file_stats(spark, spark.table(name))
     assert most == 1 and size > 0
     assert bag(spark.table(name).collect()) == before
@@ -293,11 +304,18 @@ def test_layout_jobs_refuse_an_existing_name(spark, small):
     from tidemark.session import unique_name
 
     name = unique_name("twin")
-    create_hash_table(spark, name, ACCOUNT_DOC_SCHEMA, scratch_path(spark, name), PROFILE_KEY, ("productid", 4), ("offset", 8))
+    create_hash_table(
+        spark, name, ACCOUNT_DOC_SCHEMA, scratch_path(spark, name), PROFILE_KEY,
+        ("productid", 4), ("offset", 8),
+    )
     profiles = spark.read.parquet(f"{small}/account_docs.parquet")
     write_hashed(spark, profiles.limit(7), name)
     with pytest.raises(ValueError):
-        create_hash_table(spark, name, ACCOUNT_DOC_SCHEMA, scratch_path(spark, name), PROFILE_KEY, ("productid", 4), ("offset", 8))
+        create_hash_table(
+        spark, name, ACCOUNT_DOC_SCHEMA, scratch_path(spark, name), PROFILE_KEY,
+        ("productid", 4), ("offset", 8),
+    )
     with pytest.raises(ValueError):
-        copy_keyed_table(spark, spark.read.parquet(f"{small}/device_profiles.parquet"), name, scratch_path(spark, name), DEVICE_KEY)
+        devices = spark.read.parquet(f"{small}/device_profiles.parquet")
+        copy_keyed_table(spark, devices, name, scratch_path(spark, name), DEVICE_KEY)
     assert spark.table(name).count() == 7

@@ -144,15 +144,22 @@ def test_rewind_appends_row_and_rejects_bad_slot(spark):
 
 
 def test_enrich_fans_out_and_keeps_unmatched(spark):
-    events = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "offset long, e string")
-    profiles = spark.createDataFrame([(1, 10), (2, 20), (2, 21), (None, 99)], "offset long, attr int")
+    events = spark.createDataFrame(
+        [(1, "a"), (2, "b"), (3, "c"), (None, "d")], "offset long, e string"
+    )
+    profiles = spark.createDataFrame(
+        [(1, 10), (2, 20), (2, 21), (None, 99)], "offset long, attr int"
+    )
     got = bag(enrich(events, profiles, ["attr"]).collect())
     assert got == bag([(1, "a", 10), (2, "b", 20), (2, "b", 21), (3, "c", None), (None, "d", None)])
 
 
 def test_salted_join_equals_plain_join(spark):
     big = spark.range(0, 5000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).cast("long").alias("offset"),
+        F.when(F.col("id") % 3 == 0, F.lit(7))
+        .otherwise(F.col("id") % 50)
+        .cast("long")
+        .alias("offset"),
         F.col("id").alias("e"),
     )
     small = spark.createDataFrame([(7, 1), (7, 2), (3, 3), (None, 4)], "offset long, attr int")
@@ -177,7 +184,9 @@ def test_stamp_constant_moves_column_last(spark):
 
 
 def test_shift_and_restamp_in_place(spark):
-    df = spark.createDataFrame([(5, 20260301, 11), (None, 20260302, 12)], "prov int, day int, starttime long")
+    df = spark.createDataFrame(
+        [(5, 20260301, 11), (None, 20260302, 12)], "prov int, day int, starttime long"
+    )
     out = restamp(shift_column(df, "prov", 2), "day", 1)
     assert out.columns == ["prov", "day", "starttime"]
     assert bag(out.collect()) == bag([(7, 1, 11), (None, 1, 12)])
@@ -233,7 +242,9 @@ def test_rename_and_drop_missing_table_are_noops(spark):
 
 
 def test_sliding_max_true_maximum(spark):
-    df = spark.createDataFrame([(1, 1, 7), (1, 2, 2), (1, 3, 4), (2, 1, 5)], "g long, t long, v long")
+    df = spark.createDataFrame(
+        [(1, 1, 7), (1, 2, 2), (1, 3, 4), (2, 1, 5)], "g long, t long, v long"
+    )
     out = sliding_max(df, ["g"], [F.col("t")], "v", 2, out="m")
     assert bag(out.collect()) == bag([(1, 2, 7), (1, 3, 4)])
 
@@ -242,7 +253,10 @@ def test_sliding_max_across_blocks_and_partitions(spark):
     import random
 
     rnd = random.Random(5)
-    rows = [(rnd.choice([1, 1, 1, 2, 3]), rnd.randint(0, 40), rnd.randint(-5, 50)) for _ in range(400)]
+    rows = [
+        (rnd.choice([1, 1, 1, 2, 3]), rnd.randint(0, 40), rnd.randint(-5, 50))
+        for _ in range(400)
+    ]
     df = spark.createDataFrame(rows, "g long, t long, v long").repartition(7)
     k = 4
     out = sliding_max(df, ["g"], [F.col("t"), F.col("v")], "v", k, out="m", block_rows=5)
@@ -255,9 +269,16 @@ def test_sliding_max_across_blocks_and_partitions(spark):
 
 
 def test_positions_are_dense_per_group(spark):
-    df = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 1000).alias("t"))
+    df = spark.range(0, 3000).select(
+        (F.col("id") % 3).alias("g"), (F.col("id") * 7 % 1000).alias("t")
+    )
     out = positions(df.repartition(9), ["g"], [F.col("t")])
-    per = out.groupBy("g").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n"), F.countDistinct("seq").alias("d")).collect()
+    per = out.groupBy("g").agg(
+        F.min("seq").alias("lo"),
+        F.max("seq").alias("hi"),
+        F.count("*").alias("n"),
+        F.countDistinct("seq").alias("d"),
+    ).collect()
     for r in per:
         assert r["lo"] == 1 and r["hi"] == r["n"] == r["d"] == 1000
 
@@ -266,7 +287,9 @@ def test_kth_largest_and_top_k(spark):
     vals = [4, 5, 8, 2, 3, 5, 10, 9, 4]
     df = spark.createDataFrame([(1, v) for v in vals] + [(2, 6), (2, 1)], "g int, v long")
     assert bag(kth_largest(df, ["g"], "v", 3).collect()) == bag([(1, 8), (2, 1)])
-    assert bag(top_k(df, ["g"], "v", 3).collect()) == bag([(1, 1, 10), (1, 2, 9), (1, 3, 8), (2, 1, 6), (2, 2, 1)])
+    assert bag(top_k(df, ["g"], "v", 3).collect()) == bag(
+        [(1, 1, 10), (1, 2, 9), (1, 3, 8), (2, 1, 6), (2, 2, 1)]
+    )
 
 
 def test_running_kth_largest_per_batch(spark):
@@ -275,8 +298,13 @@ def test_running_kth_largest_per_batch(spark):
     feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     vals = [4, 5, 8, 2, 3, 5, 10, 9, 4]
     for i, v in enumerate(vals):
-        spark.createDataFrame([(1, v)], "g int, v long").coalesce(1).write.parquet(f"{feed}/in/{i:03d}")
-    stream = spark.readStream.schema("g int, v long").option("maxFilesPerTrigger", 1).parquet(f"{feed}/in/*")
+        one = spark.createDataFrame([(1, v)], "g int, v long").coalesce(1)
+        one.write.parquet(f"{feed}/in/{i:03d}")
+    stream = (
+        spark.readStream.schema("g int, v long")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{feed}/in/*")
+    )
     target = f"{feed}/out"
     q = start_running_kth(stream, "g", "v", 3, target, f"{feed}/ck")
     q.awaitTermination()
@@ -343,11 +371,17 @@ def test_jdbc_import_reads_in_parallel_and_replaces(spark):
     from tidemark.sources.jdbc import append_table, column_bounds, read_table
 
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
-    rows = spark.createDataFrame([(i, f"n{i}", None if i % 3 else i) for i in range(1, 101)], "id int, name string, parent int")
+    rows = spark.createDataFrame(
+        [(i, f"n{i}", None if i % 3 else i) for i in range(1, 101)],
+        "id int, name string, parent int",
+    )
     append_table(rows, url, "ITEMS")
     assert column_bounds(spark, url, "ITEMS", "id") == (1, 100)
     name = unique_name("items")
-    out = import_table(spark, url, "ITEMS", name, scratch_path(spark, name), write_tasks=6, partition_column="id", read_tasks=4)
+    out = import_table(
+        spark, url, "ITEMS", name, scratch_path(spark, name),
+        write_tasks=6, partition_column="id", read_tasks=4,
+    )
     assert bag(out.collect()) == bag(rows.collect())
     assert len(out.inputFiles()) <= 6
     import_table(spark, url, "ITEMS", name, scratch_path(spark, name), write_tasks=2)
@@ -380,7 +414,8 @@ def test_unknown_kind_is_rejected_before_any_write(spark):
     store = DocumentStore(spark, root=root)
     docs = spark.createDataFrame([(1,)], "_td_brand int")
     with pytest.raises(ValueError):
-        run_warehouse_load(store, docs, spark.createDataFrame([(1,)], "id int"), "visit", "t", "brands")
+        ids = spark.createDataFrame([(1,)], "id int")
+        run_warehouse_load(store, docs, ids, "visit", "t", "brands")
     assert not os.path.exists(root)
 
 
@@ -414,7 +449,8 @@ def test_missing_slot_in_base_fails(spark):
         StructType(MINI_SCHEMA.fields + [StructField("partitionid", IntegerType())]),
     )
     ring = SnapshotRing(spark, f"{work}/ring", MINI_COLUMNS, MINI_SCHEMA, base=base)
-    log = CommitLog(spark, f"{work}/log", history=spark.createDataFrame([(1, 7, 1)], "seq long, slot int, mark long"))
+    history = spark.createDataFrame([(1, 7, 1)], "seq long, slot int, mark long")
+    log = CommitLog(spark, f"{work}/log", history=history)
     with pytest.raises(LookupError):
         run_tick(spark, source(spark, [(1, 1, 1, 1, 5, 7)]), ring, log)
     assert log.read().count() == 1
@@ -425,7 +461,9 @@ def test_commit_log_blocks(spark, monkeypatch):
 
     monkeypatch.setattr(ring_module, "COMMITS_PER_BLOCK", 3)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    history = spark.createDataFrame([(s, s % 10, s * 10) for s in range(1, 8)], "seq long, slot int, mark long")
+    history = spark.createDataFrame(
+        [(s, s % 10, s * 10) for s in range(1, 8)], "seq long, slot int, mark long"
+    )
     log = CommitLog(spark, f"{work}/log", history=history)
     assert log.latest().seq == 7
     for i in range(11):
@@ -436,7 +474,8 @@ def test_commit_log_blocks(spark, monkeypatch):
     assert log.read().count() == 18
     assert log.back(1).seq == 17 and log.back(30) is None
     blocks = sorted(os.listdir(f"{work}/log"))
-    assert [b for b in blocks if b.startswith("block=")] == [f"block={b}" for b in sorted(range(2, 7), key=str)]
+    want = [f"block={b}" for b in sorted(range(2, 7), key=str)]
+    assert [b for b in blocks if b.startswith("block=")] == want
 
 
 def test_interleaved_ids_match_the_partition_formula(spark):

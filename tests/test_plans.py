@@ -26,7 +26,8 @@ def plan(df, mode="formatted") -> str:
 def test_mark_filter_is_pushed_to_the_scan(spark, small):
     src = spark.read.parquet(f"{small}/device_profiles.parquet")
     text = plan(changed_since(src, "lastsessiontime", 5).select("productid"))
-    assert "PushedFilters: [IsNotNull(lastsessiontime), GreaterThanOrEqual(lastsessiontime,5)]" in text
+    pushed = "PushedFilters: [IsNotNull(lastsessiontime), GreaterThanOrEqual(lastsessiontime,5)]"
+    assert pushed in text
     assert "ReadSchema: struct<productid:int,lastsessiontime:bigint>" in text
 
 
@@ -55,7 +56,14 @@ def test_top_k_limits_before_the_shuffle(spark, small):
 
 
 def test_batch_jobs_run_no_python(spark, small):
-    for job in (ev.enrichment_fanout, ev.kth_largest_duration, ev.dedupe_event_documents, pr.amplify_collisions, pr.unmatched_brand_codes):
+    jobs = (
+        ev.enrichment_fanout,
+        ev.kth_largest_duration,
+        ev.dedupe_event_documents,
+        pr.amplify_collisions,
+        pr.unmatched_brand_codes,
+    )
+    for job in jobs:
         text = plan(job(spark, small))
         assert "Python" not in text and "ArrowEval" not in text
 

@@ -57,7 +57,8 @@ def test_ticks_without_deletes_or_late_rows_equal_a_full_reload(spark):
 @given(old=st.lists(row, max_size=12), new=st.lists(row, max_size=12), mark=st.integers(0, 20))
 def test_merge_over_a_distinct_slot_equals_the_full_distinct(spark, old, new, mark):
     old_df = spark.createDataFrame(old, MINI_SCHEMA).distinct()
-    delta = changed_since(spark.createDataFrame(new + old[:3], MINI_SCHEMA), "lastsessiontime", mark)
+    incoming = spark.createDataFrame(new + old[:3], MINI_SCHEMA)
+    delta = changed_since(incoming, "lastsessiontime", mark)
     full = merge_delta(delta, old_df, columns=MINI_COLUMNS)
     fast = merge_delta(delta, old_df, columns=MINI_COLUMNS, old_is_distinct=True)
     assert bag(fast.collect()) == bag(full.collect())

@@ -34,7 +34,11 @@ def test_stream_sliding_max_handles_late_events(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{work}/feed/{i:03d}")
-    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work}/feed/*")
+    stream = (
+        spark.readStream.schema(SCHEMA)
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{work}/feed/*")
+    )
     q = start_sliding_max_stream(
         spark, stream, "offset", _order(), ["starttime", "updatetime", "dur"], "dur", 3,
         f"{work}/state", f"{work}/ck", out="m",

@@ -574,3 +574,31 @@ def test_next_tick_follows_a_rewind(spark):
     assert bag(ring.read_slot(3).select(*MINI_COLUMNS).collect()) == bag(
         [(1, 1, 1, 10, 50), (1, 1, 2, 21, 105)]
     )
+
+
+def test_document_round_trip_keeps_every_value(spark):
+    from tidemark.session import scratch_path
+    from tidemark.sources.documents import DocumentStore
+
+    schema = StructType(
+        [
+            StructField("offset", LongType()),
+            StructField("label", StringType()),
+            StructField("n", IntegerType()),
+        ]
+    )
+    # Made-up values for the test: CJK text, a long string, nulls, a large id.
+    rows = [
+        (9_007_199_254_740_993, "登录 Login", None),
+        (None, "x" * 5000, 3),
+        (1, None, None),
+        (2, "  Mixed Case \t", -7),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    store = DocumentStore(spark, root=scratch_path(spark, "docs"))
+    store.append(df, "c")
+    store.append(df, "c")
+    assert bag(store.read("c", schema).collect()) == bag(rows + rows)
+    store.overwrite(df.limit(1), "c")
+    assert store.read("c", schema).count() == 1
+    assert DocumentStore(spark, fmt="org.example.docs").location("events/doc") == "events/doc"

@@ -14,7 +14,8 @@ from tidemark.sources.warehouse import append_by_position
 
 def rows_per_task(spark: SparkSession, total: int) -> int:
     """Rows one join task should handle: an even share over the shuffle width."""
-    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    width = int(setting) if str(setting).isdigit() else 200
     return max(10_000, total // max(1, width))
 
 

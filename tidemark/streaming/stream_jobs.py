@@ -42,9 +42,17 @@ def watch_pattern(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+# Files taken into one micro-batch: bounds each batch on a busy feed folder.
+FILES_PER_BATCH = 64
+
+
 def _stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     path = watch_pattern(TableFolder(spark, folder).path(name))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .parquet(path)
+    )
 
 
 def _finish(query) -> None:

@@ -108,3 +108,27 @@ def test_change_stream_over_many_batches(spark, small):
     }
     got = ring.read_slot(top.slot).select(*DEVICE_COLUMNS)
     assert bag(got.collect()) == bag(want)
+
+
+def test_stream_sliding_max_skips_batches_without_usable_rows(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    batches = [
+        [(1, 1, None, 5), (1, 2, None, 9)],
+        [(None, 3, None, 4), (2, 4, None, None)],  # nothing usable
+        [(1, 0, None, 7)],  # late: goes before both earlier events
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{work}/feed/{i:03d}")
+    stream = (
+        spark.readStream.schema(SCHEMA)
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{work}/feed/*")
+    )
+    q = start_sliding_max_stream(
+        spark, stream, "offset", _order(), ["starttime", "updatetime", "dur"], "dur", 2,
+        f"{work}/state", f"{work}/ck", out="m",
+    )
+    q.awaitTermination()
+    assert q.exception() is None
+    got = current_results(spark, f"{work}/state", "offset", "m")
+    assert bag(got.collect()) == bag([(1, 2, 7), (1, 3, 9)])

@@ -5,11 +5,11 @@ later event of its device, but never of the earlier ones.  Each micro-batch
 therefore:
 
 1. appends its events (device, order columns, value) to an event folder,
-   ``<work>/events/batch=<id>``;
+   ``<work>/events/batch=<id>/bucket=<hash of device>``;
 2. finds, per device it touched, the earliest new event in the device's order;
-3. counts the stored events of the device before that point (an aggregation,
-   no sort) and takes the last k - 1 of them as a halo (a top-k, limited on
-   the map side);
+3. reads back the stored events of the touched devices' buckets only, counts
+   those before that point (an aggregation, no sort) and takes the last k - 1
+   of them as a halo (a top-k, limited on the map side);
 4. sorts only the halo and the events from that point on, numbers them from
    the count before, and computes the windows ending at those positions with
    the same bounded-task operator as the batch job;
@@ -30,6 +30,10 @@ from pyspark.sql.types import StructType
 from tidemark.operators.ranking import positions
 
 BATCH_COLUMN = "batch"
+BUCKET_COLUMN = "bucket"
+# Stored events are split into this many folders by a hash of the device, so
+# a micro-batch reads back only the folders of the devices it touched.
+EVENT_BUCKETS = 64
 _KEY = "__order_key"
 _FROM = "__from"
 _BEFORE = "__before"
@@ -113,15 +117,26 @@ def start_sliding_max_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
-        batch.write.mode("overwrite").parquet(f"{work}/events/{BATCH_COLUMN}={batch_id}")
-        new = spark.read.schema(stored_schema).parquet(
-            f"{work}/events/{BATCH_COLUMN}={batch_id}"
-        )
+        if batch.isEmpty():  # every row lacked a device, time or value
+            return
+        folder = f"{work}/events/{BATCH_COLUMN}={batch_id}"
+        bucket = F.pmod(F.xxhash64(F.col(group)), F.lit(EVENT_BUCKETS)).cast("int")
+        batch.withColumn(BUCKET_COLUMN, bucket).write.mode("overwrite").partitionBy(
+            BUCKET_COLUMN
+        ).parquet(folder)
+        new = spark.read.schema(stored_schema).parquet(folder).select(*kept)
+        # Only the buckets of the devices this batch touched are read back.
+        touched_buckets = [
+            int(r[0])
+            for r in spark.read.parquet(folder).select(BUCKET_COLUMN).distinct().collect()
+        ]
         touched = new.select(group).distinct()
         stored = (
-            spark.read.schema(stored_schema)
-            .parquet(f"{work}/events")
-            .where(F.col(BATCH_COLUMN) <= F.lit(batch_id))
+            spark.read.parquet(f"{work}/events")
+            .where(
+                (F.col(BATCH_COLUMN) <= F.lit(batch_id))
+                & F.col(BUCKET_COLUMN).isin(touched_buckets)
+            )
             .select(*kept)
             .join(touched, on=group, how="left_semi")
         )

@@ -602,3 +602,13 @@ def test_document_round_trip_keeps_every_value(spark):
     store.overwrite(df.limit(1), "c")
     assert store.read("c", schema).count() == 1
     assert DocumentStore(spark, fmt="org.example.docs").location("events/doc") == "events/doc"
+
+
+def test_command_line_stores_a_result(spark, small, tmp_path):
+    from tidemark.__main__ import main
+    from tidemark.plans.event_jobs import kth_largest_duration
+
+    out = str(tmp_path / "kth")
+    assert main(["kth_largest_duration", "--tables", small, "--out", out]) == 0
+    stored = spark.read.parquet(out)
+    assert bag(stored.collect()) == bag(kth_largest_duration(spark, small).collect())

@@ -10,9 +10,9 @@ therefore:
 3. reads back the stored events of the touched devices' buckets only, counts
    those before that point (an aggregation, no sort) and takes the last k - 1
    of them as a halo (a top-k, limited on the map side);
-4. sorts only the halo and the events from that point on, numbers them from
-   the count before, and computes the windows ending at those positions with
-   the same bounded-task operator as the batch job;
+4. runs only the halo and the events from that point on through the batch
+   sliding-max operator (bounded tasks even for a busy device) and numbers
+   the windows from the count before;
 5. writes those windows to ``<work>/results/batch=<id>``.
 
 A window's current value is the one from the latest batch that wrote its
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidemark.operators.ranking import positions
+from tidemark.operators.ranking import sliding_max
 
 BATCH_COLUMN = "batch"
 BUCKET_COLUMN = "bucket"
@@ -73,20 +73,21 @@ def recompute_tail(
     tail = mine.where(F.col(_KEY) >= F.col(_FROM)).select(
         *carried, F.lit(False).alias(_HALO)
     )
-    segment = positions(halo.unionByName(tail), [group], order, _LOCAL)
-    segment = segment.join(before, on=group, how="left").withColumn(
+    # The segment (halo, then tail) goes through the batch operator, so even a
+    # busy device's tail is windowed in bounded blocks.  Its windows never end
+    # on a halo row: with a full halo of k - 1 rows the first full window ends
+    # on the first tail row, and with a shorter one the device has no earlier
+    # full window.  Local positions are then shifted by the rows before.
+    windows = sliding_max(
+        halo.unionByName(tail).drop(_HALO), [group], order, value, k, out=out, seq=_LOCAL
+    )
+    shifted = windows.join(before, on=group, how="left").withColumn(
         _BEFORE, F.coalesce(F.col(_BEFORE), F.lit(0))
     )
     # The halo holds min(k - 1, before) rows, numbered first.
     n_halo = F.least(F.col(_BEFORE), F.lit(k - 1))
     seq = F.col(_BEFORE) - n_halo + F.col(_LOCAL)
-    window = Window.partitionBy(group).orderBy(_LOCAL).rowsBetween(-(k - 1), 0)
-    return (
-        segment.withColumn("seq", seq.cast("long"))
-        .withColumn(out, F.max(value).over(window))
-        .where(~F.col(_HALO) & (F.col("seq") >= k))
-        .select(group, "seq", out)
-    )
+    return shifted.select(group, seq.cast("long").alias("seq"), out)
 
 
 def start_sliding_max_stream(

@@ -31,6 +31,8 @@ from tidemark.llm.tables import stored
 ROUNDS = 8
 #: Symbols of so many words are not joined further.
 LONG = 8
+#: Symbols of fewer words are common in any text and tell nothing.
+SHORT = 5
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
 
 
@@ -80,7 +82,8 @@ def recompress(words: np.ndarray, bounds: np.ndarray) -> Symbols:
         end[at], size[at] = end[at + 1], size[at] + size[at + 1]
         stay = ~second
         names, start, end, size, left, right = (x[stay] for x in (names, start, end, size, new_left, new_right))
-    return Symbols(names, left, right, np.searchsorted(start, bounds))
+    telling = size >= SHORT
+    return Symbols(names[telling], left[telling], right[telling], np.searchsorted(start[telling], bounds))
 
 
 def open_windows(symbols: Symbols, which: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:

@@ -137,11 +137,11 @@ class WordEncoder:
     """Encode texts with a tokenizer that never joins words across white space.
 
     Each distinct word is encoded once and its ids are put in place, since a
-    corpus repeats most of its words.  ``encode`` gives the same ids as the
-    tokenizer gives for the whole texts.
+    corpus repeats most of its words; up to ``most_known`` words are remembered.
+    ``encode`` gives the same ids as the tokenizer gives for the whole texts.
     """
 
-    def __init__(self, definition: str, most_known: int = 400_000):
+    def __init__(self, definition: str, most_known: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -181,15 +181,16 @@ class WordEncoder:
         return ids[at], W.per_document(count, found.bounds)
 
 
-def write_files(folder: str, definition, end_id: int):
+def write_files(folder: str, encoders, end_id: int):
     """Task function: encode sorted documents into one file; a row per document
-    tells its file and place there."""
+    tells its file and place there.  ``encoders`` is a broadcast encoder, which
+    a Python worker keeps from task to task with the words it has learned."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
         store, base = fs.FileSystem.from_uri(folder)
-        name, encoder, total, first, last = f"{uuid.uuid4().hex}.tokens", WordEncoder(definition.value), 0, None, None
+        name, encoder, total = f"{uuid.uuid4().hex}.tokens", encoders.value, 0
         writer = stream = None
         for batch in batches:
             if not len(batch):
@@ -197,8 +198,7 @@ def write_files(folder: str, definition, end_id: int):
             if writer is None:
                 store.create_dir(base, recursive=True)
                 stream = store.open_output_stream(f"{base}/{name}")
-                writer, first = TokenWriter(stream), batch.column("doc_id")[0]
-            last = batch.column("doc_id")[-1]
+                writer = TokenWriter(stream)
             for start, end, _, _ in W.slices(batch.column("text"), 16 << 20):
                 ids, counts = encoder.encode(batch.column("text").slice(start, end - start))
                 places = np.cumsum(counts)
@@ -228,10 +228,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, *, end_id: i
     (null first), each followed by ``end_id``; a null or empty text is that id
     alone.  Returns the index: ``doc_id``, ``file`` and ``place`` in the file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text())
+    encoders = docs.sparkSession.sparkContext.broadcast(WordEncoder(Path(tokenizer).read_text()))
     kind = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    written = ordered.mapInArrow(write_files(folder, definition, end_id), f"doc_id {kind}, file string, place long")
+    written = ordered.mapInArrow(write_files(folder, encoders, end_id), f"doc_id {kind}, file string, place long")
     return stored(written, "token_index")
 
 

@@ -537,6 +537,7 @@ def test_sync_keeps_ticking_on_its_period(spark):
 
 
 def test_stream_task_functions_run_without_the_package(tmp_path):
+    import os
     import subprocess
     import sys
 
@@ -553,9 +554,17 @@ def test_stream_task_functions_run_without_the_package(tmp_path):
         "out = list(fn(iter([pd.DataFrame({'g': [1, 1, 1, 2], 'v': [5, 9, 7, 1]})])));"
         "print(sorted(out[0]['v'].tolist()))"
     )
-    # A fresh interpreter in another folder cannot import the package.
+    # A fresh interpreter in another folder, with no path to the package,
+    # cannot import it.
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    others = [p for p in paths if not os.path.isdir(os.path.join(p, "tidemark"))]
     done = subprocess.run(
-        [sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True, check=True
+        [sys.executable, "-c", script],
+        cwd=tmp_path,
+        env=os.environ | {"PYTHONPATH": os.pathsep.join(others)},
+        capture_output=True,
+        text=True,
+        check=True,
     )
     assert done.stdout.strip() == "[1, 7, 9]"
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 # ASCII white space around a number: space, tab, line feed, vertical tab,
 # form feed and carriage return.
 _ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r]"
-STRICT_INTEGER_PATTERN = f"^{_ASCII_SPACE}*([+-]?[0-9]+){_ASCII_SPACE}*$"
+STRICT_INTEGER_PATTERN = f"^{_ASCII_SPACE}*([+-]?[0-9]+){_ASCII_SPACE}*\\z"
 
 
 def strict_integer(text: Column | str, target: DataType) -> Column:

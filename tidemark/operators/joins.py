@@ -25,6 +25,8 @@ from pyspark.sql.types import (
 
 _SALT = "__salt"
 _SALTS = "__salts"
+# Rows with a null key are spread by a salt below this number.
+_NULL_SALTS = 1 << 16
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
@@ -71,13 +73,13 @@ def hot_keys(
     df: DataFrame,
     keys: list[str],
     rows_per_task: int,
-    max_keys: int = 10_000,
 ) -> DataFrame | None:
     """Keys carrying more than ``rows_per_task`` rows, with their salt counts.
 
-    Counting is a partial aggregation over the key columns only.  At most
-    ``max_keys`` of the largest keys are returned, so the result has a proven
-    size bound and may be broadcast; ``None`` when no key is that large.
+    Counting is a partial aggregation over the key columns only.  With
+    ``rows_per_task`` an even share of the rows, fewer keys than tasks can
+    exceed it, so the result is small and may be broadcast; ``None`` when no
+    key is that large.
     """
     counts = (
         df.where(_all_present(keys))
@@ -85,7 +87,7 @@ def hot_keys(
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > F.lit(rows_per_task))
     )
-    top = counts.orderBy(F.desc("__n")).limit(max_keys).collect()
+    top = counts.collect()
     if not top:
         return None
     spark = df.sparkSession
@@ -118,15 +120,21 @@ def salted_join(
     Rows of ``big`` with a hot key get a salt in ``[0, salts)`` from a hash of
     the whole row; the matching rows of ``small`` are repeated once per salt.
     Other keys use salt 0 on both sides, so only hot keys' rows of ``small`` are
-    copied.  Results equal the plain join for inner and left joins.
+    copied.  Rows of ``big`` with a null key match nothing and are spread over
+    all tasks by their salt.  Results equal the plain join for inner and left
+    joins.
     """
+    row_hash = F.xxhash64(*[F.col(c) for c in _hash_columns(big)])
+    spread_nulls = F.when(~_all_present(keys), F.pmod(row_hash, F.lit(_NULL_SALTS)).cast("int"))
     if hot is None:
-        return big.join(small, on=keys, how=how)
+        salted = big.withColumn(_SALT, spread_nulls.otherwise(F.lit(0)))
+        # Always 0, but not a literal, which would not serve as a join key.
+        zero = F.pmod(F.xxhash64(*keys), F.lit(1)).cast("int")
+        return salted.join(small.withColumn(_SALT, zero), on=keys + [_SALT], how=how).drop(_SALT)
     hot_b = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in _hash_columns(big)])
     big_s = big.join(hot_b, on=keys, how="left").withColumn(
         _SALT,
-        F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(
+        spread_nulls.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(
             F.pmod(row_hash, F.col(_SALTS).cast("long")).cast("int")
         ),
     ).drop(_SALTS)
@@ -177,7 +185,10 @@ def enrich(
     renamed = {a: f"__p_{a}" for a in attributes if a in event_cols and a not in keys}
     for a, new in renamed.items():
         right = right.withColumnRenamed(a, new)
-    joined = salted_join(events, right, keys, "left", hot)
+    if broadcast_profiles:
+        joined = events.join(right, on=keys, how="left")
+    else:
+        joined = salted_join(events, right, keys, "left", hot)
     return joined.select(
         *[F.col(c) for c in event_cols],
         *[F.col(renamed.get(a, a)).alias(a) for a in attributes],

@@ -13,9 +13,12 @@ set of joins and aggregations:
 * the source of day d holds, for each key, its last change within the latest
   day <= d that has a change of that key (its *version* of that day);
 * the mark of the first day is the cursor's, and of every later day the
-  greatest processing time of all changes before it; marks never decrease,
-  so a version that misses the mark on its own day misses it on every later
-  day until it is replaced;
+  greatest processing time of all changes before it; from the second day on
+  marks never decrease, so a version that misses the mark on its own day
+  misses it on every later day until it is replaced;
+* the second day's mark may lie below the cursor's, so a version of the first
+  day that misses the first mark gets in on the second day if it meets that
+  day's mark and the key has not changed again by then;
 * a key's rows in the slot of day d are therefore its latest version from a
   day <= d that met that day's mark, or, if there is none, the key's rows of
   the starting slot.
@@ -95,6 +98,18 @@ def replay_by_day(
         [F.col(cursor_col), *[F.col(c) for c in order_cols]],
         columns + [_DAY],
     )
+    if len(marks) > 1 and marks[1][1] < cur.mark:
+        following = F.lead(_DAY).over(Window.partitionBy(*keys).orderBy(_DAY))
+        waits = (
+            (F.col(_DAY) == F.lit(first))
+            & (F.col(change_col) < F.lit(cur.mark))
+            & (F.col(_NEXT).isNull() | (F.col(_NEXT) > F.lit(first + 1)))
+        )
+        versions = (
+            versions.withColumn(_NEXT, following)
+            .withColumn(_DAY, F.when(waits, F.lit(first + 1)).otherwise(F.col(_DAY)))
+            .drop(_NEXT)
+        )
     qualified = versions.join(F.broadcast(day_marks), on=_DAY).where(
         F.col(change_col) >= F.col(_MARK)
     )

@@ -97,6 +97,7 @@ class CommitLog:
         self.path = path.rstrip("/")
         self.history = None if history is None else as_commits(history)
         self._history_top: Cursor | None = None
+        self._first_block: int | None = None
 
     def _block_path(self, block: int) -> str:
         return f"{self.path}/block={int(block)}"
@@ -130,12 +131,21 @@ class CommitLog:
         return self._history_top if self._history_top.committed else None
 
     def _last_block(self) -> int | None:
-        """The highest block written under ``path``; blocks are dense from the
-        first one after the history."""
-        hist = self._history_latest()
-        first = 0 if hist is None else (hist.seq + 1) // COMMITS_PER_BLOCK
-        if not self._has_block(first):
-            return None
+        """The highest block written under ``path``.
+
+        Blocks are dense from the first one after the history, or from the
+        block of the latest commit of a log that was adopted from elsewhere.
+        """
+        first = self._first_block
+        if first is None:
+            hist = self._history_latest()
+            first = 0 if hist is None else (hist.seq + 1) // COMMITS_PER_BLOCK
+            if not self._has_block(first):
+                top = self._top_of(self._read_path(self.path))
+                if top is None:
+                    return None
+                first = top.seq // COMMITS_PER_BLOCK
+            self._first_block = first
         step = 1
         while self._has_block(first + step):
             step *= 2
@@ -183,19 +193,28 @@ class CommitLog:
         return self._top_of(found)
 
     def has_batch(self, batch_id: int, note: str | None = None) -> bool:
-        """True when a recent commit records trigger batch ``batch_id``.
+        """True when a commit records trigger batch ``batch_id``.
 
-        Trigger batch ids only grow, so a replayed batch is always among the
-        latest commits and only the last blocks are searched.  ``note`` names
-        the trigger when several write to one log.
+        ``note`` names the trigger when several write to one log.  A trigger's
+        batch ids only grow, so a recent commit with a lower one settles that
+        the batch is new; only without such a commit is the whole log searched.
         """
+
+        def of_trigger(commits: DataFrame) -> DataFrame:
+            own = commits.where(F.col("batch_id").isNotNull())
+            return own if note is None else own.where(F.col("note") == F.lit(note))
+
         recent = self._recent()
-        if recent is None:
-            return False
-        found = recent.where(F.col("batch_id") == F.lit(batch_id))
-        if note is not None:
-            found = found.where(F.col("note") == F.lit(note))
-        return not found.isEmpty()
+        if recent is not None:
+            ids = of_trigger(recent).agg(
+                F.coalesce(F.max(F.col("batch_id") == F.lit(batch_id)), F.lit(False)).alias("same"),
+                F.max("batch_id").alias("top"),
+            ).first()
+            if ids["same"]:
+                return True
+            if ids["top"] is not None and ids["top"] < batch_id:
+                return False
+        return not of_trigger(self.read()).where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
 
     def append(
         self,
@@ -203,9 +222,17 @@ class CommitLog:
         mark: int,
         note: str | None = None,
         batch_id: int | None = None,
-    ) -> Cursor:
-        """Append the next commit row and return it as the new cursor."""
-        seq = self.latest().seq + 1
+        after: Cursor | None = None,
+    ) -> Cursor | None:
+        """Append the next commit row and return it as the new cursor.
+
+        With ``after`` nothing is written, and None returned, when another
+        commit has followed that one.
+        """
+        latest = self.latest()
+        if after is not None and latest != after:
+            return None
+        seq = latest.seq + 1
         self.append_rows([(seq, slot, mark, note, batch_id)])
         return Cursor(seq, slot, mark, True)
 

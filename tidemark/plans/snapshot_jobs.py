@@ -88,7 +88,8 @@ class DeviceTables:
 
 def _current_slot(tables: DeviceTables) -> DataFrame:
     cursor = cursor_of(tables.commits())
-    return tables.snapshots().where(F.col(SLOT_COLUMN) == F.lit(cursor.slot))
+    held = (F.col(SLOT_COLUMN) == F.lit(cursor.slot)) & F.lit(cursor.committed)
+    return tables.snapshots().where(held)
 
 
 def writable_ring(
@@ -216,6 +217,9 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     commits = tables.commits()
     top = commits.orderBy(F.desc("seq")).limit(2).select("slot").collect()
     snapshots = tables.snapshots()
+    if not top:
+        none = snapshots.limit(0)
+        return audits.snapshot_diff(none, none, DEVICE_KEY, DEVICE_COLUMNS)
     newer = snapshots.where(F.col(SLOT_COLUMN) == F.lit(int(top[0]["slot"])))
     if len(top) < 2:
         older = snapshots.limit(0)

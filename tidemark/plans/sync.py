@@ -141,7 +141,12 @@ def run_tick(
     new_slot = ring.next_slot(cur.slot)
     merged = merge_delta(delta, old, keys, ring.columns, distinct, old_distinct and distinct)
     ring.write_slot(merged, new_slot)
-    new = log.append(new_slot, next_mark, note=trigger, batch_id=batch_id)
+    new = log.append(new_slot, next_mark, note=trigger, batch_id=batch_id, after=cur)
+    if new is None:  # the cursor was moved meanwhile: start again from there
+        return run_tick(
+            spark, source, ring, log, keys, change_col, cursor_col, distinct,
+            materialize_delta, batch_id, trigger,
+        )
     return TickResult(True, cur, new, n_source)
 
 
@@ -165,7 +170,8 @@ def plan_tick(
     spark = source.sparkSession
     n_source, top = source_summary(source, cursor_col)
     delta = changed_since(source, change_col, cursor.mark).select(*columns)
-    old = snapshots.where(F.col(SLOT_COLUMN) == F.lit(cursor.slot)).select(*columns)
+    held = (F.col(SLOT_COLUMN) == F.lit(cursor.slot)) & F.lit(cursor.committed)
+    old = snapshots.where(held).select(*columns)
     kept = unchanged_rows(old, delta, keys)
     tagged = delta.withColumn("__d", F.lit(1)).withColumn("__k", F.lit(0)).unionByName(
         kept.withColumn("__d", F.lit(0)).withColumn("__k", F.lit(1))
@@ -217,6 +223,9 @@ def rewind_cursor(log: CommitLog, slot: int, mark: int, slots: int = RING_SLOTS)
     """
     if not 0 <= int(slot) < slots:
         raise ValueError(f"slot must lie in 0..{slots - 1}, got {slot}")
+    latest = log.latest()
+    if latest.committed and int(slot) == (latest.slot + 1) % slots:
+        raise ValueError(f"slot {slot} is the one that the next tick overwrites")
     return log.append(int(slot), int(mark), note="rewind")
 
 
@@ -246,21 +255,28 @@ def refresh_with_statement(
     ring: SnapshotRing,
     log: CommitLog,
     cursor_col: str = CURSOR_COL,
+    batch_id: int | None = None,
+    trigger: str | None = None,
 ) -> TickResult:
     """Run a caller's refresh statement as one tick.
 
-    The statement sees the source as ``{source}`` and the whole ring as
-    ``{ring}``; ``:old_slot``, ``:new_slot`` and ``:mark`` are bound as typed
+    The statement sees the source as ``device_profiles`` (or ``{source}``) and
+    the whole ring as ``device_snapshots`` (or ``{ring}``); ``:old_slot``, ``:new_slot`` and ``:mark`` are bound as typed
     parameters, never spliced into the text.  Its rows are written into the
-    new slot only, without duplicates, then the commit is appended.
+    new slot only, without duplicates, then the commit is appended.  A batch
+    that ``trigger`` has committed is skipped, and a cursor that moves
+    meanwhile starts the tick again, as in :func:`run_tick`.
     """
     cur = log.latest()
+    if batch_id is not None and log.has_batch(batch_id, trigger):
+        return TickResult(False, cur, None, -1)
     n_source, top = source_summary(source, cursor_col)
     if n_source == 0:
         return TickResult(False, cur, None, 0)
     new_slot = ring.next_slot(cur.slot)
     rows = spark.sql(
-        statement,
+        "WITH device_profiles AS (SELECT * FROM {source}),"
+        f" device_snapshots AS (SELECT * FROM {{ring}}) SELECT * FROM ({statement})",
         args={"old_slot": cur.slot, "new_slot": new_slot, "mark": cur.mark},
         source=source,
         ring=ring.read_all() if cur.committed else ring.empty(),
@@ -268,7 +284,12 @@ def refresh_with_statement(
     # A statement that already removes duplicates leaves its output hash
     # partitioned on the columns, so this adds no shuffle.
     ring.write_slot(rows.select(*ring.columns).distinct(), new_slot)
-    new = log.append(new_slot, cur.mark if top is None else top)
+    mark = cur.mark if top is None else top
+    new = log.append(new_slot, mark, note=trigger, batch_id=batch_id, after=cur)
+    if new is None:
+        return refresh_with_statement(
+            spark, statement, source, ring, log, cursor_col, batch_id, trigger
+        )
     return TickResult(True, cur, new, n_source)
 
 
@@ -280,9 +301,11 @@ def start_sync(
     checkpoint: str,
     every_seconds: int = 30,
     once: bool = False,
+    statement: str | None = None,
     **tick_options,
 ):
-    """Keep ``ring`` current: run a tick every ``every_seconds`` seconds.
+    """Keep ``ring`` current: run a tick every ``every_seconds`` seconds, with
+    the caller's refresh ``statement`` if there is one.
 
     ``read_source`` returns a fresh frame of the live source on each tick.
     Each tick records its trigger batch id in the commit, with the trigger's
@@ -295,6 +318,12 @@ def start_sync(
     trigger = f"trigger:{checkpoint}"
 
     def tick(batch_id: int) -> None:
+        if statement is not None:
+            refresh_with_statement(
+                spark, statement, read_source(), ring, log, batch_id=batch_id, trigger=trigger,
+                **tick_options,
+            )
+            return
         run_tick(
             spark, read_source(), ring, log, batch_id=batch_id, trigger=trigger, **tick_options
         )

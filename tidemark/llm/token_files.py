@@ -20,7 +20,6 @@ the tasks that succeeded are ever read.
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
 import zlib
@@ -128,9 +127,31 @@ def read_documents(stream) -> Iterator[np.ndarray]:
         held = held[count:]
 
 
-# A lower-case word with the punctuation after it, which is a piece of its own.
-# An apostrophe could begin one of the endings that the tokenizer splits off.
-PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# Letters a-z and ß to ÿ (two bytes each), and punctuation.  An apostrophe could
+# begin one of the endings that the tokenizer splits off, so it is neither.
+_LETTERS = bytes([*range(97, 123), 0xC3, *sorted({*range(0x9F, 0xC0)} - {0xB7})])
+_MARKS = bytes(sorted({*range(33, 127)} - {*range(48, 58), *range(65, 91), *range(97, 123), 39}))
+PIECES = W.byte_classes(W.BLANKS, _LETTERS, _MARKS, rest=3)
+
+
+def split_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of what is encoded by itself, and whether it is plain.
+
+    A word of letters with punctuation after it makes two plain pieces, just as
+    the tokenizer splits it.  Any other word stays whole.
+    """
+    starts, ends = W.spans(data, offsets, PIECES)
+    kind = PIECES[data[starts]]
+    opens = np.zeros(len(data) + 1, dtype=bool)
+    opens[offsets] = True
+    fresh = np.ones(len(starts), dtype=bool)
+    fresh[1:] = (starts[1:] != ends[:-1]) | opens[starts[1:]]
+    word = np.cumsum(fresh) - 1
+    whole = np.bincount(word, weights=(kind == 3) | (~fresh & (kind == 1))) > 0
+    ends_of_words = ends[np.append(fresh[1:], True)[: len(ends)]]
+    ends = np.where(whole[word], ends_of_words[word], ends)
+    kept = fresh | ~whole[word]
+    return starts[kept], ends[kept], ~whole[word][kept]
 
 
 class WordEncoder:
@@ -141,44 +162,57 @@ class WordEncoder:
     ``encode`` gives the same ids as the tokenizer gives for the whole texts.
     """
 
-    def __init__(self, definition: str, most_known: int = 1_000_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, tuple[int, ...]] = {"": ()}
+    def __init__(self, definition: str, most_known: int = 300_000):
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self.tokenizer, self.plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        # Plain pieces are in normal form and need no further splitting.
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        self.final = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.final[[number for piece, number in vocabulary.items() if piece.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {}  # ids as unsigned 32-bit integers
         self.most_known = most_known
 
-    def _learn(self, pieces: list[str]) -> None:
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.known[piece] = tuple(found.ids)
-
-    def word_ids(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words end to end, and how many each has."""
-        if len(self.known) > self.most_known:
-            self.known = {"": ()}
-        parts = [m.groups() if (m := PLAIN.fullmatch(word)) else (word, "") for word in distinct]
-        self._learn(list({piece for pair in parts for piece in pair if piece not in self.known}))
-        known = self.known
-        ids = [known[word] + known[mark] for word, mark in parts]
-        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        return np.fromiter((i for own in ids for i in own), dtype=np.uint32, count=int(lengths.sum())), lengths
+    def _learn(self, plain: list[bytes], whole: list[bytes]) -> None:
+        """Encode new pieces; the last token of a plain piece is marked as such."""
+        for at in range(0, len(plain), 1 << 14):
+            some = plain[at : at + (1 << 14)]
+            lines = [b" ".join(some[i : i + 64]).decode() for i in range(0, len(some), 64)]
+            ids = [i for line in self.plain.encode_batch_fast(lines, add_special_tokens=False) for i in line.ids]
+            ends = (4 * np.flatnonzero(self.final[ids]) + 4).tolist()
+            packed = np.array(ids, dtype=np.uint32).tobytes()
+            for piece, start, end in zip(some, [0, *ends], ends, strict=False):
+                self.known[piece] = packed[start:end]
+        for piece in whole:
+            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+            self.known[piece] = np.array(ids, dtype=np.uint32).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and how many each has; null has none."""
         data, offsets = W.text_bytes(texts)
         # "<|" may begin a special token, which is matched before case is dropped
-        special = b"<|" in data.tobytes()
-        data = data if special else W.LOWER[data]
-        found = W.tokens(data, offsets)
-        _, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
+        if b"<|" not in data.tobytes():
+            data = W.LOWER[data]
         raw = data.tobytes()
-        distinct = [raw[a:b].decode() for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())]
-        ids, lengths = self.word_ids(distinct)
+        starts, ends, plain = split_pieces(data, offsets)
+        _, first, which = np.unique(W.span_hasher(data)(starts, ends), return_index=True, return_inverse=True)
+        distinct = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+        if len(self.known) > self.most_known:
+            self.known = {}
+        new = [(piece, alone) for piece, alone in zip(distinct, plain[first].tolist()) if piece not in self.known]
+        self._learn([piece for piece, alone in new if alone], [piece for piece, alone in new if not alone])
+        found = [self.known[piece] for piece in distinct]
+        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        ids = np.frombuffer(b"".join(found), dtype=np.uint32)
         begins = np.cumsum(lengths) - lengths
         count = lengths[which]
         ends = np.cumsum(count)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[which] - ends + count, count)
-        return ids[at], W.per_document(count, found.bounds)
+        return ids[at], W.per_document(count, np.searchsorted(starts, offsets))
 
 
 def write_files(folder: str, encoders, end_id: int):
@@ -199,7 +233,7 @@ def write_files(folder: str, encoders, end_id: int):
                 store.create_dir(base, recursive=True)
                 stream = store.open_output_stream(f"{base}/{name}")
                 writer = TokenWriter(stream)
-            for start, end, _, _ in W.slices(batch.column("text"), 16 << 20):
+            for start, end, _, _ in W.slices(batch.column("text"), 4 << 20):
                 ids, counts = encoder.encode(batch.column("text").slice(start, end - start))
                 places = np.cumsum(counts)
                 writer.add(np.insert(ids, places, np.uint32(end_id)), counts + 1)
@@ -232,7 +266,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, *, end_id: i
     kind = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     written = ordered.mapInArrow(write_files(folder, encoders, end_id), f"doc_id {kind}, file string, place long")
-    return stored(written, "token_index")
+    index = stored(written, "token_index")
+    encoders.destroy()
+    return index
 
 
 def digest_files(folder: str):
@@ -259,8 +295,8 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
     """Read the files of ``index`` back: one row per document with ``start``
     (ids of all documents before it), ``n_tokens`` and ``ids_crc32`` (of its ids
     as little-endian unsigned 32-bit integers)."""
-    files = index.groupBy("file").agg(F.min("doc_id").alias("least"))
-    spread = files.repartition(max(1, files.count()), "file").select("file")
+    files = stored(index.groupBy("file").agg(F.min("doc_id").alias("least")), "token_files")
+    spread = files.select("file").repartition(max(1, files.count()))  # a task for each file
     read = spread.mapInArrow(
         digest_files(folder), "file string, place long, before long, n_tokens long, ids_crc32 long"
     )

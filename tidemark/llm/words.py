@@ -115,12 +115,12 @@ def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarr
     return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS) -> Tokens:
-    """Split documents into longest runs of bytes of one class other than 0."""
+def spans(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the longest runs of bytes of one class other than 0,
+    none across two documents."""
     size = len(data)
     if not size:
-        none = np.zeros(0, dtype=np.int64)
-        return Tokens(np.zeros(0, dtype=np.uint64), none, none, np.zeros(len(offsets), dtype=np.int64))
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     kind = classes[data]
     new = np.empty(size + 1, dtype=bool)
     new[0] = new[size] = True
@@ -128,7 +128,12 @@ def tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS) -
     new[offsets] = True
     edges = np.flatnonzero(new)
     real = kind[edges[:-1]] != 0
-    starts, ends = edges[:-1][real], edges[1:][real]
+    return edges[:-1][real], edges[1:][real]
+
+
+def tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS) -> Tokens:
+    """Split documents into the runs of ``spans`` and hash them."""
+    starts, ends = spans(data, offsets, classes)
     return Tokens(span_hasher(data)(starts, ends), starts, ends, np.searchsorted(starts, offsets))
 
 

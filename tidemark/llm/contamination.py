@@ -84,7 +84,7 @@ def search_items(texts: pa.Array, percent: int):
     }
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.small_batches(batches):
             for first, _, data, offsets in W.slices(batch.column("text")):
                 found = W.tokens(W.LOWER[data], offsets)
                 owner = found.documents()

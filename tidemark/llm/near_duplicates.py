@@ -67,7 +67,7 @@ def sketch_documents(width: int):
     nothing = np.zeros(0, dtype=np.int64), np.zeros(2, dtype=np.int64)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.small_batches(batches):
             sizes, digests, sketches = [], [], []
             for shingles in shingle_sets(batch.column("text"), width):
                 sizes.append(len(shingles))
@@ -98,7 +98,7 @@ def collect_sets(width: int):
     """Task function: the full shingle set of each document."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.small_batches(batches):
             sets = list(shingle_sets(batch.column("text"), width))
             if sets:
                 bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])

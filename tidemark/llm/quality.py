@@ -46,7 +46,7 @@ def count_ngrams(buckets: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trusted, corpus = np.zeros(buckets, dtype=np.int64), np.zeros(buckets, dtype=np.int64)
-        for batch in batches:
+        for batch in W.small_batches(batches):
             marks = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
             for first, end, data, offsets in W.slices(batch.column("text")):
                 found, owner = piece_buckets(data, offsets, buckets)
@@ -184,7 +184,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -
     ratios = log_ratios(docs, trusted, rules.buckets, rules.smoothing)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.small_batches(batches):
             for first, end, columns in verdicts(batch.column("text"), ratios, rules):
                 ids = batch.column("doc_id").slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns.values())], names=["doc_id", *columns])
@@ -198,7 +198,7 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()
     ratios = log_ratios(docs, trusted, rules.buckets, rules.smoothing)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.small_batches(batches):
             kept = [columns["kept"] for _, _, columns in verdicts(batch.column("text"), ratios, rules)]
             if kept:
                 yield batch.filter(pa.array(np.concatenate(kept)))

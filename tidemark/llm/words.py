@@ -17,7 +17,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 #: Texts are hashed in slices of about this many bytes, which bounds memory.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -82,6 +82,16 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int,
         first = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of ``text``, so that
+    what a task makes of one batch stays small.  Freed memory goes back to the
+    system at the end, as idle Python workers would hold on to it."""
+    for batch in batches:
+        for first, end, _, _ in slices(batch.column("text")):
+            yield batch.slice(first, end - first)
+    pa.default_memory_pool().release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly; one to one."""
     values = (values ^ (values >> U64(30))) * U64(0xBF58476D1CE4E5B9)

@@ -258,21 +258,24 @@ def test_stream_enrich_restart_appends_nothing_twice(spark, small):
 def test_hash_layout_has_both_levels(spark, small):
     import re
 
-    from tidemark.plans.layout import hash_group, write_hashed
+    from tidemark.plans.layout import hash_group, rows_table, write_hashed
 
-    name = pr._hash_twin(spark)
+    name = pr._hash_twin(spark, small)
     profiles = spark.read.parquet(f"{small}/account_docs.parquet")
-    write_hashed(spark, profiles, name)
-    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    write_hashed(spark, profiles.repartition(20), name)
+    assert spark.table(name).schema == profiles.schema
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {rows_table(name)}").collect()}
     assert info["Num Buckets"] == "8" and info["Bucket Columns"] == "[`offset`]"
     assert "tidemark.primary_key=productid,offset,accountoffset" in info["Table Properties"]
     folders, buckets = set(), set()
-    for f in spark.table(name).inputFiles():
+    files = spark.table(name).inputFiles()
+    assert len(files) <= 32  # one for each group and bucket, not for each write task
+    for f in files:
         folders.add(re.search(r"productid_hash=(\d+)", f).group(1))
         buckets.add(re.search(r"_(\d{5})\.c\d{3}", f).group(1))
     assert folders <= {"0", "1", "2", "3"} and len(buckets) <= 8
     # Every row sits in the folder of its product's hash group.
-    stored = spark.table(name)
+    stored = spark.table(rows_table(name))
     wrong = stored.where(F.col("productid_hash") != hash_group(F.col("productid"), 4))
     assert wrong.count() == 0 and stored.count() == profiles.count()
 
@@ -298,6 +301,21 @@ def test_compaction_thresholds(spark, small):
     assert bag(spark.table(name).collect()) == before
 
 
+def test_compaction_finishes_a_swap_that_was_cut_short(spark, small):
+    from tidemark.plans.layout import compact_table
+    from tidemark.session import unique_name
+    from tidemark.sources.warehouse import rename_table, replace_table
+
+    snaps = spark.read.parquet(f"{small}/device_snapshots.parquet").limit(50)
+    name = unique_name("snaps")
+    replace_table(snaps, f"{name}__compact", scratch_path(spark, name))
+    replace_table(snaps.limit(0), name, scratch_path(spark, "live"))
+    rename_table(spark, name, f"{name}__old")  # stopped here
+    compact_table(spark, name, scratch_path(spark, "staging"), DEVICE_KEY)
+    assert spark.table(name).count() == 50
+    assert not spark.catalog.tableExists(f"{name}__old")
+
+
 def test_layout_jobs_refuse_an_existing_name(spark, small):
     from tidemark.plans.layout import copy_keyed_table, create_hash_table, write_hashed
     from tidemark.schemas import ACCOUNT_DOC_SCHEMA, PROFILE_KEY

@@ -17,6 +17,7 @@ CASES = [
     (ev.dedupe_event_documents, ev.DEDUPED_EVENTS_SQL),
     (ev.enrichment_fanout, ev.ENRICHMENT_FANOUT_SQL),
     (ev.unmatched_events, ev.UNMATCHED_EVENTS_SQL),
+    (ev.device_retention, ev.DEVICE_RETENTION_SQL),
     (ev.enrich_event_documents, ev.ENRICHED_EVENTS_SQL),
     (ev.export_enriched_parquet, ev.ENRICHED_EVENTS_SQL),
     (ev.replace_partitioned_table, ev.PARTITIONED_EVENTS_SQL),

@@ -17,6 +17,7 @@ from tidemark.operators.audits import unmatched_events as unmatched
 from tidemark.operators.partitioning import spread
 from tidemark.operators.projections import assign_ids, drop_columns, project
 from tidemark.operators.ranking import kth_largest, sliding_max, top_k
+from tidemark.operators.retention import retention
 from tidemark.plans.loads import (
     brand_codes,
     enrich_events,
@@ -117,6 +118,35 @@ def enrichment_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return fanout(_events(spark, folder), _profiles(spark, folder), "offset")
 
 
+DEVICE_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT productid, "offset",
+         CAST(floor((starttime + 28800000) / 86400000.0) AS BIGINT) AS day
+  FROM event_docs
+  WHERE productid IS NOT NULL AND "offset" IS NOT NULL AND starttime IS NOT NULL
+), cohorts AS (
+  SELECT *, MIN(day) OVER (PARTITION BY productid, "offset") AS first_day FROM active
+), counted AS (
+  SELECT productid, first_day, CAST(day - first_day AS INTEGER) AS day_no, COUNT(*) AS n_devices
+  FROM cohorts GROUP BY ALL
+)
+SELECT productid,
+       CAST(strftime(DATE '1970-01-01' + CAST(first_day AS INTEGER), '%Y%m%d') AS INTEGER) AS cohort_day,
+       day_no,
+       MAX(CASE WHEN day_no = 0 THEN n_devices END) OVER (PARTITION BY productid, first_day) AS n_cohort,
+       n_devices,
+       n_devices / MAX(CASE WHEN day_no = 0 THEN n_devices END)
+                   OVER (PARTITION BY productid, first_day) AS rate
+FROM counted
+"""
+
+
+def device_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and first-use day: how many of the new devices come back on
+    each later day (UTC+8 days of the start time)."""
+    return retention(_events(spark, folder), "productid", "offset", "starttime")
+
+
 UNMATCHED_EVENTS_SQL = """
 SELECT e.productid, COUNT(*) AS n_events,
        COUNT(*) FILTER (WHERE e."offset" IS NULL OR e."offset" NOT IN

@@ -23,6 +23,7 @@ from tidemark.operators.audits import key_violations
 from tidemark.sources.warehouse import (
     append_by_position,
     create_empty_table,
+    create_view,
     drop_table,
     rename_table,
     table_exists,
@@ -62,7 +63,9 @@ def create_hash_table(
 ) -> None:
     """Create an empty keyed table with two independent hash levels.
 
-    Fails, creating nothing, when ``name`` exists.
+    Readers of ``name`` see exactly the columns of ``schema``; the rows lie in
+    ``rows_table(name)``, which has the layout column besides.  Fails, creating
+    nothing, when ``name`` exists.
     """
     if table_exists(spark, name):
         raise ValueError(f"table {name} already exists")
@@ -71,19 +74,21 @@ def create_hash_table(
     layout = StructType(
         list(schema.fields) + [StructField(hash_group_column(col1), IntegerType(), True)]
     )
+    properties = {
+        KEY_PROPERTY: ",".join(keys),
+        HASH_PROPERTY: f"{col1}:{n1};{col2}:{n2}",
+    }
     create_empty_table(
         spark,
-        name,
+        rows_table(name),
         layout,
         path,
         partition_by=[hash_group_column(col1)],
         bucket_by=(n2, [col2]),
         sort_by=keys,
-        properties={
-            KEY_PROPERTY: ",".join(keys),
-            HASH_PROPERTY: f"{col1}:{n1};{col2}:{n2}",
-        },
+        properties=properties,
     )
+    create_view(spark, name, rows_table(name), schema.fieldNames(), properties)
 
 
 def hash_levels(spark: SparkSession, name: str) -> list[tuple[str, int]]:
@@ -101,11 +106,9 @@ def primary_key(spark: SparkSession, name: str) -> list[str]:
     return table_properties(spark, name)[KEY_PROPERTY].split(",")
 
 
-def data_columns(spark: SparkSession, name: str) -> list[str]:
-    """The table's columns without layout columns."""
-    levels = hash_levels(spark, name) if _has_hash(spark, name) else []
-    layout = {hash_group_column(c) for c, _ in levels[:1]}
-    return [c for c in spark.table(name).columns if c not in layout]
+def rows_table(name: str) -> str:
+    """Name of the table that stores the rows of the hash-laid-out table ``name``."""
+    return f"{name}__rows"
 
 
 def _has_hash(spark: SparkSession, name: str) -> bool:
@@ -113,22 +116,30 @@ def _has_hash(spark: SparkSession, name: str) -> bool:
 
 
 def write_hashed(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Append rows to a hash-laid-out table, computing the layout column."""
-    (col1, n1), _ = hash_levels(spark, name)
-    columns = data_columns(spark, name)
-    append_by_position(
-        df.select(*columns, hash_group(F.col(col1), n1).alias(hash_group_column(col1))), name
+    """Append rows to a hash-laid-out table, computing the layout column.
+
+    Rows are first brought together by hash group and bucket, so the number of
+    files does not grow with the number of write tasks; a group too big for one
+    task is split.
+    """
+    (col1, n1), (col2, n2) = hash_levels(spark, name)
+    group = hash_group_column(col1)
+    placed = df.select(
+        *spark.table(name).columns,
+        hash_group(F.col(col1), n1).alias(group),
+        F.pmod(F.hash(col2), F.lit(n2)).alias("__bucket"),
     )
+    append_by_position(placed.hint("rebalance", group, "__bucket").drop("__bucket"), rows_table(name))
 
 
 def lookup_hashed(spark: SparkSession, name: str, value) -> DataFrame:
     """Rows whose level-1 column equals ``value``, reading only its hash folder."""
     (col1, n1), _ = hash_levels(spark, name)
-    table = spark.table(name)
+    table = spark.table(rows_table(name))
     typed = F.lit(value).cast(table.schema[col1].dataType)
     return table.where(
         (F.col(hash_group_column(col1)) == hash_group(typed, n1)) & (F.col(col1) == typed)
-    ).select(*data_columns(spark, name))
+    ).drop(hash_group_column(col1))
 
 
 def insert_keyed(
@@ -149,7 +160,7 @@ def insert_keyed(
     if _has_hash(spark, name):
         write_hashed(spark, df, name)
     else:
-        append_by_position(df.select(*data_columns(spark, name)), name)
+        append_by_position(df.select(*existing.columns), name)
     return problems.limit(0)
 
 
@@ -236,13 +247,21 @@ def compact_table(
     The rows are range-partitioned on (partition columns, sort keys) and
     sorted within each file, written to a staging table, and swapped in by
     renaming the live table aside, renaming the staging table to the live
-    name and dropping the old one.  Without ``files``, the count of output
+    name and dropping the old one.  If an earlier run stopped between the two
+    renames, its swap is finished instead.  Without ``files``, the count of output
     ranges is the table size over ``target_file_bytes`` (at least one per
     partition value is written by the range split).  Returns the name the
     staging table had.
     """
     staging = f"{name}__compact"
     aside = f"{name}__old"
+    if not table_exists(spark, name) and table_exists(spark, aside):
+        # An earlier run stopped between the renames, when its staging table
+        # was complete.
+        if rename_table(spark, staging, name):
+            drop_table(spark, aside)
+            return staging
+        rename_table(spark, aside, name)
     drop_table(spark, staging)
     current = spark.table(name)
     if files is None:

@@ -129,11 +129,12 @@ def export_profiles_to_database(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ keyed layout
 
 
-def _hash_twin(spark: SparkSession) -> str:
+def _hash_twin(spark: SparkSession, folder: str) -> str:
+    """An empty keyed table with the columns that the profile table has."""
     name = unique_name("profile_keyed")
+    source = TableFolder(spark, folder).read("account_docs")
     create_hash_table(
-        spark, name, ACCOUNT_DOC_SCHEMA, scratch_path(spark, name), PROFILE_KEY,
-        HASH_LEVEL1, HASH_LEVEL2,
+        spark, name, source.schema, scratch_path(spark, name), PROFILE_KEY, HASH_LEVEL1, HASH_LEVEL2
     )
     return name
 
@@ -143,8 +144,7 @@ EMPTY_PROFILE_TWIN_SQL = "SELECT * FROM account_docs WHERE FALSE"
 
 def clone_profile_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Create an empty hash-laid-out twin of the profile table and return its rows."""
-    name = _hash_twin(spark)
-    return project(spark.table(name), [c for c in _profiles(spark, folder).columns])
+    return spark.table(_hash_twin(spark, folder))
 
 
 PRODUCT_LOOKUP_SQL = f"SELECT * FROM account_docs WHERE productid = {LOOKUP_PRODUCT}"
@@ -152,7 +152,7 @@ PRODUCT_LOOKUP_SQL = f"SELECT * FROM account_docs WHERE productid = {LOOKUP_PROD
 
 def lookup_profiles_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Lay the profiles out by hash, then read one product's hash group only."""
-    name = _hash_twin(spark)
+    name = _hash_twin(spark, folder)
     write_hashed(spark, _profiles(spark, folder), name)
     return lookup_hashed(spark, name, LOOKUP_PRODUCT)
 
@@ -170,7 +170,7 @@ HAVING productid IS NULL OR "offset" IS NULL OR accountoffset IS NULL OR COUNT(*
 def keyed_insert_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Try to insert the profiles under their primary key into an empty keyed
     table; returns the offending keys (nothing is inserted if there are any)."""
-    name = _hash_twin(spark)
+    name = _hash_twin(spark, folder)
     problems = insert_keyed(spark, _profiles(spark, folder), name)
     return problems
 

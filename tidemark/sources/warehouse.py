@@ -67,6 +67,17 @@ def create_empty_table(
         set_properties(spark, name, properties)
 
 
+def create_view(
+    spark: SparkSession, name: str, table: str, columns: list[str], properties: dict[str, str]
+) -> None:
+    """Create a lasting view ``name`` of some columns of ``table``; fails if it exists."""
+    pairs = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
+    chosen = ", ".join(map(_quote_column, columns))
+    spark.sql(
+        f"CREATE VIEW {_quote(name)} TBLPROPERTIES ({pairs}) AS SELECT {chosen} FROM {_quote(table)}"
+    )
+
+
 def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -> None:
     """Record ``properties`` on a table (keys, layout) as bound parameters."""
     pairs = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
@@ -133,8 +144,12 @@ def drop_table(spark: SparkSession, name: str) -> bool:
     return existed
 
 
+def _quote_column(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _quote(name: str) -> str:
-    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+    return ".".join(map(_quote_column, name.split(".")))
 
 
 def _literal(text: str) -> str:

@@ -8,10 +8,16 @@ sketch name buckets.  Copies with equal sets are first folded into one
 representative, and a bucket then proposes a star: its smallest member against
 each other one.  Every proposed link is confirmed on the full sets.
 
-A star can miss a link between two of its rays.  So while some bucket still
-holds members of different components, further members of it become centres,
-eight times as many each time, and are compared with members of other components.
-Buckets whose members have come together, nearly all of them, need no more.
+A star can miss a link between two of its rays.  So where a bucket still holds
+members of different components, those outside its first component are compared
+with all members of other components.  Buckets whose members have come together,
+nearly all of them, need no more.
+
+Members just too far from a large group would meet all of it in that search.
+There a parity map rules pairs out before their sets are read: shingles fall in
+``PARITIES`` parts by hash, and each part keeps whether it holds an odd number.
+Every part where two maps disagree holds a shingle that only one set has, so
+the maps give a lower bound of the difference, and no link is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import words as W
@@ -29,6 +35,7 @@ from tidemark.llm.tables import sent, stored
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
+PARITIES = 1024
 _EDGES = (np.arange(BINS, dtype=np.uint64) << W.U64(57)).astype(np.uint64)
 _ORDERS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 _FACTORS = W.mix(np.arange(1, BINS + 1, dtype=np.uint64)) | W.U64(1)
@@ -94,8 +101,15 @@ def sketch_documents(width: int):
     return sketch
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each part of the hash range: whether the set has an odd
+    number of shingles there."""
+    parts = (shingles % W.U64(PARITIES)).astype(np.int64)
+    return np.packbits((np.bincount(parts, minlength=PARITIES) & 1).astype(bool)).view(np.int64)
+
+
 def collect_sets(width: int):
-    """Task function: the full shingle set of each document."""
+    """Task function: the full shingle set of each document and its parity map."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.small_batches(batches):
@@ -103,7 +117,9 @@ def collect_sets(width: int):
             if sets:
                 bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
                 shingles = W.list_array(np.concatenate(sets).view(np.int64), bounds, pa.int64())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), shingles], names=["doc_id", "shingles"])
+                maps = np.concatenate([parity_map(s) for s in sets])
+                parity = W.list_array(maps, np.arange(len(sets) + 1) * (PARITIES // 64), pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), shingles, parity], names=["doc_id", "shingles", "parity"])
 
     return collect
 
@@ -145,11 +161,21 @@ def _plausible(percent: int) -> Column:
     return (small * 100 >= large * percent) & (differ <= BINS * (100 - percent) / 100 + 16)
 
 
+def _close_parities(percent: int) -> Column:
+    """Whether the parity maps of rows ``a`` and ``b`` leave room for a link.
+
+    Linked sets differ in at most ``(100 - percent) / (100 + percent)`` of the
+    sum of their sizes.
+    """
+    words = (F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITIES // 64))
+    return sum(words, F.lit(0)) * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``node``, ``other``) that are linked."""
     kind = pairs.schema["node"].dataType.simpleString()
     return (
-        pairs.join(sets.withColumnRenamed("doc_id", "other"), "other")
+        pairs.join(sets.select(F.col("doc_id").alias("other"), "shingles"), "other")
         .join(sets.select(F.col("doc_id").alias("node"), F.col("shingles").alias("centre")), "node")
         .sortWithinPartitions("node")
         .mapInArrow(confirm_links(percent), f"node {kind}, other {kind}")
@@ -188,27 +214,24 @@ def link_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80)
     pairs = near.join(far, (F.col("a.bucket") == F.col("b.bucket")) & _plausible(percent))
     pairs = pairs.select(F.col("a.doc_id").alias("node"), F.col("b.doc_id").alias("other")).distinct()
     sets = docs.select("doc_id", "text").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(sets.mapInArrow(collect_sets(width), f"doc_id {kind}, shingles array<long>"), "sets")
-    links = stored(_confirmed(pairs, sets, percent), "links")
+    sets = stored(sets.mapInArrow(collect_sets(width), f"doc_id {kind}, shingles array<long>, parity array<long>"), "sets")
+    groups = connected_components(_confirmed(pairs, sets, percent))
+
+    apart = _apart(buckets, groups).join(sets.select("doc_id", "parity"), "doc_id")
+    apart = stored(apart, "apart")
+    near, far = apart.where("component <> first").alias("a"), apart.alias("b")
+    pairs = near.join(
+        far,
+        (F.col("a.bucket") == F.col("b.bucket"))
+        & (F.col("a.component") != F.col("b.component"))
+        & ((F.col("b.component") == F.col("b.first")) | (F.col("a.doc_id") < F.col("b.doc_id")))
+        & _plausible(percent)
+        & _close_parities(percent),
+    )
+    pairs = pairs.select(F.col("a.doc_id").alias("node"), F.col("b.doc_id").alias("other")).distinct()
+    links = groups.withColumnRenamed("component", "other").unionByName(_confirmed(pairs, sets, percent))
     groups = connected_components(links)
 
-    centres = 1
-    while True:
-        apart = stored(_mixed_buckets(buckets, groups, centres), "apart")
-        if apart.isEmpty():
-            break
-        near, far = apart.alias("a"), apart.alias("b")
-        new = near.where(F.col("a.place").between(centres + 1, 8 * centres)).join(
-            far,
-            (F.col("a.bucket") == F.col("b.bucket"))
-            & (F.col("a.place") < F.col("b.place"))
-            & (F.col("a.component") != F.col("b.component"))
-            & _plausible(percent),
-        )
-        new = new.select(F.col("a.doc_id").alias("node"), F.col("b.doc_id").alias("other")).distinct()
-        links = stored(links.unionByName(_confirmed(new, sets, percent)), "links")
-        groups, centres = connected_components(links), 8 * centres
-
     # copies hang on their representative, which may hang on another group
     of_copies = copies.join(groups, "node", "left").select(
         F.col("other").alias("doc_id"), F.coalesce("component", "node").alias("component")
@@ -222,19 +245,13 @@ def link_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80)
     )
 
 
-def _mixed_buckets(buckets: DataFrame, groups: DataFrame, centres: int) -> DataFrame:
-    """Members of buckets where members beyond the first ``centres`` belong to
-    different components, with their component and place in the bucket."""
-    labelled = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = labelled.join(mixed.where("low <> high").select("bucket"), "bucket", "left_semi")
-    mixed = mixed.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id")))
-    later = mixed.where(F.col("place") > centres).groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return mixed.join(later.where("low <> high").select("bucket"), "bucket", "left_semi").select(
-        "bucket", "doc_id", "size", "bits_a", "bits_b", "component", "place"
-    )
+def _apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members, but the centre, of buckets where these belong to different
+    components, with their component and the smallest one of the bucket."""
+    rays = buckets.where("doc_id <> node").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rays = rays.withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = rays.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
+    return rays.join(mixed, "bucket").select("bucket", "doc_id", "size", "bits_a", "bits_b", "component", "first")
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:

@@ -1,17 +1,19 @@
 """Language-model scores from a weighted backoff automaton.
 
-The model is learned from the training documents.  Every word that holds a
-fixed share of all tokens has a state.  From a state, arcs lead on for the word
-pairs that were seen often enough, with discounted probabilities; any other word
-takes the failure arc to the root, at the state's backoff weight, and goes on
-from there by its smoothed single-word probability.  A text is scored in one
-walk from left to right.
-
-States and arcs are chosen by shares of the corpus, so there are at most
-``1 / share`` of them at any size and every task can hold them.  The word counts
-at the root grow with the corpus and are never gathered: the documents are read
-in batches, each batch asks for the distinct words it holds, and words and
-answers travel by hash.
+The model is learned from the training documents.  Every word seen there has a
+state.  From a state, arcs lead on for all word pairs that were seen at least
+twice, with discounted probabilities; any other word takes the failure arc to
+the root, at the state's backoff weight, and goes on from there by its smoothed
+single-word probability.  A text is scored in one walk from left to right.
+
+Pairs seen once have no arc: most are found in one document only, which would
+score better for having been in the training set.
+
+Neither states nor arcs are ever gathered.  The documents are read in batches,
+each batch asks for the distinct words and pairs it holds, and the answers come
+back in the order of the questions.  Words are dealt out by hash and pairs with
+their first word, except that the pairs of frequent words are dealt out by their
+own hash, so that no task gets all of them.
 
 A word that no training document holds stands for one unknown word, whose
 probability is what discounting takes from the known ones.
@@ -20,9 +22,11 @@ probability is what discounting takes from the known ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,230 +36,323 @@ from tidemark.llm.tables import stored
 #: The token after the last word of every text, and the state before the first.
 END = W.U64(0xE0D)
 PAIR_DISCOUNT = 0.75
+#: Pairs seen less often have no arc.
+LEAST_PAIRS = 2
+#: Words with this share of all tokens are frequent; there are at most 10,000.
+FREQUENT_SHARE = 1e-4
 
 
-def text_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes (A-Z in lower case) with ``END`` after each document, and
     each document's bounds."""
-    found = W.tokens(W.LOWER[data], offsets)
-    return np.insert(found.hashes, found.bounds[1:], END), found.bounds + np.arange(len(found.bounds))
+    hashes, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(1, dtype=np.int64)]
+    for _, _, data, offsets in W.slices(texts):
+        found = W.tokens(W.LOWER[data], offsets)
+        hashes.append(np.insert(found.hashes, found.bounds[1:], END))
+        sizes.append(np.diff(found.bounds) + 1)
+    return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
+
+
+def hash_ranges(parts: int) -> np.ndarray:
+    """Where each of ``parts`` equal ranges of hashes begins."""
+    return np.array([(i << 64) // parts for i in range(parts)], dtype=np.uint64)
+
+
+def changes(*keys: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the row before it in any key."""
+    new = np.ones(len(keys[0]), dtype=bool)
+    new[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return new
+
+
+def places(words: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Place of each word in the sorted ``known``, -1 for none."""
+    if not len(known):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[at] == words, at, -1)
+
+
+def before_each(values: np.ndarray, bounds: np.ndarray, start) -> np.ndarray:
+    """The value before each token's; ``start`` before a text's first."""
+    before = np.roll(values, 1)
+    before[bounds[:-1]] = start
+    return before
+
+
+class Pairs(NamedTuple):
+    """The distinct word pairs of some texts, by range, first word and hash.
+
+    ``cuts`` bounds the pairs of each range, ``group`` numbers the first words
+    within the ranges, and ``which`` is the pair that ends at each token.
+    """
+
+    first: np.ndarray
+    hashes: np.ndarray
+    cuts: np.ndarray
+    group: np.ndarray
+    which: np.ndarray
+
+
+def find_pairs(tokens: np.ndarray, bounds: np.ndarray, frequent: np.ndarray, edges: np.ndarray) -> Pairs:
+    before = before_each(tokens, bounds, END)
+    hashes, at, which = np.unique(W.mix(W.mix(before) + tokens), return_index=True, return_inverse=True)
+    first = before[at]
+    part = np.searchsorted(edges, np.where(places(first, frequent) >= 0, hashes, first), side="right") - 1
+    order = np.lexsort((hashes, first, part))
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    first, part = first[order], part[order]
+    return Pairs(first, hashes[order], np.searchsorted(part, np.arange(len(edges) + 1)), np.cumsum(changes(first, part)) - 1, rank[which])
+
+
+def training_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Batch, tokens, bounds and each token's training mark, of neighbouring
+    rows of one batch."""
+    for rows in batches:
+        names = rows.column("batch").to_numpy()
+        starts = np.flatnonzero(changes(names))
+        for start, end in zip(starts, [*starts[1:], len(names)]):
+            tokens, bounds = text_tokens(rows.column("text").slice(start, end - start))
+            train = rows.column("train").slice(start, end - start).to_numpy(zero_copy_only=False).astype(bool)
+            yield names[start], tokens, bounds, np.repeat(train, np.diff(bounds))
+
+
+def questions(batch: int, cuts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each range, with its part of the columns."""
+    parts = len(cuts) - 1
+    lists = [W.list_array(values.view(np.int64), cuts, pa.int64()) for values in columns.values()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(parts, dtype=np.int32)), pa.array(np.full(parts, batch)), *lists], names=["part", "batch", *columns]
+    )
 
 
 def count_words(parts: int):
-    """Task function: the distinct words of each batch with their training
-    counts, cut into ``parts`` ranges of hashes."""
-    edges = np.array([(i << 64) // parts for i in range(parts)], dtype=np.uint64)
+    """Task function: the distinct words of each batch with their training counts."""
+    edges = hash_ranges(parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.column("batch").to_numpy()
-            runs = np.concatenate([[0], np.flatnonzero(names[1:] != names[:-1]) + 1, [len(names)]]) if len(names) else []
-            for start, end in zip(runs[:-1], runs[1:]):
-                train = batch.column("train").slice(start, end - start).to_numpy(zero_copy_only=False).astype(bool)
-                found = []
-                for first, last, data, offsets in W.slices(batch.column("text").slice(start, end - start)):
-                    tokens, bounds = text_tokens(data, offsets)
-                    learned = np.repeat(train[first:last], np.diff(bounds))
-                    words, which = np.unique(tokens, return_inverse=True)
-                    found.append((words, np.bincount(which, weights=learned, minlength=len(words)).astype(np.int64)))
-                words, counts = add_counts(*map(np.concatenate, zip(*found)))
-                cuts = np.append(np.searchsorted(words, edges), len(words))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.arange(parts, dtype=np.int32)),
-                        pa.array(np.full(parts, names[start])),
-                        W.list_array(words.view(np.int64), cuts, pa.int64()),
-                        W.list_array(counts, cuts, pa.int64()),
-                    ],
-                    names=["part", "batch", "words", "counts"],
-                )
+        for name, tokens, _, learned in training_runs(batches):
+            words, which = np.unique(tokens, return_inverse=True)
+            counts = np.bincount(which, weights=learned).astype(np.int64)
+            yield questions(name, np.append(np.searchsorted(words, edges), len(words)), words=words, counts=counts)
 
     return count
 
 
-def add_counts(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    each, which = np.unique(words, return_inverse=True)
-    return each, np.bincount(which, weights=counts, minlength=len(each)).astype(np.int64)
+def ask_pairs(parts: int, frequent: np.ndarray):
+    """Group function: the distinct pairs of one batch with their training
+    counts and the corpus counts of their second words."""
+    edges = hash_ranges(parts)
 
+    def ask(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, bounds = text_tokens(docs["text"])
+        learned = np.repeat(docs["train"].to_numpy().astype(bool), np.diff(bounds))
+        pairs = find_pairs(tokens, bounds, frequent, edges)
+        after = np.zeros(len(pairs.first), dtype=np.int64)
+        after[pairs.which] = word_counts(answers)[np.unique(tokens, return_inverse=True)[1]]
+        counts = np.bincount(pairs.which, weights=learned).astype(np.int64)
+        name = docs["batch"][0].as_py()
+        return pa.Table.from_batches([questions(name, pairs.cuts, words=pairs.first, pairs=pairs.hashes, counts=counts, after=after)])
 
-COUNTS = "batch long, words array<long>, counts array<long>"
-ANSWERS = f"{COUNTS}, vocabulary long, tokens long, once long, twice long"
+    return ask
 
 
-def answer_counts(share: float):
-    """Group function: corpus counts of the words of one hash range, for every
-    batch that asked, and a row without batch about the range itself."""
+WORDS = "part int, batch long, words array<long>, counts array<long>"
+PAIRS = "part int, batch long, words array<long>, pairs array<long>, counts array<long>, after array<long>"
+PAIR_ANSWERS = f"{WORDS}, masses array<double>, covers array<double>"
+FACTS = ["vocabulary", "tokens", "once", "twice"]
 
-    def answer(table: pa.Table) -> pa.Table:
-        words, counts = table["words"].combine_chunks(), table["counts"].combine_chunks()
-        asked = words.flatten().to_numpy()
-        each, which = np.unique(asked, return_inverse=True)
-        total = np.bincount(which, weights=counts.flatten().to_numpy(), minlength=len(each)).astype(np.int64)
-        frequent = (total > 0) & (total >= share * total.sum())
-        bounds = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
-        bounds = np.append(bounds, bounds[-1] + frequent.sum())
-        facts = [(total > 0).sum(), total.sum(), (total == 1).sum(), (total == 2).sum()]
-        return pa.table(
-            [
-                pa.concat_arrays([table["batch"].combine_chunks(), pa.array([None], pa.int64())]),
-                W.list_array(np.concatenate([asked, each[frequent]]), bounds, pa.int64()),
-                W.list_array(np.concatenate([total[which], total[frequent]]), bounds, pa.int64()),
-                *(pa.array([None] * len(table) + [int(fact)], pa.int64()) for fact in facts),
-            ],
-            names=["batch", "words", "counts", "vocabulary", "tokens", "once", "twice"],
-        )
 
-    return answer
+def flat(table: pa.Table, name: str) -> np.ndarray:
+    return table[name].combine_chunks().flatten().to_numpy()
 
 
-def find_states(tokens: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """State of each token, -1 for none."""
-    if not len(states):
-        return np.full(len(tokens), -1)
-    at = np.minimum(np.searchsorted(states, tokens), len(states) - 1)
-    return np.where(states[at] == tokens, at, -1)
+def word_counts(answers: pa.Table) -> np.ndarray:
+    """Corpus counts of a batch's distinct words, in the order of their hashes."""
+    return flat(answers.take(pa.array(np.argsort(answers["part"].to_numpy()))), "counts")
 
 
-def before_each(state: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
-    """The state reached before each token; ``start`` before a text's first."""
-    before = np.concatenate([[start], state[:-1]])
-    before[bounds[:-1]] = start
-    return before
+def by_batch(table: pa.Table, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words that each batch asked for, as sorted places in
+    ``asked``; the batches, and the bounds of each."""
+    batch = np.repeat(table["batch"].to_numpy(), table["words"].combine_chunks().value_lengths().to_numpy())
+    order = np.lexsort((asked, batch))
+    order = order[changes(batch[order], asked[order])]
+    names, starts = np.unique(batch[order], return_index=True)
+    return order, names, np.append(starts, len(order))
 
 
-def count_pairs(states: np.ndarray):
-    """Task function: how often a word of one state follows another's."""
-    start = int(find_states(np.array([END]), states)[0])
+def answer_table(table: pa.Table, names: np.ndarray, words: np.ndarray, **columns: pa.Array) -> pa.Table:
+    """A row for each batch, and one without batch that holds ``words``."""
+    return pa.table(
+        [
+            pa.array(np.full(len(names) + 1, table["part"][0].as_py(), dtype=np.int32)),
+            pa.array([*names.tolist(), None], pa.int64()),
+            W.list_array(words.view(np.int64), np.append(np.zeros(len(names) + 1, dtype=np.int64), len(words)), pa.int64()),
+            *columns.values(),
+        ],
+        names=["part", "batch", "words", *columns],
+    )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = []
-            for _, _, data, offsets in W.slices(batch.column("text")):
-                tokens, bounds = text_tokens(data, offsets)
-                state = find_states(tokens, states)
-                before = before_each(state, bounds, start)
-                pairs.append((before * len(states) + state)[(before >= 0) & (state >= 0)])
-            if pairs:
-                each, counts = np.unique(np.concatenate(pairs), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(each), pa.array(counts)], names=["pair", "count"])
 
-    return count
+def answer_words(share: float):
+    """Group function: corpus counts of the words of one range, for every batch
+    that asked, and a row about the range itself with its frequent words."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        asked = flat(table, "words").view(np.uint64)
+        each, which = np.unique(asked, return_inverse=True)
+        total = np.bincount(which, weights=flat(table, "counts")).astype(np.int64)
+        frequent = (total > 0) & (total >= share * total.sum())
+        rows, names, bounds = by_batch(table, asked)
+        counts = W.list_array(np.concatenate([total[which[rows]], total[frequent]]), np.append(bounds, bounds[-1] + frequent.sum()), pa.int64())
+        out = answer_table(table, names, each[frequent], counts=counts)
+        for name, fact in zip(FACTS, [(total > 0).sum(), total.sum(), (total == 1).sum(), (total == 2).sum()]):
+            out = out.append_column(name, pa.array([None] * len(names) + [int(fact)], pa.int64()))
+        return out
+
+    return answer
+
+
+def answer_pairs(root, frequent: np.ndarray):
+    """Group function: corpus counts of the pairs of one range (0 for those
+    without an arc), for every batch that asked, and two sums over the arcs from
+    each first word: their discounted counts and their words' probabilities at
+    the root.  Arcs from frequent words are in several ranges; a row without
+    batch has this range's share of their sums."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        first = flat(table, "words").view(np.uint64)
+        _, at, which = np.unique(flat(table, "pairs"), return_index=True, return_inverse=True)
+        total = np.bincount(which, weights=flat(table, "counts")).astype(np.int64)
+        total[total < LEAST_PAIRS] = 0
+        words, state = np.unique(first[at], return_inverse=True)
+        mass = np.bincount(state, weights=np.where(total > 0, total - PAIR_DISCOUNT, 0))
+        cover = np.bincount(state, weights=np.where(total > 0, root(flat(table, "after")[at]), 0))
+        bounds = np.append(0, np.cumsum(table["words"].combine_chunks().value_lengths().to_numpy()))
+        new = changes(first)
+        new[bounds[:-1]] = True
+        groups, shared = np.flatnonzero(new), places(words, frequent) >= 0
+        asked, ends = state[which[groups]], np.searchsorted(groups, bounds)
+        ends = np.append(ends, ends[-1] + shared.sum())
+        return answer_table(
+            table,
+            table["batch"].to_numpy(),
+            words[shared],
+            counts=W.list_array(total[which], np.append(bounds, bounds[-1]), pa.int64()),
+            masses=W.list_array(np.concatenate([mass[asked], mass[shared]]), ends, pa.float64()),
+            covers=W.list_array(np.concatenate([cover[asked], cover[shared]]), ends, pa.float64()),
+        )
+
+    return answer
 
 
 class Automaton:
-    """States, arcs and failure weights; all probabilities are log10.
+    """Weights of the root and of the ways out of a state.
 
-    ``known`` maps training counts to root probabilities by discounting, with
-    the discount estimated from the words seen once and twice.
+    Training counts become root probabilities by discounting, with the discount
+    estimated from the words seen once and twice.
     """
 
-    def __init__(self, facts: dict[str, int], states: np.ndarray, state_counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray):
-        self.facts, self.states = facts, states
+    def __init__(self, facts: dict[str, int]):
+        self.facts = facts
         once, twice = facts["once"], facts["twice"]
         self.discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-        order = np.argsort(pairs)
-        self.pairs = pairs[order]
-        source, target = self.pairs // max(1, len(states)), self.pairs % max(1, len(states))
-        chance = (pair_counts[order] - PAIR_DISCOUNT) / state_counts[source] if len(pairs) else np.zeros(0)
-        self.arcs = np.log10(chance)
-        left = 1 - np.bincount(source, weights=chance, minlength=len(states))
-        covered = np.bincount(source, weights=10 ** self.root(state_counts)[target], minlength=len(states)) if len(pairs) else 0
-        # the last entry is for tokens without a state, which are at the root
-        self.failure = np.append(np.log10(left / (1 - covered)), 0.0) if len(states) else np.zeros(1)
-        self.start = int(find_states(np.array([END]), states)[0])
 
     def root(self, counts: np.ndarray) -> np.ndarray:
         """Probability of a word by its training count; 0 is the unknown word."""
         total, size = self.facts["tokens"], self.facts["vocabulary"]
         if not total:
-            return np.zeros(len(counts))
-        return np.log10(np.where(counts > 0, counts - self.discount, self.discount * size) / total)
+            return np.ones(len(counts))
+        return np.where(counts > 0, counts - self.discount, self.discount * size) / total
 
-    def walk(self, tokens: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Log-probability of each token on the way through its text."""
-        state = find_states(tokens, self.states)
-        before = before_each(state, bounds, self.start)
-        score = self.root(counts) + self.failure[before]
-        if len(self.pairs):
-            pair = before * len(self.states) + state
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            arc = (self.pairs[at] == pair) & (before >= 0) & (state >= 0)
-            score[arc] = self.arcs[at[arc]]
-        return score
+    def step(self, counts: np.ndarray, state_counts: np.ndarray, pairs: np.ndarray, masses: np.ndarray, covers: np.ndarray) -> np.ndarray:
+        """Probability of each word after the state before it, by the arc if the
+        pair has one, else by the failure arc.  ``masses`` and ``covers`` are
+        the sums over the state's arcs."""
+        seen = np.maximum(state_counts, 1)
+        failure = (1 - masses / seen) / (1 - covers)
+        return np.where(pairs > 0, (pairs - PAIR_DISCOUNT) / seen, failure * self.root(counts))
 
 
-def score_batch(automaton):
-    """Group function: scores of one batch of texts, given its words' counts."""
+def score_batch(model: Automaton, parts: int, frequent: np.ndarray, sums: dict[str, np.ndarray]):
+    """Group function: scores of one batch of texts, given the answers to its questions."""
+    edges = hash_ranges(parts)
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        model, out = automaton.value, []
-        words, counts = (answers[name].combine_chunks().flatten().to_numpy() for name in ("words", "counts"))
-        words = words.view(np.uint64)
-        order = np.argsort(words)
-        words, counts = words[order], counts[order]
+        answers = answers.take(pa.array(np.argsort(answers["part"].to_numpy())))
+        about_pairs = pc.is_valid(answers["masses"])
+        of_pairs, known = answers.filter(about_pairs), word_counts(answers.filter(pc.invert(about_pairs)))
+        tokens, bounds = text_tokens(docs["text"])
+        words, which = np.unique(tokens, return_inverse=True)
+        count = known[which]
+        before = before_each(count, bounds, known[np.searchsorted(words, END)])
+        pairs = find_pairs(tokens, bounds, frequent, edges)
+        shared = places(pairs.first, frequent)
+        masses, covers = (
+            np.where(shared >= 0, np.append(sums[name], 0)[shared], flat(of_pairs, name)[pairs.group])[pairs.which] for name in ("masses", "covers")
+        )
+        chance = model.step(count, before, flat(of_pairs, "counts")[pairs.which], masses, covers)
         total, size = model.facts["tokens"], model.facts["vocabulary"]
-        for chunk in docs.to_batches():
-            for first, end, data, offsets in W.slices(chunk.column("text")):
-                tokens, bounds = text_tokens(data, offsets)
-                count = counts[np.searchsorted(words, tokens)]
-                base = np.log10((count + 0.1) / (total + 0.1 * (size + 1)))
-                out.append(
-                    pa.RecordBatch.from_arrays(
-                        [
-                            chunk.column("doc_id").slice(first, end - first),
-                            pa.array(np.diff(bounds)),
-                            pa.array(W.per_document(count > 0, bounds)),
-                            pa.array(np.add.reduceat(base, bounds[:-1])),
-                            pa.array(np.add.reduceat(model.walk(tokens, bounds, count), bounds[:-1])),
-                        ],
-                        names=["doc_id", "n_tokens", "n_known", "base_score", "score"],
-                    )
-                )
-        kind = docs.schema.field("doc_id").type
-        scored = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
-        return pa.Table.from_batches(out, pa.schema([("doc_id", kind), *scored]))
+        base = np.log10((count + 0.1) / (total + 0.1 * (size + 1)))
+        return pa.table(
+            [
+                docs["doc_id"],
+                pa.array(np.diff(bounds)),
+                pa.array(W.per_document(count > 0, bounds)),
+                pa.array(np.add.reduceat(base, bounds[:-1])),
+                pa.array(np.add.reduceat(np.log10(chance), bounds[:-1])),
+            ],
+            names=["doc_id", "n_tokens", "n_known", "base_score", "score"],
+        )
 
     return score
 
 
-def score_texts(
-    docs: DataFrame, train: Column, *, batch: Column | None = None, state_share: float = 1e-4, arc_share: float = 1e-6
-) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, *, batch: Column | None = None, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``) with a model learned
     from the rows where ``train`` is true.
 
     ``batch`` is a number that groups some thousand rows; rows that are stored
     together should share one, which keeps the traffic small.  By default it is
-    taken from ``doc_id``.  Returns ``doc_id``, ``n_tokens`` (words and one
+    taken from ``doc_id``.  ``frequent_share`` decides only which words have
+    their pairs counted by many tasks, not the scores.  Returns ``doc_id``, ``n_tokens`` (words and one
     end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (add-0.1 smoothed single words) and ``score`` (the model's
     log10 probability).  A null or empty text is its end alone.  Without
     training text every token is the one unknown word, with probability 1.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     batch = F.floor(F.xxhash64("doc_id") / 2**50) if batch is None else batch
     rows = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"), F.coalesce(batch, F.lit(0)).cast("long").alias("batch"))
-    asked = rows.select("batch", "text", "train").mapInArrow(count_words(parts), f"part int, {COUNTS}").where(F.size("words") > 0)
-    answers = stored(asked.groupBy("part").applyInArrow(answer_counts(state_share), ANSWERS), "word_counts")
+    read = rows.select("batch", "text", "train")
+    asked = read.mapInArrow(count_words(parts), WORDS).where(F.size("words") > 0)
+    answers = f"{WORDS}, {', '.join(f'{name} long' for name in FACTS)}"
+    of_words = stored(asked.groupBy("part").applyInArrow(answer_words(frequent_share), answers), "word_counts")
 
-    about = answers.where("batch IS NULL")
-    names = ["vocabulary", "tokens", "once", "twice"]
-    facts = about.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)).first().asDict()
+    about = of_words.where("batch IS NULL")
+    facts = about.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in FACTS)).first().asDict()
     frequent = about.select(F.explode(F.arrays_zip("words", "counts")).alias("of")).select("of.*")
-    frequent = frequent.where(F.col("counts") >= state_share * facts["tokens"]).toPandas()
-    states = frequent["words"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(states)
-    states, state_counts = states[order], frequent["counts"].to_numpy(dtype=np.int64)[order]
-    pairs = rows.where("train").select("text").mapInArrow(count_pairs(states), "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    pairs = pairs.where(F.col("count") >= max(2, arc_share * facts["tokens"])).toPandas()
-    automaton = docs.sparkSession.sparkContext.broadcast(
-        Automaton(facts, states, state_counts, pairs["pair"].to_numpy(dtype=np.int64), pairs["count"].to_numpy(dtype=np.int64))
-    )
+    frequent = frequent.where(F.col("counts") >= frequent_share * facts["tokens"]).toPandas()
+    frequent = np.sort(frequent["words"].to_numpy(dtype=np.int64).view(np.uint64))
+    model = Automaton(facts)
+
+    of_words = of_words.where("batch IS NOT NULL").select("batch", "part", "counts")
+    asked = read.groupBy("batch").cogroup(of_words.groupBy("batch")).applyInArrow(ask_pairs(parts, frequent), PAIRS).where(F.size("words") > 0)
+    of_pairs = stored(asked.groupBy("part").applyInArrow(answer_pairs(model.root, frequent), PAIR_ANSWERS), "pair_counts")
+    shares = of_pairs.where("batch IS NULL").select(F.explode(F.arrays_zip("words", "masses", "covers")).alias("of")).select("of.*")
+    shares = shares.groupBy("words").agg(F.sum("masses").alias("masses"), F.sum("covers").alias("covers")).toPandas()
+    order = np.argsort(shares["words"].to_numpy(dtype=np.int64).view(np.uint64))
+    sums = {name: shares[name].to_numpy(dtype=float)[order] for name in ("masses", "covers")}
+
+    answers = of_words.unionByName(of_pairs.where("batch IS NOT NULL").drop("words"), allowMissingColumns=True)
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = (
         rows.select("batch", "doc_id", "text")
         .groupBy("batch")
-        .cogroup(answers.where("batch IS NOT NULL").select("batch", "words", "counts").groupBy("batch"))
-        .applyInArrow(score_batch(automaton), f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+        .cogroup(answers.groupBy("batch"))
+        .applyInArrow(score_batch(model, parts, frequent, sums), f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
     )
     return scored.withColumn("train_tokens", F.lit(facts["tokens"]).cast("long"))

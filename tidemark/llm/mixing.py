@@ -3,10 +3,11 @@
 Texts are laid end to end within each source and cut into blocks of equal word
 count.  The mix is a whole number of blocks: they go to the sources one at a
 time, each to the highest quotient ``target / (2 * blocks so far + 1)``, and in
-the same way from each source to its shards.  A shard takes its quota evenly
-spread over its blocks from a seeded start, going round again when the quota
-exceeds its blocks.  What a document contributes follows from its position by
-arithmetic, so no row per block is ever made.
+the same way from each source to its shards.  A shard takes all its blocks as
+often as its quota allows, and the rest of the quota as one run of neighbouring
+blocks from a seeded start.  So texts stay in one piece, and only those at the
+two ends of the run are cut.  What a document contributes follows from its
+position by arithmetic, so no row per block is ever made.
 
 Everything here is DataFrame expressions.
 """
@@ -117,13 +118,15 @@ def plan_mix(
     shards = sizes.join(sent(per_source, "source_blocks"), sizes["__source"].eqNullSafe(F.col("__of")))
     shards = apportion(shards.drop("__of"), ["__source"], "__shard", "__words", F.col("__blocks"), "__quota")
     count = F.greatest(F.lit(1), F.ceil(F.col("__words") / block_words))
+    shards = shards.withColumn("__count", count).withColumn("__quota", F.least(F.col("__quota"), F.floor(most * count)))
+    starts = F.col("__count") - F.col("__quota") % F.col("__count") + 1
     shards = sent(
         shards.select(
             F.col("__source").alias("__of"),
             F.col("__shard").alias("__at"),
-            count.alias("__count"),
-            F.least(F.col("__quota"), F.floor(most * count)).alias("__quota"),
-            F.pmod(F.xxhash64("__source", "__shard", F.lit(seed)), count).alias("__start"),
+            "__count",
+            "__quota",
+            F.pmod(F.xxhash64("__source", "__shard", F.lit(seed)), starts).alias("__start"),
         ),
         "shard_quotas",
     )
@@ -139,7 +142,8 @@ def plan_mix(
 
 def _blocks_before(block: Column) -> Column:
     """Blocks taken among the first ``block`` of the shard."""
-    return F.floor((block * F.col("__quota") + F.col("__start")) / F.col("__count"))
+    rounds, run = F.floor(F.col("__quota") / F.col("__count")), F.col("__quota") % F.col("__count")
+    return block * rounds + F.least(F.greatest(block - F.col("__start"), F.lit(0)), run)
 
 
 def _taken_before(position: Column) -> Column:
@@ -152,8 +156,8 @@ def _taken_before(position: Column) -> Column:
 def take_words(planned: DataFrame) -> DataFrame:
     """The texts that the mix takes, from the rows of ``plan_mix``.
 
-    A document that is taken whole keeps its text; else its taken words are
-    joined by one space.  Words taken twice come in a second row.  Documents of
+    A document that is taken whole keeps its text; else its taken words, which
+    are neighbours, are joined by one space.  Words taken twice come in a second row.  Documents of
     which nothing is taken have no row.
     """
     most = F.ceil(F.col("__quota") / F.col("__count")).cast("int")

@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import words as W
-from tidemark.llm.tables import sent
 
 SHINGLE_WORDS = 5
+#: Items that a task holds at a time.
+BLOCK_ITEMS = 20_000
 
 
 def shingle_items(texts: pa.Array) -> tuple[list[int], list[np.ndarray]]:
@@ -75,37 +76,64 @@ class Sketches:
         return pairs[0][enough], pairs[1][enough], shared[enough]
 
 
-def search_items(texts: pa.Array, percent: int):
-    """Task function: the items that each document contains."""
+def item_search(texts: pa.Array, percent: int):
+    """A function that finds the items in a column of texts: rows, items, shared
+    shingles and shingles of the item, for each run of documents."""
     widths, sets = shingle_items(texts)
     by_width = {
         width: Sketches(np.flatnonzero(np.array(widths) == width), [s for w, s in zip(widths, sets) if w == width], percent)
         for width in set(widths) - {0}
     }
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.small_batches(batches):
-            for first, _, data, offsets in W.slices(batch.column("text")):
-                found = W.tokens(W.LOWER[data], offsets)
-                owner = found.documents()
-                for width, items in by_width.items():
-                    shingles, start = W.windows(found.hashes, found.bounds, width)
-                    docs, own, shared = items.search(shingles, owner[start])
-                    if len(docs):
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                batch.column("doc_id").take(pa.array(first + docs)),
-                                pa.array(items.numbers[own]),
-                                pa.array(shared),
-                                pa.array(items.sizes[own]),
-                            ],
-                            names=["doc_id", "number", "n_shared", "n_item"],
-                        )
+    def search(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        for first, _, data, offsets in W.slices(texts):
+            found = W.tokens(W.LOWER[data], offsets)
+            owner = found.documents()
+            for width, items in by_width.items():
+                shingles, start = W.windows(found.hashes, found.bounds, width)
+                docs, own, shared = items.search(shingles, owner[start])
+                if len(docs):
+                    yield first + docs, items.numbers[own], shared, items.sizes[own]
 
     return search
 
 
-def find_items(docs: DataFrame, items: DataFrame, *, percent: int = 80, block_items: int = 20_000) -> DataFrame:
+def search_items(texts: pa.Array, percent: int):
+    """Task function: the items that each document contains."""
+    search = item_search(texts, percent)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.small_batches(batches):
+            for rows, *columns in search(batch.column("text")):
+                ids = batch.column("doc_id").take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "number", "n_shared", "n_item"])
+
+    return find
+
+
+def drop_found(texts: pa.Array, percent: int):
+    """Task function: the documents that contain none of the items."""
+    search = item_search(texts, percent)
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.small_batches(batches):
+            clean = np.ones(len(batch), dtype=bool)
+            for rows, *_ in search(batch.column("text")):
+                clean[rows] = False
+            yield batch.filter(pa.array(clean))
+
+    return drop
+
+
+def item_blocks(items: DataFrame, most: int) -> Iterator[pa.Table]:
+    """The distinct items with a text, in blocks of about ``most``."""
+    items = items.where("text IS NOT NULL").select("item_id", "text").distinct()
+    blocks = max(1, -(-items.count() // most))
+    for block in range(blocks):
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+
+
+def find_items(docs: DataFrame, items: DataFrame, *, percent: int = 80, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Every pair of a document and a test item that it contains.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
@@ -117,11 +145,8 @@ def find_items(docs: DataFrame, items: DataFrame, *, percent: int = 80, block_it
     empty texts are in no pair.
     """
     spark = docs.sparkSession
-    items = items.where("text IS NOT NULL").select("item_id", "text").distinct()
-    blocks = max(1, -(-items.count() // block_items))
     found = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+    for own in item_blocks(items, block_items):
         names = spark.createDataFrame(own.select(["item_id"]).append_column("number", pa.array(range(len(own)), pa.int64())))
         pairs = docs.select("doc_id", "text").mapInArrow(
             search_items(own["text"], percent),
@@ -137,9 +162,9 @@ def find_items(docs: DataFrame, items: DataFrame, *, percent: int = 80, block_it
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, *, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not that of a document that
-    contains an item."""
-    found = find_items(docs, items, percent=percent).select(F.col("doc_id").alias("__found")).distinct()
-    found = sent(found, "contaminated")
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("__found")), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, *, percent: int = 80, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """The rows of ``docs`` whose text contains no item.  Each row is judged by
+    its own text, so ids may be null or repeated."""
+    for own in item_blocks(items, block_items):
+        docs = docs.mapInArrow(drop_found(own["text"], percent), docs.schema)
+    return docs

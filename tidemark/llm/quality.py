@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import words as W
+from tidemark.llm.tables import sent
 
 LETTERS = bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 PIECES = W.byte_classes(W.BLANKS, LETTERS, rest=2)
@@ -68,9 +69,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, smoothing: flo
     the target's size: an n-gram that no trusted document happens to hold is
     unlikely there, not impossible.  Without trusted text every ratio is 0.
     """
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))), "doc_id", "left"
-    )
+    ids = sent(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "trusted")
+    marked = docs.select("doc_id", "text").join(ids, "doc_id", "left")
     counts = (
         marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
         .mapInArrow(count_ngrams(buckets), "bucket long, trusted long, corpus long")
@@ -162,21 +162,16 @@ def verdicts(texts: pa.Array, ratios: np.ndarray, rules: Rules) -> Iterator[tupl
         yield first, end, columns | {"score": score, "base_failed": failed, "kept": ~failed & (score >= rules.threshold)}
 
 
-def trusted_documents(labels: DataFrame, most: int = 50_000) -> DataFrame:
-    """Ids of documents labelled good, at most ``most`` of them.
-
-    The bound keeps the list small enough to send to every task; it takes the
-    ids of lowest hash, so it is the same on every run.
-    """
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good."""
+    return labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Judge every document of ``docs`` (``doc_id``, ``text``).
 
-    ``trusted`` holds the ``doc_id`` of trusted documents and must be small
-    (see ``trusted_documents``).  Returns one row per row of ``docs`` with the
+    ``trusted`` holds the ``doc_id`` of trusted documents (see
+    ``trusted_documents``).  Returns one row per row of ``docs`` with the
     word statistics, ``score``, ``base_failed`` and ``kept``.  A null or empty
     text has no words and fails; repeated rows are judged alike; without
     trusted documents every score is 0.

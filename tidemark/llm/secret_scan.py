@@ -26,11 +26,13 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Digests by their lengths, UUIDs, and names made of words and numbers.
+# Digests by their lengths, UUIDs, and names made of words and numbers.  A part
+# of 20 letters or more may be a key, so it does not count as a word.
 KNOWN = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
     r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
-    r"|[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[+/_=-]+)*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[+/_=-]*)"
+    r"|[+/_=-]*(?:(?:[A-Z]?[a-z]{1,18}|[a-z]{19}|[A-Z]{1,19}|[0-9]+)[+/_=-]+)*"
+    r"(?:[A-Z]?[a-z]{1,18}|[a-z]{19}|[A-Z]{1,19}|[0-9]+)[+/_=-]*)"
 )
 KINDS = ("assign", "access", "hex", "random")
 # How the vocabulary splits text into pieces before it merges their bytes.

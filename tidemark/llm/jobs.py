@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables, with production settings.
 
 Each takes ``(spark, folder)``; the folder holds ``documents``, ``labels``,
-``benchmark`` and ``pages`` as ``<name>.parquet``.  Tokenizer files are looked
+``benchmark``, ``pages`` and ``embeddings`` as ``<name>.parquet``.  Tokenizer files are looked
 up in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import contamination, language_model, mixing, near_duplicates, quality
-from tidemark.llm import repeats, secret_scan, token_files, toxicity, url_rules
+from tidemark.llm import contamination, exact_copies, language_model, mixing, near_duplicates, phrases
+from tidemark.llm import quality, repeats, secret_scan, token_files, toxicity, url_rules, vector_codes
 from tidemark.sources.folder import TableFolder
 
 URL_RULES = [
@@ -98,3 +98,18 @@ def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def mine_corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of every language."""
+    return phrases.mine_phrases(TableFolder(spark, folder).read("documents"))
+
+
+def group_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of equal texts of every document, and the one that stays."""
+    return exact_copies.find_copies(TableFolder(spark, folder).read("documents"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code of every embedding and what it loses."""
+    return vector_codes.compress_vectors(TableFolder(spark, folder).read("embeddings"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +12,14 @@ from tidemark.session import scratch_path
 SMALL_ROWS = 200_000
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
+def stored(table: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``table`` to the shared folder and read it from there.
 
     What follows does not depend on executors that may be lost, and plans from
     measured sizes.
     """
     path = scratch_path(table.sparkSession, name)
-    table.write.parquet(path)
+    table.write.options(**options).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -27,3 +28,43 @@ def sent(table: DataFrame, name: str) -> DataFrame:
     small; a larger one is joined by a shuffle."""
     table = stored(table, name)
     return F.broadcast(table) if table.count() <= SMALL_ROWS else table
+
+
+def bit_count(rows: int, most: int) -> int:
+    """Bits of a map of ``rows`` hashes: 64 for each or more, at most ``2**most``."""
+    return 1 << min(max((64 * rows).bit_length(), 18), most)
+
+
+def likely(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows of ``table`` whose ``column`` is in the stored table ``wanted``.
+
+    Where ``wanted`` is too large to be sent to every task, the join shuffles
+    ``table``.  So a map of hashed bits, of at most 2**20 rows, goes to every
+    task first and stops nearly all other rows there.  When more than some ten
+    million values are wanted it stops fewer, and the join alone decides.
+    """
+    slots = bit_count(wanted.count(), 26) // 64
+    hashed = F.xxhash64(column)
+    slot, bit = F.pmod(hashed, F.lit(slots)), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int")
+    marks = wanted.select(slot.alias("__slot"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    marks = F.broadcast(marks.groupBy("__slot").agg(F.bit_or("bits").alias("__bits")))
+    passed = table.join(marks, (slot == F.col("__slot")) & (F.getbit("__bits", bit) == 1), "left_semi")
+    return passed.join(wanted, column, "left_semi")
+
+
+def bit_map(ids: DataFrame) -> np.ndarray:
+    """A bit map of the stored table ``ids`` (one ``long`` column of hashes), for
+    :func:`marked`.  It has at most 2**27 bits (16 MB), however many ids there are."""
+    bits = bit_count(ids.count(), 27)
+    at = F.pmod(F.col(ids.columns[0]), F.lit(bits)) + 1  # Spark numbers the bits from 1
+    pages = ids.groupBy(F.bitmap_bucket_number(at).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    out = np.zeros(bits // 8, dtype=np.uint8).reshape(-1, 4096)
+    for page, part in pages.collect():
+        out[page - 1] = np.frombuffer(part, dtype=np.uint8)
+    return out.ravel()
+
+
+def marked(ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each of ``ids`` may be in the bit map; those in it always are."""
+    at = (ids & np.uint64(8 * len(bits) - 1)).astype(np.int64)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1

@@ -2,9 +2,10 @@
 
 The model is learned from the training documents.  Every word seen there has a
 state.  From a state, arcs lead on for all word pairs that were seen at least
-twice, with discounted probabilities; any other word takes the failure arc to
-the root, at the state's backoff weight, and goes on from there by its smoothed
-single-word probability.  A text is scored in one walk from left to right.
+twice.  Any other word takes the failure arc to the root, at the state's backoff
+weight, and goes on from there by its smoothed single-word probability.  An
+arc's weight is the pair's discounted probability and what the failure arc would
+give the word.  A text is scored in one walk from left to right.
 
 Pairs seen once have no arc: most are found in one document only, which would
 score better for having been in the training set.
@@ -35,9 +36,13 @@ from tidemark.llm.tables import stored
 
 #: The token after the last word of every text, and the state before the first.
 END = W.U64(0xE0D)
-PAIR_DISCOUNT = 0.75
+#: Taken off every pair count.  An arc adds what the failure arc would give, so
+#: this is more than a pair met by chance needs.
+PAIR_DISCOUNT = 1.25
 #: Pairs seen less often have no arc.
 LEAST_PAIRS = 2
+#: Text for each range of hashes, whose words or pairs one task counts at a time.
+RANGE_BYTES = 1 << 26
 #: Words with this share of all tokens are frequent; there are at most 10,000.
 FREQUENT_SHARE = 1e-4
 
@@ -83,14 +88,15 @@ def before_each(values: np.ndarray, bounds: np.ndarray, start) -> np.ndarray:
 class Pairs(NamedTuple):
     """The distinct word pairs of some texts, by range, first word and hash.
 
-    ``cuts`` bounds the pairs of each range, ``group`` numbers the first words
-    within the ranges, and ``which`` is the pair that ends at each token.
+    ``cuts`` bounds the pairs of each range, ``starts`` has the first pair of
+    each first word within a range, and ``which`` is the pair that ends at each
+    token.
     """
 
     first: np.ndarray
     hashes: np.ndarray
     cuts: np.ndarray
-    group: np.ndarray
+    starts: np.ndarray
     which: np.ndarray
 
 
@@ -103,7 +109,7 @@ def find_pairs(tokens: np.ndarray, bounds: np.ndarray, frequent: np.ndarray, edg
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
     first, part = first[order], part[order]
-    return Pairs(first, hashes[order], np.searchsorted(part, np.arange(len(edges) + 1)), np.cumsum(changes(first, part)) - 1, rank[which])
+    return Pairs(first, hashes[order], np.searchsorted(part, np.arange(len(edges) + 1)), np.flatnonzero(changes(first, part)), rank[which])
 
 
 def training_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -118,12 +124,13 @@ def training_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.n
             yield names[start], tokens, bounds, np.repeat(train, np.diff(bounds))
 
 
-def questions(batch: int, cuts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row for each range, with its part of the columns."""
-    parts = len(cuts) - 1
-    lists = [W.list_array(values.view(np.int64), cuts, pa.int64()) for values in columns.values()]
+def questions(batch: int, **columns: tuple[np.ndarray, np.ndarray, pa.DataType]) -> pa.RecordBatch:
+    """A row for each range that is asked, with its part of the columns (values,
+    bounds by range, type)."""
+    asked = np.flatnonzero(np.diff(next(iter(columns.values()))[1]))
+    lists = [W.list_array(values, np.append(cuts[asked], cuts[-1]), kind) for values, cuts, kind in columns.values()]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(parts, dtype=np.int32)), pa.array(np.full(parts, batch)), *lists], names=["part", "batch", *columns]
+        [pa.array(asked.astype(np.int32)), pa.array(np.full(len(asked), batch)), *lists], names=["part", "batch", *columns]
     )
 
 
@@ -135,32 +142,38 @@ def count_words(parts: int):
         for name, tokens, _, learned in training_runs(batches):
             words, which = np.unique(tokens, return_inverse=True)
             counts = np.bincount(which, weights=learned).astype(np.int64)
-            yield questions(name, np.append(np.searchsorted(words, edges), len(words)), words=words, counts=counts)
+            cuts = np.append(np.searchsorted(words, edges), len(words))
+            yield questions(name, words=(words.view(np.int64), cuts, pa.int64()), counts=(counts, cuts, pa.int32()))
 
     return count
 
 
-def ask_pairs(parts: int, frequent: np.ndarray):
-    """Group function: the distinct pairs of one batch with their training
-    counts and the corpus counts of their second words."""
+def count_pairs(parts: int, frequent: np.ndarray):
+    """Task function: the distinct pairs of each batch with their training
+    counts; each first word is sent once, with the number of its pairs."""
     edges = hash_ranges(parts)
 
-    def ask(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, bounds = text_tokens(docs["text"])
-        learned = np.repeat(docs["train"].to_numpy().astype(bool), np.diff(bounds))
-        pairs = find_pairs(tokens, bounds, frequent, edges)
-        after = np.zeros(len(pairs.first), dtype=np.int64)
-        after[pairs.which] = word_counts(answers)[np.unique(tokens, return_inverse=True)[1]]
-        counts = np.bincount(pairs.which, weights=learned).astype(np.int64)
-        name = docs["batch"][0].as_py()
-        return pa.Table.from_batches([questions(name, pairs.cuts, words=pairs.first, pairs=pairs.hashes, counts=counts, after=after)])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, tokens, bounds, learned in training_runs(batches):
+            pairs = find_pairs(tokens, bounds, frequent, edges)
+            counts = np.bincount(pairs.which, weights=learned).astype(np.int64)
+            words, sizes = pairs.first[pairs.starts], np.diff(np.append(pairs.starts, len(pairs.first)))
+            groups = np.searchsorted(pairs.starts, pairs.cuts)
+            yield questions(
+                name,
+                words=(words.view(np.int64), groups, pa.int64()),
+                sizes=(sizes, groups, pa.int32()),
+                pairs=(pairs.hashes.view(np.int64), pairs.cuts, pa.int64()),
+                counts=(counts, pairs.cuts, pa.int32()),
+            )
 
-    return ask
+    return count
 
 
-WORDS = "part int, batch long, words array<long>, counts array<long>"
-PAIRS = "part int, batch long, words array<long>, pairs array<long>, counts array<long>, after array<long>"
-PAIR_ANSWERS = f"{WORDS}, masses array<double>, covers array<double>"
+WORDS = "part int, batch long, words array<long>, counts array<int>"
+PAIRS = "part int, batch long, words array<long>, sizes array<int>, pairs array<long>, counts array<int>"
+WORD_ANSWERS = "part int, batch long, words array<long>, counts array<long>"
+PAIR_ANSWERS = f"{WORD_ANSWERS}, masses array<double>"
 FACTS = ["vocabulary", "tokens", "once", "twice"]
 
 
@@ -215,34 +228,34 @@ def answer_words(share: float):
     return answer
 
 
-def answer_pairs(root, frequent: np.ndarray):
+def answer_pairs(frequent: np.ndarray):
     """Group function: corpus counts of the pairs of one range (0 for those
-    without an arc), for every batch that asked, and two sums over the arcs from
-    each first word: their discounted counts and their words' probabilities at
-    the root.  Arcs from frequent words are in several ranges; a row without
-    batch has this range's share of their sums."""
+    without an arc), for every batch that asked, and for each first word the sum
+    of its arcs' discounted counts.  Arcs from frequent words are in several
+    ranges; a row without batch has this range's share of their sums."""
 
     def answer(table: pa.Table) -> pa.Table:
-        first = flat(table, "words").view(np.uint64)
-        _, at, which = np.unique(flat(table, "pairs"), return_index=True, return_inverse=True)
+        first = np.repeat(flat(table, "words").view(np.uint64), flat(table, "sizes"))
+        hashes = flat(table, "pairs").view(np.uint64)
+        _, at, which = np.unique(hashes, return_index=True, return_inverse=True)
         total = np.bincount(which, weights=flat(table, "counts")).astype(np.int64)
         total[total < LEAST_PAIRS] = 0
         words, state = np.unique(first[at], return_inverse=True)
         mass = np.bincount(state, weights=np.where(total > 0, total - PAIR_DISCOUNT, 0))
-        cover = np.bincount(state, weights=np.where(total > 0, root(flat(table, "after")[at]), 0))
-        bounds = np.append(0, np.cumsum(table["words"].combine_chunks().value_lengths().to_numpy()))
-        new = changes(first)
-        new[bounds[:-1]] = True
-        groups, shared = np.flatnonzero(new), places(words, frequent) >= 0
-        asked, ends = state[which[groups]], np.searchsorted(groups, bounds)
-        ends = np.append(ends, ends[-1] + shared.sum())
+        shared = places(words, frequent) >= 0
+        # several tasks may have read a batch; its answers are in the order of find_pairs
+        batch = np.repeat(table["batch"].to_numpy(), table["pairs"].combine_chunks().value_lengths().to_numpy())
+        order = np.lexsort((hashes, first, batch))
+        order = order[changes(batch[order], hashes[order])]
+        names, starts = np.unique(batch[order], return_index=True)
+        ends, groups = np.append(starts, len(order)), np.flatnonzero(changes(batch[order], first[order]))
+        masses = np.concatenate([mass[state[which[order[groups]]]], mass[shared]])
         return answer_table(
             table,
-            table["batch"].to_numpy(),
+            names,
             words[shared],
-            counts=W.list_array(total[which], np.append(bounds, bounds[-1]), pa.int64()),
-            masses=W.list_array(np.concatenate([mass[asked], mass[shared]]), ends, pa.float64()),
-            covers=W.list_array(np.concatenate([cover[asked], cover[shared]]), ends, pa.float64()),
+            counts=W.list_array(total[which[order]], np.append(ends, ends[-1]), pa.int64()),
+            masses=W.list_array(masses, np.append(np.searchsorted(groups, ends), len(masses)), pa.float64()),
         )
 
     return answer
@@ -267,16 +280,16 @@ class Automaton:
             return np.ones(len(counts))
         return np.where(counts > 0, counts - self.discount, self.discount * size) / total
 
-    def step(self, counts: np.ndarray, state_counts: np.ndarray, pairs: np.ndarray, masses: np.ndarray, covers: np.ndarray) -> np.ndarray:
+    def step(self, counts: np.ndarray, state_counts: np.ndarray, pairs: np.ndarray, masses: np.ndarray) -> np.ndarray:
         """Probability of each word after the state before it, by the arc if the
-        pair has one, else by the failure arc.  ``masses`` and ``covers`` are
-        the sums over the state's arcs."""
+        pair has one, else by the failure arc.  ``masses`` are the sums of the
+        states' discounted counts."""
         seen = np.maximum(state_counts, 1)
-        failure = (1 - masses / seen) / (1 - covers)
-        return np.where(pairs > 0, (pairs - PAIR_DISCOUNT) / seen, failure * self.root(counts))
+        failure = (1 - masses / seen) * self.root(counts)
+        return np.where(pairs > 0, pairs - PAIR_DISCOUNT, 0) / seen + failure
 
 
-def score_batch(model: Automaton, parts: int, frequent: np.ndarray, sums: dict[str, np.ndarray]):
+def score_batch(model: Automaton, parts: int, frequent: np.ndarray, sums: np.ndarray):
     """Group function: scores of one batch of texts, given the answers to its questions."""
     edges = hash_ranges(parts)
 
@@ -289,11 +302,10 @@ def score_batch(model: Automaton, parts: int, frequent: np.ndarray, sums: dict[s
         count = known[which]
         before = before_each(count, bounds, known[np.searchsorted(words, END)])
         pairs = find_pairs(tokens, bounds, frequent, edges)
-        shared = places(pairs.first, frequent)
-        masses, covers = (
-            np.where(shared >= 0, np.append(sums[name], 0)[shared], flat(of_pairs, name)[pairs.group])[pairs.which] for name in ("masses", "covers")
-        )
-        chance = model.step(count, before, flat(of_pairs, "counts")[pairs.which], masses, covers)
+        shared = places(pairs.first[pairs.starts], frequent)
+        masses = np.where(shared >= 0, np.append(sums, 0)[shared], flat(of_pairs, "masses"))
+        masses = np.repeat(masses, np.diff(np.append(pairs.starts, len(pairs.first))))
+        chance = model.step(count, before, flat(of_pairs, "counts")[pairs.which], masses[pairs.which])
         total, size = model.facts["tokens"], model.facts["vocabulary"]
         base = np.log10((count + 0.1) / (total + 0.1 * (size + 1)))
         return pa.table(
@@ -324,12 +336,13 @@ def score_texts(docs: DataFrame, train: Column, *, batch: Column | None = None,
     training text every token is the one unknown word, with probability 1.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) + size // RANGE_BYTES
     batch = F.floor(F.xxhash64("doc_id") / 2**50) if batch is None else batch
     rows = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"), F.coalesce(batch, F.lit(0)).cast("long").alias("batch"))
     read = rows.select("batch", "text", "train")
-    asked = read.mapInArrow(count_words(parts), WORDS).where(F.size("words") > 0)
-    answers = f"{WORDS}, {', '.join(f'{name} long' for name in FACTS)}"
+    asked = read.mapInArrow(count_words(parts), WORDS)
+    answers = f"{WORD_ANSWERS}, {', '.join(f'{name} long' for name in FACTS)}"
     of_words = stored(asked.groupBy("part").applyInArrow(answer_words(frequent_share), answers), "word_counts")
 
     about = of_words.where("batch IS NULL")
@@ -340,12 +353,12 @@ def score_texts(docs: DataFrame, train: Column, *, batch: Column | None = None,
     model = Automaton(facts)
 
     of_words = of_words.where("batch IS NOT NULL").select("batch", "part", "counts")
-    asked = read.groupBy("batch").cogroup(of_words.groupBy("batch")).applyInArrow(ask_pairs(parts, frequent), PAIRS).where(F.size("words") > 0)
-    of_pairs = stored(asked.groupBy("part").applyInArrow(answer_pairs(model.root, frequent), PAIR_ANSWERS), "pair_counts")
-    shares = of_pairs.where("batch IS NULL").select(F.explode(F.arrays_zip("words", "masses", "covers")).alias("of")).select("of.*")
-    shares = shares.groupBy("words").agg(F.sum("masses").alias("masses"), F.sum("covers").alias("covers")).toPandas()
+    asked = read.mapInArrow(count_pairs(parts, frequent), PAIRS)
+    of_pairs = stored(asked.groupBy("part").applyInArrow(answer_pairs(frequent), PAIR_ANSWERS), "pair_counts")
+    shares = of_pairs.where("batch IS NULL").select(F.explode(F.arrays_zip("words", "masses")).alias("of")).select("of.*")
+    shares = shares.groupBy("words").agg(F.sum("masses").alias("masses")).toPandas()
     order = np.argsort(shares["words"].to_numpy(dtype=np.int64).view(np.uint64))
-    sums = {name: shares[name].to_numpy(dtype=float)[order] for name in ("masses", "covers")}
+    sums = shares["masses"].to_numpy(dtype=float)[order]
 
     answers = of_words.unionByName(of_pairs.where("batch IS NOT NULL").drop("words"), allowMissingColumns=True)
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import words as W
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import sent, stored
+from tidemark.llm.tables import likely, sent, stored
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
@@ -213,7 +213,7 @@ def link_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80)
     near, far = buckets.where("doc_id = node").alias("a"), buckets.where("doc_id <> node").alias("b")
     pairs = near.join(far, (F.col("a.bucket") == F.col("b.bucket")) & _plausible(percent))
     pairs = pairs.select(F.col("a.doc_id").alias("node"), F.col("b.doc_id").alias("other")).distinct()
-    sets = docs.select("doc_id", "text").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = likely(docs.select("doc_id", "text"), stored(buckets.select("doc_id").distinct(), "members"), "doc_id")
     sets = stored(sets.mapInArrow(collect_sets(width), f"doc_id {kind}, shingles array<long>, parity array<long>"), "sets")
     groups = connected_components(_confirmed(pairs, sets, percent))
 

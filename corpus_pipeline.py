@@ -17,8 +17,14 @@ from tidemark.llm.tables import stored
 from tidemark.sources.folder import TableFolder
 
 
+#: Texts are handed to Python in batches of about this many bytes.  Spark's
+#: default of 10,000 rows takes hundreds of MB beside the heap when texts are long.
+BATCH_BYTES = 4 << 20
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     labels = TableFolder(spark, sf_dir).read("labels")
     return quality.drop_low_quality(docs, quality.trusted_documents(labels))
 

@@ -192,10 +192,9 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()
     """The rows of ``docs`` that ``judge_quality`` keeps, with all columns."""
     ratios = log_ratios(docs, trusted, rules.buckets, rules.smoothing)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.small_batches(batches):
-            kept = [columns["kept"] for _, _, columns in verdicts(batch.column("text"), ratios, rules)]
-            if kept:
-                yield batch.filter(pa.array(np.concatenate(kept)))
+    @F.arrow_udf("boolean")  # only the text goes to Python, and one bit comes back
+    def keeps(texts: pa.Array) -> pa.Array:
+        kept = [columns["kept"] for _, _, columns in verdicts(texts, ratios, rules)]
+        return pa.array(np.concatenate(kept) if kept else [], pa.bool_())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(keeps("text"))

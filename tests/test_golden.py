@@ -429,20 +429,7 @@ def test_periodic_trigger_resumes_after_restart(spark):
     assert seen == [0, 1]
 
 
-def test_replay_start_is_staged_once_per_cursor(spark):
-    from tidemark.plans.replay import _stable_start
-
-    ring, log = mini_ring(spark)
-    ring.write_slot(spark.createDataFrame([(1, 1, 1, 3, 10)], MINI_SCHEMA), 4)
-    cur = log.append(4, 1000)
-    first = _stable_start(spark, ring, cur)
-    # The slot is overwritten, as a replay spanning the ring would do.
-    ring.write_slot(spark.createDataFrame([(7, 7, 7, 7, 7)], MINI_SCHEMA), 4)
-    again = _stable_start(spark, ring, cur)
-    assert bag(again.collect()) == bag(first.collect()) == bag([(1, 1, 1, 3, 10)])
-
-
-def test_missing_slot_in_base_fails(spark):
+def test_slot_without_rows_in_base_is_empty(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     base = spark.createDataFrame(
         [(1, 1, 1, 5, 10, 2)],
@@ -451,9 +438,9 @@ def test_missing_slot_in_base_fails(spark):
     ring = SnapshotRing(spark, f"{work}/ring", MINI_COLUMNS, MINI_SCHEMA, base=base)
     history = spark.createDataFrame([(1, 7, 1)], "seq long, slot int, mark long")
     log = CommitLog(spark, f"{work}/log", history=history)
-    with pytest.raises(LookupError):
-        run_tick(spark, source(spark, [(1, 1, 1, 1, 5, 7)]), ring, log)
-    assert log.read().count() == 1
+    assert ring.read_slot(7).count() == 0
+    assert run_tick(spark, source(spark, [(1, 1, 1, 1, 5, 7)]), ring, log).new.slot == 8
+    assert bag(ring.read_slot(8).select(*MINI_COLUMNS).collect()) == bag([(1, 1, 1, 1, 5)])
 
 
 def test_commit_log_blocks(spark, monkeypatch):

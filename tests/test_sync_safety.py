@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import glob
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tests.helpers import bag
 from tests.test_golden import MINI_COLUMNS, MINI_SCHEMA, mini_ring, source
@@ -12,32 +15,86 @@ from tidemark.functions import strict_integer
 from tidemark.operators.joins import salted_join
 from tidemark.plans import ring as ring_module
 from tidemark.plans.replay import DAY_MS, replay_by_day
+from tidemark.plans.ring import CommitLog, SnapshotRing
 from tidemark.plans.sync import refresh_with_statement, rewind_cursor, run_tick
+from tidemark.session import scratch_path, shared_dir
 
 
-def test_a_rewind_during_a_tick_wins(spark):
-    ring, log = mini_ring(spark)
-    rows = source(spark, [(1, 1, 1, 10, 50, 100)])
-    for _ in range(3):  # slots 2, 3 and 4
-        run_tick(spark, rows, ring, log)
-    write, rewound = ring.write_slot, []
+def meddle(ring, log, slot, mark):
+    """Let an operator rewind after the ring's next write, before its commit."""
+    write = ring.write_version
 
-    def write_and_rewind(df, slot):
-        write(df, slot)
-        if not rewound:
-            rewound.append(rewind_cursor(log, 2, 40))
+    def write_and_rewind(*args):
+        folder = write(*args)
+        ring.write_version = write
+        rewind_cursor(log, slot, mark)
+        return folder
 
-    ring.write_slot = write_and_rewind
-    result = run_tick(spark, rows, ring, log)
-    assert (result.old.slot, result.old.mark) == (2, 40)
-    assert log.latest().slot == 3
+    ring.write_version = write_and_rewind
 
 
-def test_a_rewind_to_the_next_slot_is_refused(spark):
+@pytest.mark.parametrize("slot", [2, 4])
+def test_a_rewind_during_a_tick_wins(spark, slot):
+    ring, log = mini_ring(spark)
+    for age in (1, 2):  # slots 2 and 3; the next tick writes slot 4
+        run_tick(spark, source(spark, [(1, 1, 1, age, 50, 100)]), ring, log)
+    ring.write_slot(spark.createDataFrame([], MINI_SCHEMA), 4)
+    rows = source(spark, [(1, 1, 2, 10, 50, 100)])
+    meddle(ring, log, slot, 40)
+    lost = run_tick(spark, rows, ring, log)
+    assert not lost.wrote and lost.new is None
+    assert (log.latest().seq, log.latest().slot, log.latest().mark) == (3, slot, 40)
+    won = run_tick(spark, rows, ring, log)
+    assert (won.old.slot, won.old.mark, won.new.slot) == (slot, 40, slot + 1)
+    assert (1, 1, 2, 10, 50) in {tuple(r)[:5] for r in ring.read_slot(won.new.slot).collect()}
+
+
+def test_every_slot_can_be_rewound_to(spark):
+    _, log = mini_ring(spark)
+    log.append(2, 100)
+    assert [rewind_cursor(log, slot, 1).slot for slot in range(10)] == list(range(10))
+
+
+def test_a_rewind_during_a_statement_wins(spark):
     ring, log = mini_ring(spark)
     run_tick(spark, source(spark, [(1, 1, 1, 10, 50, 100)]), ring, log)
-    with pytest.raises(ValueError):
-        rewind_cursor(log, log.latest().slot + 1, 1)
+    statement = f"SELECT {', '.join(MINI_COLUMNS)} FROM device_profiles WHERE lastsessiontime >= :mark"
+    rows = source(spark, [(1, 1, 2, 20, 60, 160)])
+    meddle(ring, log, 2, 55)
+    assert not refresh_with_statement(spark, statement, rows, ring, log).wrote
+    assert (log.latest().slot, log.latest().mark) == (2, 55)
+    assert refresh_with_statement(spark, statement, rows, ring, log).new.slot == 3
+
+
+def test_only_one_of_two_writers_gets_a_number(spark):
+    _, log = mini_ring(spark)
+    cursor = log.append(1, 10)
+    rows = [[(cursor.seq + 1, slot, 0, None, None, None)] for slot in range(6)]
+    with ThreadPoolExecutor(6) as writers:
+        won = list(writers.map(log.append_rows, rows))
+    assert sum(won) == 1
+    assert log.latest().slot == won.index(True) and log.read().count() == 2
+
+
+def test_versions_and_deltas_of_a_run_do_not_pile_up(spark):
+    ring, log = mini_ring(spark, slots=3)
+    deltas = glob.glob(f"{shared_dir(spark)}/tidemark/sync_delta_*")
+    for age in range(7):
+        run_tick(spark, source(spark, [(1, 1, 1, age, 100, 100)]), ring, log)
+    assert len(glob.glob(f"{ring.path}/_versions/*/partitionid=*")) == 3
+    assert glob.glob(f"{shared_dir(spark)}/tidemark/sync_delta_*") == deltas
+    again = SnapshotRing(spark, ring.path, MINI_COLUMNS, MINI_SCHEMA, 3, log=CommitLog(spark, log.path))
+    assert {r.age for r in again.read_all().collect()} == {4, 5, 6}
+
+
+def test_a_replay_that_empties_a_slot_leaves_it_empty(spark):
+    work = scratch_path(spark, "replay")
+    base = spark.createDataFrame([(1, 1, 1, 5, 10, 4)], StructType(MINI_SCHEMA.fields + [StructField("partitionid", IntegerType())]))
+    log = CommitLog(spark, f"{work}/log", history=spark.createDataFrame([(1, 3, 1)], "seq long, slot int, mark long"))
+    ring = SnapshotRing(spark, f"{work}/ring", MINI_COLUMNS, MINI_SCHEMA, base=base)
+    feed = source(spark, [(1, 1, 1, 10, None, 20 * DAY_MS)]).withColumn("at", F.lit(0))
+    assert replay_by_day(spark, feed, ring, log, ["at"]) == 4
+    assert ring.read_slot(4).count() == 0
 
 
 def test_an_adopted_log_keeps_its_cursor(spark):

@@ -24,14 +24,12 @@ set of joins and aggregations:
   the starting slot.
 
 Only the last ``slots`` days survive in the ring, so only those slots are
-written, in one job; one commit row per day is appended after the write.
+written, in one job; one commit row per day is appended after the write.  If
+another commit comes first, the replay starts again from there.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +71,7 @@ def replay_by_day(
     processing time (later wins).
     Returns None, writing nothing, when the feed is empty.
     """
+    ring.log = log
     cur = log.latest()
     columns = ring.columns
     dated = changes.withColumn(_DAY, day_of(cursor_col))
@@ -125,7 +124,9 @@ def replay_by_day(
     )
 
     firsts = qualified.groupBy(*keys).agg(F.min(_DAY).alias(_FIRST))
-    start = _stable_start(spark, ring, cur) if cur.committed else ring.empty()
+    start = ring.read_slot(cur.slot) if cur.committed else ring.empty()
+    if cur.committed and not ring.owns(cur.slot):  # a base table may hold copies
+        start = start.select(*columns).distinct()
     before_first = F.filter(
         kept, lambda d: F.col(_FIRST).isNull() | (d < F.col(_FIRST))
     )
@@ -141,48 +142,22 @@ def replay_by_day(
     # distinct.  The key filters reach below the aggregations, so the two
     # branches split the work rather than repeat it.
     slots = winners.unionByName(carried)
-    ring.write_slots(
+    folder = ring.write_version(
         slots.where(all_keys_present(keys)).unionByName(
             slots.where(any_key_missing(keys)).distinct()
         )
     )
-    log.append_rows(
-        [
-            (cur.seq + 1 + i, (cur.slot + 1 + i) % ring.slots, mark, None, None)
-            for i, (_, mark) in enumerate(after)
-        ]
+    numbers = [(cur.seq + 1 + i, (cur.slot + 1 + i) % ring.slots) for i in range(len(after))]
+    before = {slot: log.folder_of(slot) for _, slot in numbers[-ring.slots:]}
+    free = log.latest() == cur and log.append_rows(
+        [(seq, slot, mark, None, None, folder) for (seq, slot), (_, mark) in zip(numbers, after)]
     )
-    return (cur.slot + 1 + last - first) % ring.slots
-
-
-def _stable_start(spark: SparkSession, ring: SnapshotRing, cur) -> DataFrame:
-    """The starting slot's rows, staged once per cursor.
-
-    The rows are distinct.  The replay may overwrite the starting slot itself
-    (when it spans the whole ring) before its commit rows land.  A retry after a failure in
-    between must still see the original rows, so they are first copied to
-    ``<ring>/_replay_start/seq=<seq>/<attempt>`` and the attempt is recorded
-    in ``.../done`` once the copy is complete; a later run with the same
-    cursor reuses the first recorded copy.
-    """
-    base = f"{ring.path}/_replay_start/seq={cur.seq}"
-    try:
-        records = spark.read.schema("folder string").json(f"{base}/done").collect()
-        done = sorted(r["folder"] for r in records)
-    except AnalysisException:
-        done = []
-    if done:
-        folder = done[0]
-    else:
-        folder = f"{base}/{uuid.uuid4().hex}"
-        start = ring.read_slot(cur.slot).select(*ring.columns)
-        # Slots the ring wrote hold distinct rows; others are made distinct here.
-        if not ring.owns(cur.slot):
-            start = start.distinct()
-        start.write.parquet(folder)
-        record = spark.createDataFrame([(folder,)], "folder string").coalesce(1)
-        record.write.mode("append").json(f"{base}/done")
-    return spark.read.schema(ring.schema).parquet(folder).select(*ring.columns)
+    if not free:
+        ring.drop_version(folder)
+        return replay_by_day(spark, changes, ring, log, order_cols, keys, change_col, cursor_col)
+    for slot, old in before.items():
+        ring.drop_version(old, slot)
+    return numbers[-1][1]
 
 
 def _after_marks(days: list[int], top_by_day: dict[int, int]) -> list[tuple[int, int]]:

@@ -1,19 +1,22 @@
 """The snapshot ring and its commit log.
 
-A ring keeps ``slots`` full copies of a table, one folder per slot
-(``<root>/partitionid=<n>``), so readers can go back up to ``slots - 1``
-versions.  Which slot is current is known only from the commit log: a tick
-writes the next slot first and appends its commit row afterwards, so a slot
-left half-written by a failed tick is never visible and the retry overwrites it.
+A ring keeps ``slots`` full copies of a table, so readers can go back up to
+``slots - 1`` versions.  Every tick writes its slot to a folder of its own and
+then appends a commit row that names the folder.  A slot is what its latest
+commit names, so what a failed or overtaken tick wrote is never seen, and a
+rewind may point at any slot at any time.
 
 The commit log is an append-only Parquet folder with one small file per
-commit.  The row with the greatest ``seq`` is the cursor; a rewind is just a
-later row, so history is never edited.
+commit, named by its number.  A commit succeeds only if that name is still
+free: of two writers exactly one gets it.  The row with the greatest ``seq`` is
+the cursor; a rewind is just a later row, so history is never edited.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +31,7 @@ from pyspark.sql.types import (
 )
 
 from tidemark.schemas import DEVICE_COLUMNS, DEVICE_SCHEMA, SLOT_COLUMN
+from tidemark.sources.storage import OwnFolders, publish_file
 
 COMMIT_SCHEMA = StructType(
     [
@@ -37,6 +41,7 @@ COMMIT_SCHEMA = StructType(
         StructField("committed_at", TimestampType(), False),
         StructField("note", StringType(), True),
         StructField("batch_id", LongType(), True),
+        StructField("folder", StringType(), True),
     ]
 )
 COMMIT_COLUMNS = [f.name for f in COMMIT_SCHEMA.fields]
@@ -186,11 +191,8 @@ class CommitLog:
 
     def back(self, versions: int) -> Cursor | None:
         """The commit ``versions`` before the latest, or None if there is none."""
-        top = self.latest()
-        if not top.committed:
-            return None
-        found = self.read().where(F.col("seq") == top.seq - versions)
-        return self._top_of(found)
+        rows = self.read().orderBy(F.desc("seq")).limit(versions + 1).select("seq", "slot", "mark").collect()
+        return Cursor(*rows[-1], True) if len(rows) > versions else None
 
     def has_batch(self, batch_id: int, note: str | None = None) -> bool:
         """True when a commit records trigger batch ``batch_id``.
@@ -216,6 +218,16 @@ class CommitLog:
                 return False
         return not of_trigger(self.read()).where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
 
+    def folder_of(self, slot: int) -> str | None:
+        """The folder that the latest commit of ``slot`` names, if any."""
+        for commits in (self._recent(), self._read_path(self.path)):
+            if commits is None:
+                return None
+            rows = commits.where(F.col("slot") == F.lit(int(slot))).orderBy(F.desc("seq")).limit(1).select("folder").collect()
+            if rows:
+                return rows[0]["folder"]
+        return None
+
     def append(
         self,
         slot: int,
@@ -223,38 +235,44 @@ class CommitLog:
         note: str | None = None,
         batch_id: int | None = None,
         after: Cursor | None = None,
+        folder: str | None = None,
     ) -> Cursor | None:
         """Append the next commit row and return it as the new cursor.
 
-        With ``after`` nothing is written, and None returned, when another
-        commit has followed that one.
+        ``folder`` names what the ring wrote for the slot.  With ``after``
+        nothing is written, and None returned, when another commit has followed
+        that one; otherwise a number taken meanwhile is passed over.
         """
-        latest = self.latest()
-        if after is not None and latest != after:
-            return None
-        seq = latest.seq + 1
-        self.append_rows([(seq, slot, mark, note, batch_id)])
-        return Cursor(seq, slot, mark, True)
-
-    def append_rows(self, rows: list[tuple]) -> None:
-        """Append ``(seq, slot, mark, note, batch_id)`` rows, one file per block."""
-        schema = "seq long, slot int, mark long, note string, batch_id long"
-        df = self.spark.createDataFrame(rows, schema)
-        self._write(
-            df.select(
-                "seq", "slot", "mark", F.current_timestamp().alias("committed_at"),
-                "note", "batch_id",
-            )
-        )
+        while True:
+            latest = self.latest()
+            if after is not None and latest != after:
+                return None
+            if self.append_rows([(latest.seq + 1, slot, mark, note, batch_id, folder)]):
+                return Cursor(latest.seq + 1, slot, mark, True)
+
+    def append_rows(self, rows: list[tuple]) -> bool:
+        """Append ``(seq, slot, mark, note, batch_id, folder)`` rows of
+        consecutive numbers, or none of them if another writer has the first."""
+        schema = "seq long, slot int, mark long, note string, batch_id long, folder string"
+        own = OwnFolders(self.spark)
+        for first in sorted({max(row[0] // COMMITS_PER_BLOCK * COMMITS_PER_BLOCK, rows[0][0]) for row in rows}):
+            block = first // COMMITS_PER_BLOCK
+            df = self.spark.createDataFrame([row for row in rows if row[0] // COMMITS_PER_BLOCK == block], schema)
+            df = df.withColumn("committed_at", F.current_timestamp()).select(*COMMIT_COLUMNS)
+            staged = own.made(f"{self.path}/_staged/{uuid.uuid4().hex}")
+            df.coalesce(1).write.parquet(staged)
+            free = publish_file(self.spark, staged, f"{self._block_path(block)}/commit-{first:012d}.parquet")
+            own.remove(staged)
+            if not free:
+                return False
+        return True
 
     def adopt(self, commits: DataFrame) -> None:
         """Copy existing commit rows (seq, slot, mark, committed_at, note) in."""
-        self._write(as_commits(commits))
-
-    def _write(self, df: DataFrame) -> None:
         block = F.floor(F.col("seq") / F.lit(COMMITS_PER_BLOCK)).cast("long").alias("block")
         (
-            df.select(*COMMIT_COLUMNS, block)
+            as_commits(commits)
+            .select(*COMMIT_COLUMNS, block)
             .repartition(1)
             .write.mode("append")
             .partitionBy("block")
@@ -263,7 +281,11 @@ class CommitLog:
 
 
 class SnapshotRing:
-    """A ring of full snapshots of a keyed table, one folder per slot.
+    """A ring of full snapshots of a keyed table.
+
+    ``log`` is the commit log that says which folder holds each slot; ticks set
+    it.  A slot whose latest commit names none is the folder
+    ``partitionid=<slot>``, which :meth:`write_slot` fills.
 
     ``base`` is an optional read-only snapshot table with a ``partitionid``
     column (an existing warehouse ring).  Slots are written under ``path``
@@ -283,6 +305,7 @@ class SnapshotRing:
         schema: StructType | None = None,
         slots: int = RING_SLOTS,
         base: DataFrame | None = None,
+        log: CommitLog | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -290,72 +313,63 @@ class SnapshotRing:
         self.schema = schema or DEVICE_SCHEMA
         self.slots = slots
         self.base = base
+        self.log = log
+        self._folders = OwnFolders(spark)
 
     def next_slot(self, slot: int) -> int:
         """The slot a tick after ``slot`` writes."""
         return (slot + 1) % self.slots
 
+    def _slot_path(self, folder: str | None, slot: int) -> str:
+        return "/".join([self.path, *([folder] if folder else []), f"{SLOT_COLUMN}={int(slot)}"])
+
     def slot_path(self, slot: int) -> str:
-        """Folder of one slot under the ring's own path."""
-        return f"{self.path}/{SLOT_COLUMN}={int(slot)}"
+        """Where the current rows of ``slot`` lie under the ring's own path."""
+        return self._slot_path(self.log.folder_of(slot) if self.log else None, slot)
+
+    def _own_slot(self, slot: int) -> DataFrame | None:
+        """Rows that the ring has written for ``slot``; None if it never did."""
+        path = self.slot_path(slot)
+        try:
+            return self.spark.read.schema(self.schema).parquet(path)
+        except AnalysisException as err:
+            if not _missing_path(err):
+                raise
+        folder = path.rsplit("/", 1)[0]
+        if folder == self.path:
+            return None
+        # A write of several slots makes no folder for one without rows.
+        return self.spark.read.schema(self.schema).parquet(folder).limit(0)
 
     def read_slot(self, slot: int) -> DataFrame:
         """Rows of one slot with its ``partitionid``, read by path.
 
-        A slot never written under ``path`` comes from ``base``.  A slot found
-        in neither is an error.
+        A slot that the ring has not written comes from ``base``; one without
+        rows there is empty.  Without ``base`` it is an error.
         """
-        try:
-            df = self.spark.read.schema(self.schema).parquet(self.slot_path(slot))
-        except AnalysisException as err:
-            if self.base is None or not _missing_path(err):
-                raise
+        df = self._own_slot(slot)
+        if df is None:
+            if self.base is None:
+                raise LookupError(f"slot {slot} has not been written to {self.path}")
             df = self.base.where(F.col(SLOT_COLUMN) == F.lit(int(slot)))
-            if df.isEmpty():
-                raise LookupError(f"slot {slot} is neither in {self.path} nor in the base table") from err
         return df.select(*self.columns, F.lit(int(slot)).alias(SLOT_COLUMN))
 
     def owns(self, slot: int) -> bool:
-        """True when ``slot`` has been written under ``path`` (a listing, no job)."""
-        try:
-            self.spark.read.schema(self.schema).parquet(self.slot_path(slot))
-        except AnalysisException as err:
-            if not _missing_path(err):
-                raise
-            return False
-        return True
-
-    def _own(self) -> DataFrame | None:
-        full = StructType(list(self.schema.fields) + [StructField(SLOT_COLUMN, IntegerType())])
-        try:
-            return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
-        except AnalysisException as err:
-            if not _missing_path(err):
-                raise
-            return None
+        """True when the ring has written ``slot`` (a listing, no job)."""
+        return self._own_slot(slot) is not None
 
     def written_slots(self) -> list[int]:
-        """Slots that have been written under ``path`` (from the file listing)."""
-        own = self._own()
-        if own is None:
-            return []
-        found = set()
-        for f in own.inputFiles():
-            for part in f.split("/"):
-                if part.startswith(f"{SLOT_COLUMN}="):
-                    found.add(int(part.split("=", 1)[1]))
-        return sorted(found)
+        """Slots that the ring has written."""
+        return [slot for slot in range(self.slots) if self.owns(slot)]
 
     def read_all(self) -> DataFrame:
         """Every slot at once with its ``partitionid``."""
-        own = self._own()
-        if self.base is None:
-            return own if own is not None else self.empty()
-        base = self.base.select(*self.columns, F.col(SLOT_COLUMN).cast("int"))
         written = self.written_slots()
-        if written:
-            base = base.where(~F.col(SLOT_COLUMN).isin(written))
-        return base if own is None else base.unionByName(own.select(*self.columns, SLOT_COLUMN))
+        parts = [self.read_slot(slot) for slot in written]
+        if self.base is not None:
+            base = self.base.select(*self.columns, F.col(SLOT_COLUMN).cast("int"))
+            parts.append(base.where(F.col(SLOT_COLUMN).isNull() | ~F.col(SLOT_COLUMN).isin(written)) if written else base)
+        return reduce(DataFrame.unionByName, parts) if parts else self.empty()
 
     def empty(self) -> DataFrame:
         """A frame with the ring's columns and ``partitionid`` but no rows."""
@@ -364,23 +378,64 @@ class SnapshotRing:
         )
 
     def write_slot(self, df: DataFrame, slot: int) -> None:
-        """Replace the contents of one slot; the other slots are untouched.
+        """Fill the folder of a slot that no commit has named yet.
 
         ``df`` must hold distinct rows.
         """
-        df.select(*self.columns).write.mode("overwrite").parquet(self.slot_path(slot))
+        df.select(*self.columns).write.mode("overwrite").parquet(self._slot_path(None, slot))
+
+    def write_version(self, df: DataFrame, slot: int | None = None) -> str:
+        """Write new versions of slots beside the current ones; returns the
+        folder for the commit to name.
+
+        ``df`` must hold distinct rows, of ``slot`` or of the slots in its
+        ``partitionid``.
+        """
+        folder = f"_versions/{uuid.uuid4().hex}"
+        path = self._folders.made(f"{self.path}/{folder}")
+        if slot is None:
+            df.select(*self.columns, SLOT_COLUMN).write.partitionBy(SLOT_COLUMN).parquet(path)
+        else:
+            df.select(*self.columns).write.parquet(self._slot_path(folder, slot))
+        return folder
+
+    def drop_version(self, folder: str | None, slot: int | None = None) -> None:
+        """Remove what a tick of this object wrote, once no commit names it.
+
+        Versions that an earlier process wrote stay: only folders of this run
+        are ever removed.
+        """
+        if folder:
+            self._folders.remove(f"{self.path}/{folder}" if slot is None else self._slot_path(folder, slot))
 
-    def write_slots(self, df: DataFrame) -> None:
-        """Replace every slot present in ``df``'s ``partitionid`` in one job."""
+    def adopt(self, snapshots: DataFrame) -> None:
+        """Copy an existing snapshot table (with ``partitionid``) into the ring,
+        each slot without duplicate rows."""
         (
-            df.select(*self.columns, SLOT_COLUMN)
+            snapshots.select(*self.columns, SLOT_COLUMN)
+            .distinct()
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(SLOT_COLUMN)
             .parquet(self.path)
         )
 
-    def adopt(self, snapshots: DataFrame) -> None:
-        """Copy an existing snapshot table (with ``partitionid``) into the ring,
-        each slot without duplicate rows."""
-        self.write_slots(snapshots.select(*self.columns, SLOT_COLUMN).distinct())
+
+def commit_slot(
+    ring: SnapshotRing,
+    log: CommitLog,
+    rows: DataFrame,
+    after: Cursor,
+    mark: int,
+    note: str | None = None,
+    batch_id: int | None = None,
+) -> Cursor | None:
+    """Write ``rows`` as the slot after ``after`` and commit it.
+
+    Returns None, leaving nothing behind, when another commit came first.
+    """
+    slot = ring.next_slot(after.slot)
+    folder, before = ring.write_version(rows, slot), log.folder_of(slot)
+    new = log.append(slot, mark, note=note, batch_id=batch_id, after=after, folder=folder)
+    ring.drop_version(*((folder, None) if new is None else (before, slot)))
+    return new

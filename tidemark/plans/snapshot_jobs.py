@@ -99,9 +99,8 @@ def writable_ring(
     that write under the shared folder; nothing is copied, and slots not yet
     rewritten are read from the snapshot table."""
     work = scratch_path(spark, "ring")
-    ring = SnapshotRing(spark, f"{work}/snapshots", base=tables.snapshots())
     log = CommitLog(spark, f"{work}/commits", history=tables.commits())
-    return ring, log
+    return SnapshotRing(spark, f"{work}/snapshots", base=tables.snapshots(), log=log), log
 
 
 # ------------------------------------------------------------ reading the ring

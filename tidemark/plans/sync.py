@@ -8,7 +8,9 @@ One tick, for source S and cursor (slot s, mark m):
 3. The delta D is the rows of S with ``change_col >= m``; null never qualifies.
 4. Slot ``(s + 1) % 10`` becomes the distinct rows of D plus the rows of slot
    s whose key equals no key of D (a null key part never equals anything).
-5. The slot is written, then the commit row (slot, mark) is appended.
+5. The slot is written, then the commit row (slot, mark) is appended.  If
+   another commit, such as a rewind, came first, the tick leaves nothing behind
+   and the next one starts from there.
 
 A changed row replaces the old row whole; keys deleted at the source stay;
 a change whose ``change_col`` lies below the mark is missed.  By default the
@@ -29,9 +31,9 @@ from tidemark.operators.aggregates import source_summary
 from tidemark.operators.joins import unchanged_rows
 from tidemark.operators.projections import changed_since
 from tidemark.operators.sets import union_distinct
-from tidemark.plans.ring import RING_SLOTS, CommitLog, Cursor, SnapshotRing
+from tidemark.plans.ring import RING_SLOTS, CommitLog, Cursor, SnapshotRing, commit_slot
 from tidemark.schemas import DEVICE_COLUMNS, DEVICE_KEY, SLOT_COLUMN
-from tidemark.session import shared_dir
+from tidemark.sources.storage import OwnFolders
 
 CHANGE_COL = "lastsessiontime"
 CURSOR_COL = "process_time"
@@ -39,7 +41,7 @@ CURSOR_COL = "process_time"
 
 @dataclass(frozen=True)
 class TickResult:
-    """What a tick did."""
+    """What a tick did; without ``new`` it committed nothing."""
 
     wrote: bool
     old: Cursor
@@ -120,9 +122,10 @@ def run_tick(
     (the trigger's batch number) a batch that ``trigger``
     (a name for the trigger, recorded in the commit's note) has already
     committed is skipped, so a replayed trigger does not tick twice.  The
-    delta is checkpointed once so that both branches of the merge see the
-    same rows even when the source is a live, changing table.
+    delta is stored for the length of the tick, so that both branches of the
+    merge see the same rows even when the source is a live, changing table.
     """
+    ring.log = log
     cur = log.latest()
     if batch_id is not None and log.has_batch(batch_id, trigger):
         return TickResult(False, cur, None, -1)
@@ -131,23 +134,18 @@ def run_tick(
         return TickResult(False, cur, None, 0)
     next_mark = cur.mark if top is None else top
     delta = changed_since(source, change_col, cur.mark).select(*ring.columns)
+    own, stored = OwnFolders(spark), None
     if materialize_delta:
-        shared_dir(spark)
-        delta = delta.checkpoint(eager=True)
+        delta, stored = own.store(delta, "sync_delta")
     old = ring.read_slot(cur.slot) if cur.committed else ring.empty()
     # Slots the ring wrote itself hold distinct rows; slots of a base table
     # may not.
     old_distinct = (not cur.committed) or ring.owns(cur.slot)
-    new_slot = ring.next_slot(cur.slot)
     merged = merge_delta(delta, old, keys, ring.columns, distinct, old_distinct and distinct)
-    ring.write_slot(merged, new_slot)
-    new = log.append(new_slot, next_mark, note=trigger, batch_id=batch_id, after=cur)
-    if new is None:  # the cursor was moved meanwhile: start again from there
-        return run_tick(
-            spark, source, ring, log, keys, change_col, cursor_col, distinct,
-            materialize_delta, batch_id, trigger,
-        )
-    return TickResult(True, cur, new, n_source)
+    new = commit_slot(ring, log, merged, cur, next_mark, trigger, batch_id)
+    if stored:
+        own.remove(stored)
+    return TickResult(new is not None, cur, new, n_source)
 
 
 def plan_tick(
@@ -219,14 +217,12 @@ def rewind_cursor(log: CommitLog, slot: int, mark: int, slots: int = RING_SLOTS)
     """Point the sync at ``slot`` and ``mark`` by appending a commit row.
 
     The next tick reads this row and re-reads every source row with a change
-    time at or after ``mark``.  Old commit rows are never edited.
+    time at or after ``mark``.  A tick that is running commits nothing.  Old
+    commit rows are never edited.
     """
     if not 0 <= int(slot) < slots:
         raise ValueError(f"slot must lie in 0..{slots - 1}, got {slot}")
-    latest = log.latest()
-    if latest.committed and int(slot) == (latest.slot + 1) % slots:
-        raise ValueError(f"slot {slot} is the one that the next tick overwrites")
-    return log.append(int(slot), int(mark), note="rewind")
+    return log.append(int(slot), int(mark), note="rewind", folder=log.folder_of(slot))
 
 
 # The refresh statement of the device-profile warehouse: changed rows, plus the
@@ -257,6 +253,7 @@ def refresh_with_statement(
     cursor_col: str = CURSOR_COL,
     batch_id: int | None = None,
     trigger: str | None = None,
+    cursor: Cursor | None = None,
 ) -> TickResult:
     """Run a caller's refresh statement as one tick.
 
@@ -264,33 +261,35 @@ def refresh_with_statement(
     the whole ring as ``device_snapshots`` (or ``{ring}``); ``:old_slot``, ``:new_slot`` and ``:mark`` are bound as typed
     parameters, never spliced into the text.  Its rows are written into the
     new slot only, without duplicates, then the commit is appended.  A batch
-    that ``trigger`` has committed is skipped, and a cursor that moves
-    meanwhile starts the tick again, as in :func:`run_tick`.
+    that ``trigger`` has committed is skipped.
+
+    The source is stored for the length of the tick, as a statement may read it
+    several times and a live table changes in between.  The tick starts from
+    ``cursor``, by default the latest commit; if another commit has followed, it
+    commits nothing.
     """
-    cur = log.latest()
+    ring.log = log
+    cur = cursor or log.latest()
     if batch_id is not None and log.has_batch(batch_id, trigger):
         return TickResult(False, cur, None, -1)
+    own = OwnFolders(spark)
+    source, stored = own.store(source, "sync_source")
     n_source, top = source_summary(source, cursor_col)
-    if n_source == 0:
-        return TickResult(False, cur, None, 0)
-    new_slot = ring.next_slot(cur.slot)
-    rows = spark.sql(
-        "WITH device_profiles AS (SELECT * FROM {source}),"
-        f" device_snapshots AS (SELECT * FROM {{ring}}) SELECT * FROM ({statement})",
-        args={"old_slot": cur.slot, "new_slot": new_slot, "mark": cur.mark},
-        source=source,
-        ring=ring.read_all() if cur.committed else ring.empty(),
-    )
-    # A statement that already removes duplicates leaves its output hash
-    # partitioned on the columns, so this adds no shuffle.
-    ring.write_slot(rows.select(*ring.columns).distinct(), new_slot)
-    mark = cur.mark if top is None else top
-    new = log.append(new_slot, mark, note=trigger, batch_id=batch_id, after=cur)
-    if new is None:
-        return refresh_with_statement(
-            spark, statement, source, ring, log, cursor_col, batch_id, trigger
+    new = None
+    if n_source:
+        rows = spark.sql(
+            "WITH device_profiles AS (SELECT * FROM {source}),"
+            f" device_snapshots AS (SELECT * FROM {{ring}}) SELECT * FROM ({statement})",
+            args={"old_slot": cur.slot, "new_slot": ring.next_slot(cur.slot), "mark": cur.mark},
+            source=source,
+            ring=ring.read_all() if cur.committed else ring.empty(),
         )
-    return TickResult(True, cur, new, n_source)
+        # A statement that already removes duplicates leaves its output hash
+        # partitioned on the columns, so this adds no shuffle.
+        rows = rows.select(*ring.columns).distinct()
+        new = commit_slot(ring, log, rows, cur, cur.mark if top is None else top, trigger, batch_id)
+    own.remove(stored)
+    return TickResult(new is not None, cur, new, n_source)
 
 
 def start_sync(

@@ -6,7 +6,8 @@ change time, feed position); in update mode each micro-batch emits the current
 winner of every key it touched.  ``foreachBatch`` then writes the next ring
 slot (winners plus the old slot's rows for other keys, without duplicates)
 and appends a commit row that records the batch id, so a replayed batch is
-recognised and skipped.
+recognised and skipped.  If another commit, such as a rewind, comes first, the
+batch is applied anew to the slot that it names.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.ring import CommitLog, SnapshotRing
+from tidemark.plans.ring import CommitLog, SnapshotRing, commit_slot
 from tidemark.plans.sync import merge_delta
 from tidemark.schemas import DEVICE_KEY
 
@@ -60,6 +61,7 @@ def start_change_stream(
     most significant first (for example processing time, change time and
     feed position); it must include ``cursor_col``.
     """
+    ring.log = log
     columns = ring.columns
     winners = latest_changes(feed, keys, columns, ordering)
     # Commits name the stream and its checkpoint, so batch ids of a stream
@@ -77,14 +79,14 @@ def start_change_stream(
             ).first()
             if top["n"] == 0:
                 return
-            cur = log.latest()
-            old = ring.read_slot(cur.slot) if cur.committed else ring.empty()
-            owned = (not cur.committed) or ring.owns(cur.slot)
-            new_slot = ring.next_slot(cur.slot)
-            merged = merge_delta(batch, old, keys, columns, old_is_distinct=owned)
-            ring.write_slot(merged, new_slot)
-            mark = cur.mark if top["m"] is None else max(cur.mark, int(top["m"]))
-            log.append(new_slot, mark, note=tag, batch_id=batch_id)
+            committed = None
+            while committed is None:
+                cur = log.latest()
+                old = ring.read_slot(cur.slot) if cur.committed else ring.empty()
+                owned = (not cur.committed) or ring.owns(cur.slot)
+                merged = merge_delta(batch, old, keys, columns, old_is_distinct=owned)
+                mark = cur.mark if top["m"] is None else max(cur.mark, int(top["m"]))
+                committed = commit_slot(ring, log, merged, cur, mark, tag, batch_id)
         finally:
             batch.unpersist()
 

@@ -132,3 +132,10 @@ def test_stream_sliding_max_skips_batches_without_usable_rows(spark):
     assert q.exception() is None
     got = current_results(spark, f"{work}/state", "offset", "m")
     assert bag(got.collect()) == bag([(1, 2, 7), (1, 3, 9)])
+
+
+def test_sliding_stream_without_usable_events_gives_no_rows(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = spark.read.parquet(f"{small}/event_docs.parquet").limit(5)
+    events.withColumn("offset", F.lit(None).cast("long")).coalesce(1).write.parquet(f"{folder}/event_docs.parquet")
+    assert stream_jobs.stream_sliding_max(spark, folder).collect() == []

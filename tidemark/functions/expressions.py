@@ -55,3 +55,9 @@ def table_order() -> list[Column]:
         F.col("_metadata.file_path").alias("__file_path"),
         F.col("_metadata.row_index").alias("__row_index"),
     ]
+
+
+def row_digest(columns: list[str]) -> Column:
+    """A 128-bit digest of a row, equal for equal rows; null equals null."""
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))

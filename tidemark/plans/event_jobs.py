@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.asof import as_of
 from tidemark.operators.audits import enrichment_fanout as fanout
 from tidemark.operators.audits import unmatched_events as unmatched
 from tidemark.operators.partitioning import spread
@@ -26,11 +27,13 @@ from tidemark.plans.loads import (
     synthesize_events,
 )
 from tidemark.plans.refresh import start_refresh
+from tidemark.plans.segments import SegmentedTable
 from tidemark.schemas import (
     ACCOUNT_DOC_SCHEMA,
     ACTION_COLUMNS,
     BEHAVIOUR_COLUMNS,
     BEHAVIOUR_FIELDS,
+    DEVICE_SOURCE_SCHEMA,
     DICTIONARY_SCHEMA,
     ENRICH_ATTRIBUTES,
     EVENT_COLUMNS,
@@ -102,6 +105,57 @@ def export_enriched_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, path, WIDE_SCHEMA)
 
 
+# What an event gets from its device's profile at that time.
+STATE_COLUMNS = [
+    "sourceid", "process_time", "brandid", "browserid", "channelid", "mobileid", "osid", "pixelid",
+    "platformid",
+]
+STATE_SCHEMA = struct(EVENT_FIELDS + [(f.name, f.dataType) for f in DEVICE_SOURCE_SCHEMA if f.name in STATE_COLUMNS])
+
+AS_OF_EVENTS_SQL = """
+WITH e AS (SELECT *, row_number() OVER () AS n FROM event_docs),
+m AS (
+  SELECT DISTINCT e.n, {state}, RANK() OVER (PARTITION BY e.n ORDER BY c.process_time DESC) AS place
+  FROM e JOIN device_changes c ON c.productid = e.productid
+   AND c.deviceproductoffset = e."offset" AND c.process_time <= e.starttime
+)
+SELECT {event}, {taken} FROM e LEFT JOIN m ON m.n = e.n AND m.place = 1
+""".format(
+    state=", ".join(f"c.{c}" for c in STATE_COLUMNS),
+    taken=", ".join(f"m.{c}" for c in STATE_COLUMNS),
+    event=", ".join(f'e."{c}"' for c in EVENT_COLUMNS),
+)
+
+
+def enrich_events_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Add to every event its device's profile as it stood when the event
+    began, append the rows to a collection and return what it holds."""
+    changes = TableFolder(spark, folder).read("device_changes", DEVICE_SOURCE_SCHEMA)
+    changes = changes.select("productid", F.col("deviceproductoffset").alias("offset"), *STATE_COLUMNS)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = as_of(
+        _events(spark, folder), changes, ["productid", "offset"], "starttime", "process_time",
+        STATE_COLUMNS, tasks,
+    )
+    store = DocumentStore(spark, root=scratch_path(spark, "documents"), fmt="json")
+    store.append(project(rows, STATE_SCHEMA.fieldNames()), "events_as_of")
+    return project(store.read("events_as_of", STATE_SCHEMA), EVENT_COLUMNS + STATE_COLUMNS)
+
+
+def load_events_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the events one arrival day at a time into a table that merges small
+    loads; returns its segments.  Events without arrival time are the last load."""
+    events = _events(spark, folder)
+    day = business_day("updatetime")
+    loads = events.groupBy(day.alias("day")).count().orderBy(F.col("day").asc_nulls_last()).collect()
+    days = F.array(*[F.lit(row["day"]) for row in loads if row["day"] is not None]).cast("array<bigint>")
+    number = F.when(day.isNull(), F.size(days)).otherwise(F.array_position(days, day.cast("long")) - 1)
+    table = SegmentedTable(spark, scratch_path(spark, "event_loads"), events.schema)
+    table.load_backlog(events, number, [row["count"] for row in loads])
+    rows = [(s.first_load, s.last_load, s.level, s.n_rows) for s in table.segments()]
+    return spark.createDataFrame(rows, "first_load long, last_load long, level int, n_rows long")
+
+
 ENRICHMENT_FANOUT_SQL = """
 SELECT e."offset", e.n_events, COALESCE(p.n_profiles, 0) AS n_profiles,
        e.n_events * GREATEST(COALESCE(p.n_profiles, 0), 1) AS n_rows

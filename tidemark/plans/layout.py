@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tidemark.functions import all_keys_present, any_key_missing, row_digest
 from tidemark.operators.audits import key_violations
 from tidemark.sources.warehouse import (
     append_by_position,
@@ -164,6 +165,46 @@ def insert_keyed(
     return problems.limit(0)
 
 
+def build_keyed_table(
+    source: DataFrame,
+    name: str,
+    path: str,
+    rejected_path: str,
+    keys: list[str],
+    version: str,
+    level1: tuple[str, int],
+    level2: tuple[str, int],
+) -> None:
+    """Build a keyed table from rows that may hold several versions of a key.
+
+    Each key gets its row with the greatest ``version`` (null is the oldest);
+    exact copies count as one.  Where different rows share it the key is in
+    conflict and gets none.  Those rows, and rows with a null key part, go to a
+    Parquet folder with a ``reason``.  Fails, changing nothing, when ``name``
+    exists.
+
+    One aggregation, combined before the shuffle, finds the latest row and both
+    the greatest and the least digest among the latest; they differ only in a
+    conflict.
+    """
+    spark, columns = source.sparkSession, source.columns
+    create_hash_table(spark, name, source.schema, path, keys, level1, level2)
+    digest = row_digest(columns)
+    marked = source.where(all_keys_present(keys)).select(
+        *keys,
+        F.struct(F.col(version).alias("v"), digest["a"].alias("a"), digest["b"].alias("b")).alias("up"),
+        F.struct(F.col(version).alias("v"), F.bitwise_not(digest["a"]).alias("a"), F.bitwise_not(digest["b"]).alias("b")).alias("down"),
+        F.struct(*columns).alias("row"),
+    )
+    found = marked.groupBy(*keys).agg(F.max_by("row", "up").alias("row"), F.max("up").alias("up"), F.max("down").alias("down"))
+    alike = (F.col("up.a") == F.bitwise_not("down.a")) & (F.col("up.b") == F.bitwise_not("down.b"))
+    write_hashed(spark, found.where(alike).select("row.*"), name)
+    tied = found.where(~alike).select(*keys, F.col("up.v").alias("__latest"))
+    tied = source.join(tied, keys).where(F.col(version).eqNullSafe(F.col("__latest"))).select(*columns, F.lit("conflict").alias("reason"))
+    nulls = source.where(any_key_missing(keys)).select("*", F.lit("null_key").alias("reason"))
+    nulls.unionByName(tied).write.parquet(rejected_path)
+
+
 def copy_keyed_table(
     spark: SparkSession,
     source: DataFrame,

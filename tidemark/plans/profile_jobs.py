@@ -14,7 +14,13 @@ from tidemark.operators.audits import key_violations
 from tidemark.operators.audits import unmatched_codes
 from tidemark.operators.projections import preview, project, rekey
 from tidemark.operators.sets import shifted_copies
-from tidemark.plans.layout import create_hash_table, insert_keyed, lookup_hashed, write_hashed
+from tidemark.plans.layout import (
+    build_keyed_table,
+    create_hash_table,
+    insert_keyed,
+    lookup_hashed,
+    write_hashed,
+)
 from tidemark.plans.loads import publish_brand_matches as publish
 from tidemark.plans.loads import run_warehouse_load
 from tidemark.plans.refresh import start_refresh
@@ -199,14 +205,39 @@ AMPLIFIED_PROFILES_SQL = (
 
 def amplify_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Append shifted copies of the profiles to a keyed table; returns the
-    appended rows."""
-    profiles = _profiles(spark, folder)
-    name = unique_name("profile_grown")
-    create_empty_table(spark, name, profiles.schema, scratch_path(spark, name))
-    append_by_position(profiles, name)
-    copies = shifted_copies(profiles, "productid", AMPLIFY_COPIES, AMPLIFY_STEP)
-    append_by_position(project(copies, profiles.columns), name)
-    return copies
+    appended rows as stored.
+
+    Copies may repeat keys, which :func:`amplify_collisions` lists beforehand.
+    """
+    copies = shifted_copies(_profiles(spark, folder), "productid", AMPLIFY_COPIES, AMPLIFY_STEP)
+    name = _hash_twin(spark, folder)
+    write_hashed(spark, copies, name)
+    return project(spark.table(name), copies.columns)
+
+
+KEYED_PROFILES_SQL = """
+WITH known AS (
+  SELECT DISTINCT * FROM account_docs
+  WHERE productid IS NOT NULL AND "offset" IS NOT NULL AND accountoffset IS NOT NULL
+), ranked AS (
+  SELECT *, RANK() OVER key AS place, COUNT(*) OVER (
+           PARTITION BY productid, "offset", accountoffset, updatetime) AS n_tied
+  FROM known WINDOW key AS (
+    PARTITION BY productid, "offset", accountoffset ORDER BY updatetime DESC NULLS LAST)
+)
+SELECT * EXCLUDE (place, n_tied) FROM ranked WHERE place = 1 AND n_tied = 1
+"""
+
+
+def build_keyed_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the keyed profile table from the profile documents: the latest
+    version of each key, with unusable rows set aside."""
+    name = unique_name("profile_keyed")
+    build_keyed_table(
+        TableFolder(spark, folder).read("account_docs"), name, scratch_path(spark, name),
+        scratch_path(spark, f"{name}_rejected"), PROFILE_KEY, "updatetime", HASH_LEVEL1, HASH_LEVEL2,
+    )
+    return spark.table(name)
 
 
 AMPLIFY_COLLISIONS_SQL = """

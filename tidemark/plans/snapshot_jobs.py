@@ -10,7 +10,7 @@ the same results in plain SQL over the tables by name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import table_order
@@ -20,8 +20,16 @@ from tidemark.operators.projections import project
 from tidemark.plans.layout import compact_table, copy_keyed_table as copy_keyed
 from tidemark.plans.layout import write_range_layout
 from tidemark.plans.refresh import start_refresh
-from tidemark.plans.replay import replay_by_day
-from tidemark.plans.ring import RING_SLOTS, CommitLog, SnapshotRing
+from tidemark.plans.replay import day_of, replay_by_day
+from tidemark.plans.ring import (
+    INITIAL_MARK,
+    INITIAL_SLOT,
+    RING_SLOTS,
+    CommitLog,
+    Cursor,
+    SnapshotRing,
+)
+from tidemark.plans.spans import compare_with_source, life_spans, slot_rows, write_costs
 from tidemark.plans.sync import (
     DEVICE_REFRESH_STATEMENT,
     cursor_of,
@@ -332,6 +340,116 @@ def templated_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return ring.read_slot(result.new.slot)
 
 
+_AFTER_REWIND_SQL = """
+SELECT DISTINCT {cols} FROM device_profiles WHERE lastsessiontime >= {mark}
+UNION
+SELECT DISTINCT {cols} FROM {old} s WHERE NOT EXISTS (
+  SELECT 1 FROM device_profiles d WHERE d.lastsessiontime >= {mark}
+    AND d.productid = s.productid AND d.sourceid = s.sourceid
+    AND d.deviceproductoffset = s.deviceproductoffset)
+"""
+SYNC_THROUGH_REWIND_SQL = f"""
+WITH c AS (SELECT slot, mark FROM sync_commits ORDER BY seq DESC LIMIT 1 OFFSET 1),
+old AS (SELECT * FROM device_snapshots WHERE partitionid = (SELECT slot FROM c)),
+one AS ({_AFTER_REWIND_SQL.format(cols=_COLS, mark="(SELECT mark FROM c)", old="old")}),
+next AS (SELECT COALESCE(MAX(process_time), (SELECT mark FROM c)) AS mark FROM device_profiles),
+two AS ({_AFTER_REWIND_SQL.format(cols=_COLS, mark="(SELECT mark FROM next)", old="one")})
+SELECT *, CAST(((SELECT slot FROM c) + 2) % 10 AS INTEGER) AS partitionid FROM two
+"""
+
+
+def sync_through_rewind(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync with the refresh statement while an operator steps in: the commit
+    before the latest is restored during a tick, which then commits nothing, and
+    two more ticks go on from there.  Returns the slot of the latest commit."""
+    tables = DeviceTables(spark, folder)
+    ring, log = writable_ring(spark, tables)
+    running, earlier = log.latest(), log.back(1) or Cursor(0, INITIAL_SLOT, INITIAL_MARK, False)
+
+    def tick(batch_id: int, cursor: Cursor | None = None) -> None:
+        refresh_with_statement(
+            spark, DEVICE_REFRESH_STATEMENT, tables.profiles(), ring, log, batch_id=batch_id,
+            trigger="device_sync", cursor=cursor,
+        )
+
+    rewind_cursor(log, earlier.slot, earlier.mark)
+    tick(0, running)  # had begun before the rewind
+    tick(1)
+    tick(2)
+    return ring.read_slot(log.latest().slot)
+
+
+# ------------------------------------------------------------ series of ticks
+
+def _daily_ticks(changes: DataFrame, after: int | None = None) -> tuple[Column, list[int]]:
+    """The tick that each change is first seen by, and the mark that each tick
+    leaves: one tick for every day with a change later than ``after``."""
+    days = changes.groupBy(day_of("process_time").alias("day")).agg(F.max("process_time").alias("top"))
+    if after is not None:
+        days = days.where(F.col("top") > F.lit(after))
+    rows = days.where("day IS NOT NULL").orderBy("day").collect()
+    day = day_of("process_time")
+    ends = F.array(*[F.lit(row["day"]) for row in rows]).cast("array<bigint>")
+    return F.size(F.filter(ends, lambda end: end < day)) + 1, [row["top"] for row in rows]
+
+
+SERIES_SCHEMA = (
+    "feed string, tick long, slot int, mark long, n_source long, n_slot long, n_missing long, n_stale long"
+)
+
+
+def sync_tick_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a daily sync over the change feed from an empty ring and compare
+    every slot with a full reload, for the feed as it is and without late rows."""
+    given = DeviceTables(spark, folder).changes()
+    tick, tops = _daily_ticks(given)
+    if not tops:
+        return spark.createDataFrame([], SERIES_SCHEMA)
+    marks = [INITIAL_MARK, *tops[:-1]]
+    commits = [(i, (INITIAL_SLOT + i) % RING_SLOTS, top) for i, top in enumerate(tops, start=1)]
+    numbered = spark.createDataFrame(commits, "tick long, slot int, mark long")
+    results = []
+    for feed, changes in (
+        ("given", given),
+        ("on_time", given.withColumn("lastsessiontime", F.col("process_time"))),
+    ):
+        spans = life_spans(changes, DEVICE_KEY, DEVICE_COLUMNS, tick, marks, "process_time", "lastsessiontime")
+        path = scratch_path(spark, "life_spans")
+        spans.write.parquet(path)
+        spans = spark.read.schema(spans.schema).parquet(path)
+        work = scratch_path(spark, "ring")
+        log = CommitLog(spark, f"{work}/commits")
+        ring = SnapshotRing(spark, f"{work}/snapshots", log=log)
+        kept = {i: slot for i, slot, _ in commits[-RING_SLOTS:]}
+        version = ring.write_version(slot_rows(spans, DEVICE_COLUMNS, kept, SLOT_COLUMN))
+        log.append_rows([(i, slot, mark, feed, None, version) for i, slot, mark in commits])
+        counts = compare_with_source(spans, DEVICE_COLUMNS, len(tops))
+        results.append(numbered.join(counts, "tick").select(F.lit(feed).alias("feed"), "tick", "slot", "mark", "n_source", "n_slot", "n_missing", "n_stale"))
+    return results[0].unionByName(results[1])
+
+
+def slot_write_amplification(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily tick of the change feed, from the latest commit on: rows that
+    the new slot rewrites against rows that really changed."""
+    tables = DeviceTables(spark, folder)
+    cursor = cursor_of(tables.commits())
+    tick, tops = _daily_ticks(tables.changes(), cursor.mark)
+    schema = "tick long, slot int, n_delta long, n_written long, n_changed long, amplification double"
+    if not tops:
+        return spark.createDataFrame([], schema)
+    spans = life_spans(
+        tables.changes(), DEVICE_KEY, DEVICE_COLUMNS, tick, [cursor.mark, *tops[:-1]],
+        "process_time", "lastsessiontime", _current_slot(tables),
+    )
+    counts = write_costs(spans, DEVICE_COLUMNS, len(tops))
+    return counts.select(
+        "tick",
+        F.pmod(F.col("tick") + cursor.slot, F.lit(RING_SLOTS)).cast("int").alias("slot"),
+        "n_delta", "n_written", "n_changed",
+        F.try_divide(F.col("n_written").cast("double"), F.col("n_changed")).alias("amplification"),
+    )
+
+
 RESUMED_CURSOR_SQL = f"""
 SELECT seq, slot, mark, CAST((slot + 1) % 10 AS INTEGER) AS next_slot FROM {_CURSOR}
 """

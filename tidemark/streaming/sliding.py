@@ -22,6 +22,7 @@ retries are idempotent.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -161,8 +162,15 @@ def start_sliding_max_stream(
 
 
 def current_results(spark: SparkSession, work: str, group: str, out: str) -> DataFrame:
-    """Each window's value from the latest batch that wrote it."""
-    results = spark.read.parquet(f"{work}/results")
+    """Each window's value from the latest batch that wrote it; no rows while no
+    batch had a usable event."""
+    schema = f"{group} long, seq long, {out} long, {BATCH_COLUMN} int"
+    try:
+        results = spark.read.parquet(f"{work}/results")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        results = spark.createDataFrame([], schema)
     return results.groupBy(group, "seq").agg(
         F.max_by(F.col(out), F.col(BATCH_COLUMN)).alias(out)
     )

@@ -9,7 +9,7 @@ tables by name; the tests compare the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.asof import as_of
@@ -19,6 +19,7 @@ from tidemark.operators.partitioning import spread
 from tidemark.operators.projections import assign_ids, drop_columns, project
 from tidemark.operators.ranking import kth_largest, sliding_max, top_k
 from tidemark.operators.retention import retention
+from tidemark.operators.sessions import sessions
 from tidemark.plans.loads import (
     brand_codes,
     enrich_events,
@@ -26,6 +27,7 @@ from tidemark.plans.loads import (
     run_warehouse_load,
     synthesize_events,
 )
+from tidemark.plans.numbering import NumberedRows
 from tidemark.plans.refresh import start_refresh
 from tidemark.plans.segments import SegmentedTable
 from tidemark.schemas import (
@@ -142,20 +144,64 @@ def enrich_events_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return project(store.read("events_as_of", STATE_SCHEMA), EVENT_COLUMNS + STATE_COLUMNS)
 
 
-def load_events_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the events one arrival day at a time into a table that merges small
-    loads; returns its segments.  Events without arrival time are the last load."""
-    events = _events(spark, folder)
+def _arrival_loads(events: DataFrame) -> tuple[Column, list[int]]:
+    """The number of each event's daily load and the events of each load, by
+    arrival day; events without arrival time are the last load."""
     day = business_day("updatetime")
     loads = events.groupBy(day.alias("day")).count().orderBy(F.col("day").asc_nulls_last()).collect()
     days = F.array(*[F.lit(row["day"]) for row in loads if row["day"] is not None]).cast("array<bigint>")
     number = F.when(day.isNull(), F.size(days)).otherwise(F.array_position(days, day.cast("long")) - 1)
+    return number, [row["count"] for row in loads]
+
+
+def load_events_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the events one arrival day at a time into a table that merges small
+    loads; returns its segments."""
+    events = _events(spark, folder)
+    number, sizes = _arrival_loads(events)
     table = SegmentedTable(spark, scratch_path(spark, "event_loads"), events.schema)
-    table.load_backlog(events, number, [row["count"] for row in loads])
+    table.load_backlog(events, number, sizes)
     rows = [(s.first_load, s.last_load, s.level, s.n_rows) for s in table.segments()]
     return spark.createDataFrame(rows, "first_load long, last_load long, level int, n_rows long")
 
 
+def index_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every event a permanent number, each arrival day's above those of
+    the days before it."""
+    events = _events(spark, folder)
+    number, _ = _arrival_loads(events)
+    numbered = NumberedRows(spark, scratch_path(spark, "numbered_events"), events.schema)
+    numbered.add(events, number)
+    return numbered.read()
+
+
+SESSION_GAP_MS = 30 * 60_000
+
+SESSIONS_SQL = f"""
+WITH e AS (
+  SELECT productid, "offset", starttime, starttime - LAG(starttime) OVER device AS pause
+  FROM (SELECT DISTINCT * FROM event_docs)
+  WHERE productid IS NOT NULL AND "offset" IS NOT NULL AND starttime IS NOT NULL
+  WINDOW device AS (PARTITION BY productid, "offset" ORDER BY starttime)
+), s AS (
+  SELECT *, SUM(CASE WHEN pause <= {SESSION_GAP_MS} THEN 0 ELSE 1 END) OVER (
+    PARTITION BY productid, "offset" ORDER BY starttime) AS session FROM e
+)
+SELECT productid, "offset", MIN(starttime) AS sessionstarttime,
+       MAX(starttime) - MIN(starttime) AS sessionduration, COUNT(*) AS n_events
+FROM s GROUP BY productid, "offset", session
+"""
+
+
+def build_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Group each device's events into sessions with pauses of up to 30 minutes."""
+    found = sessions(_events(spark, folder), ["productid", "offset"], "starttime", SESSION_GAP_MS)
+    return found.select(
+        "productid", "offset", F.col("started").alias("sessionstarttime"),
+        (F.col("ended") - F.col("started")).alias("sessionduration"), "n_events",
+    )
+
+
 ENRICHMENT_FANOUT_SQL = """
 SELECT e."offset", e.n_events, COALESCE(p.n_profiles, 0) AS n_profiles,
        e.n_events * GREATEST(COALESCE(p.n_profiles, 0), 1) AS n_rows

@@ -21,11 +21,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidemark.functions import all_keys_present, any_key_missing, row_digest
 from tidemark.operators.audits import key_violations
+from tidemark.sources.storage import OwnFolders
 from tidemark.sources.warehouse import (
     append_by_position,
     create_empty_table,
     create_view,
     drop_table,
+    overwrite_rows,
     rename_table,
     table_exists,
     table_properties,
@@ -116,8 +118,9 @@ def _has_hash(spark: SparkSession, name: str) -> bool:
     return HASH_PROPERTY in table_properties(spark, name)
 
 
-def write_hashed(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Append rows to a hash-laid-out table, computing the layout column.
+def write_hashed(spark: SparkSession, df: DataFrame, name: str, overwrite: bool = False) -> None:
+    """Append rows to a hash-laid-out table, computing the layout column, or
+    replace all its rows.
 
     Rows are first brought together by hash group and bucket, so the number of
     files does not grow with the number of write tasks; a group too big for one
@@ -130,7 +133,24 @@ def write_hashed(spark: SparkSession, df: DataFrame, name: str) -> None:
         hash_group(F.col(col1), n1).alias(group),
         F.pmod(F.hash(col2), F.lit(n2)).alias("__bucket"),
     )
-    append_by_position(placed.hint("rebalance", group, "__bucket").drop("__bucket"), rows_table(name))
+    placed = placed.hint("rebalance", group, "__bucket").drop("__bucket")
+    if overwrite:
+        overwrite_rows(placed, rows_table(name))
+    else:
+        append_by_position(placed, rows_table(name))
+
+
+def stored_near(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Rows of a hash-laid-out table in the hash groups that ``df`` touches.
+
+    There are at most as many groups as the table has, so they are named in the
+    plan and the scan skips all other folders.
+    """
+    (col1, n1), _ = hash_levels(spark, name)
+    stored, group = spark.table(rows_table(name)), hash_group_column(col1)
+    own = hash_group(F.col(col1).cast(stored.schema[col1].dataType), n1)
+    touched = [row[0] for row in df.select(own.alias(group)).distinct().collect()]
+    return stored.where(F.col(group).isin(touched)).drop(group)
 
 
 def lookup_hashed(spark: SparkSession, name: str, value) -> DataFrame:
@@ -154,11 +174,12 @@ def insert_keyed(
     """
     keys = keys or primary_key(spark, name)
     existing = spark.table(name)
-    problems = key_violations(df, keys, existing)
+    hashed = _has_hash(spark, name)
+    problems = key_violations(df, keys, stored_near(spark, df, name) if hashed else existing)
     found = problems.limit(1).collect()
     if found:
         return problems
-    if _has_hash(spark, name):
+    if hashed:
         write_hashed(spark, df, name)
     else:
         append_by_position(df.select(*existing.columns), name)
@@ -182,14 +203,23 @@ def build_keyed_table(
     conflict and gets none.  Those rows, and rows with a null key part, go to a
     Parquet folder with a ``reason``.  Fails, changing nothing, when ``name``
     exists.
+    """
+    spark = source.sparkSession
+    create_hash_table(spark, name, source.schema, path, keys, level1, level2)
+    latest, rejected = latest_versions(source, keys, version)
+    write_hashed(spark, latest, name)
+    rejected.write.parquet(rejected_path)
+
+
+def latest_versions(source: DataFrame, keys: list[str], version: str) -> tuple[DataFrame, DataFrame]:
+    """The latest row of each key, and the rows that cannot be used, with a
+    ``reason``: see :func:`build_keyed_table`.
 
     One aggregation, combined before the shuffle, finds the latest row and both
     the greatest and the least digest among the latest; they differ only in a
     conflict.
     """
-    spark, columns = source.sparkSession, source.columns
-    create_hash_table(spark, name, source.schema, path, keys, level1, level2)
-    digest = row_digest(columns)
+    columns, digest = source.columns, row_digest(source.columns)
     marked = source.where(all_keys_present(keys)).select(
         *keys,
         F.struct(F.col(version).alias("v"), digest["a"].alias("a"), digest["b"].alias("b")).alias("up"),
@@ -198,11 +228,30 @@ def build_keyed_table(
     )
     found = marked.groupBy(*keys).agg(F.max_by("row", "up").alias("row"), F.max("up").alias("up"), F.max("down").alias("down"))
     alike = (F.col("up.a") == F.bitwise_not("down.a")) & (F.col("up.b") == F.bitwise_not("down.b"))
-    write_hashed(spark, found.where(alike).select("row.*"), name)
     tied = found.where(~alike).select(*keys, F.col("up.v").alias("__latest"))
-    tied = source.join(tied, keys).where(F.col(version).eqNullSafe(F.col("__latest"))).select(*columns, F.lit("conflict").alias("reason"))
+    tied = source.join(tied, keys).where(F.col(version).eqNullSafe(F.col("__latest")))
     nulls = source.where(any_key_missing(keys)).select("*", F.lit("null_key").alias("reason"))
-    nulls.unionByName(tied).write.parquet(rejected_path)
+    return found.where(alike).select("row.*"), nulls.unionByName(tied.select(*columns, F.lit("conflict").alias("reason")))
+
+
+def merge_keyed(spark: SparkSession, name: str, updates: DataFrame, version: str, rejected_path: str) -> None:
+    """Bring a keyed table up to date: the latest row of each key in ``updates``
+    replaces the stored one if its ``version`` is greater.
+
+    Unusable rows of ``updates`` go to ``rejected_path`` with a ``reason``.
+    Merging the same rows again changes nothing.
+    """
+    keys, stored = primary_key(spark, name), spark.table(name)
+    latest, rejected = latest_versions(updates.select(*stored.columns), keys, version)
+    rejected.write.parquet(rejected_path)
+    both = stored.withColumn("__stored", F.lit(1)).unionByName(latest.withColumn("__stored", F.lit(0)))
+    best = F.max_by(F.struct(*stored.columns), F.struct(version, "__stored"))
+    merged = both.groupBy(*keys).agg(best.alias("row")).select("row.*")
+    # The table is read to its end before its rows are replaced.
+    own = OwnFolders(spark)
+    merged, folder = own.store(merged, "merged")
+    write_hashed(spark, merged, name, overwrite=True)
+    own.remove(folder)
 
 
 def copy_keyed_table(

@@ -19,6 +19,7 @@ from tidemark.plans.layout import (
     create_hash_table,
     insert_keyed,
     lookup_hashed,
+    merge_keyed,
     write_hashed,
 )
 from tidemark.plans.loads import publish_brand_matches as publish
@@ -240,6 +241,25 @@ def build_keyed_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
+def merge_staged_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the keyed profile table up to date with text-staged profiles;
+    values that do not convert and unusable rows are set aside."""
+    tables, name = TableFolder(spark, folder), unique_name("profile_keyed")
+    stored = project(tables.read("account_docs"), PROFILE_SCHEMA.fieldNames())
+    build_keyed_table(
+        stored, name, scratch_path(spark, name), scratch_path(spark, f"{name}_rejected"),
+        PROFILE_KEY, "updatetime", HASH_LEVEL1, HASH_LEVEL2,
+    )
+    staged.load_skip_bad(
+        tables.read("staged_profiles"),
+        PROFILE_SCHEMA,
+        ["source_file", "line_no"],
+        lambda good: merge_keyed(spark, name, good, "updatetime", scratch_path(spark, f"{name}_unusable")),
+        scratch_path(spark, f"{name}_values"),
+    )
+    return spark.table(name)
+
+
 AMPLIFY_COLLISIONS_SQL = """
 SELECT productid, "offset", accountoffset, COUNT(*) AS n_rows FROM (
   SELECT CAST(productid + 10 * i AS INTEGER) AS productid, "offset", accountoffset

@@ -217,14 +217,18 @@ class WordEncoder:
 
 def write_files(folder: str, encoders, end_id: int):
     """Task function: encode sorted documents into one file; a row per document
-    tells its file and place there.  ``encoders`` is a broadcast encoder, which
-    a Python worker keeps from task to task with the words it has learned."""
+    tells its file and place there.  ``encoders`` is a broadcast dictionary with
+    the tokenizer's ``definition``.  A Python worker keeps it from task to task,
+    and in it the encoder that it makes of it, with the words it has learned."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
         store, base = fs.FileSystem.from_uri(folder)
-        name, encoder, total = f"{uuid.uuid4().hex}.tokens", encoders.value, 0
+        known = encoders.value
+        if "encoder" not in known:
+            known["encoder"] = WordEncoder(known["definition"])
+        name, encoder, total = f"{uuid.uuid4().hex}.tokens", known["encoder"], 0
         writer = stream = None
         for batch in batches:
             if not len(batch):
@@ -262,7 +266,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, *, end_id: i
     (null first), each followed by ``end_id``; a null or empty text is that id
     alone.  Returns the index: ``doc_id``, ``file`` and ``place`` in the file.
     """
-    encoders = docs.sparkSession.sparkContext.broadcast(WordEncoder(Path(tokenizer).read_text()))
+    encoders = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text()})
     kind = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     written = ordered.mapInArrow(write_files(folder, encoders, end_id), f"doc_id {kind}, file string, place long")

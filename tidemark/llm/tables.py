@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path
@@ -12,6 +15,24 @@ from tidemark.session import scratch_path
 SMALL_ROWS = 200_000
 
 
+#: Texts are handed to Python in batches of about this many bytes.  Spark's
+#: default of 10,000 rows takes hundreds of MB beside the heap when texts are long.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_transfers(spark: SparkSession) -> Iterator[None]:
+    """Run jobs with batches of ``BATCH_BYTES``; the session's own setting is
+    put back afterwards."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def stored(table: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``table`` to the shared folder and read it from there.
 

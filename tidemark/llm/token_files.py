@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import words as W
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import small_transfers, stored
 from tidemark.session import scratch_path
 
 MAGIC = b"TMID"
@@ -270,7 +270,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, *, end_id: i
     kind = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     written = ordered.mapInArrow(write_files(folder, encoders, end_id), f"doc_id {kind}, file string, place long")
-    index = stored(written, "token_index")
+    with small_transfers(docs.sparkSession):
+        index = stored(written, "token_index")
     encoders.destroy()
     return index
 

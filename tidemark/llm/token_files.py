@@ -154,6 +154,10 @@ def split_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return starts[kept], ends[kept], ~whole[word][kept]
 
 
+#: Texts encoded together; hashing them takes some fifty times as much memory.
+ENCODED_BYTES = 1 << 20
+
+
 class WordEncoder:
     """Encode texts with a tokenizer that never joins words across white space.
 
@@ -237,7 +241,7 @@ def write_files(folder: str, encoders, end_id: int):
                 store.create_dir(base, recursive=True)
                 stream = store.open_output_stream(f"{base}/{name}")
                 writer = TokenWriter(stream)
-            for start, end, _, _ in W.slices(batch.column("text"), 4 << 20):
+            for start, end, _, _ in W.slices(batch.column("text"), ENCODED_BYTES):
                 ids, counts = encoder.encode(batch.column("text").slice(start, end - start))
                 places = np.cumsum(counts)
                 writer.add(np.insert(ids, places, np.uint32(end_id)), counts + 1)

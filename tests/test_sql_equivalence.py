@@ -29,6 +29,7 @@ CASES = [
     (ev.enrich_on_profile_key, ev.PROFILE_KEY_ENRICHED_SQL),
     (ev.event_day_mismatch, ev.EVENT_DAY_MISMATCH_SQL),
     (ev.build_sessions, ev.SESSIONS_SQL),
+    (ev.conversion_funnel, ev.CONVERSION_FUNNEL_SQL),
     (ev.enrich_events_as_of, ev.AS_OF_EVENTS_SQL),
     (pr.build_keyed_profiles, pr.KEYED_PROFILES_SQL),
     (sn.sync_through_rewind, sn.SYNC_THROUGH_REWIND_SQL),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.asof import as_of
 from tidemark.operators.audits import enrichment_fanout as fanout
 from tidemark.operators.audits import unmatched_events as unmatched
+from tidemark.operators.funnel import funnel, steps_reached
 from tidemark.operators.partitioning import spread
 from tidemark.operators.projections import assign_ids, drop_columns, project
 from tidemark.operators.ranking import kth_largest, sliding_max, top_k
@@ -202,6 +203,42 @@ def build_sessions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+FUNNEL_STEPS = ["app_launch", "add_to_cart", "checkout", "pay_success"]
+FUNNEL_WINDOW_MS = 14 * 86_400_000
+
+CONVERSION_FUNNEL_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT productid, "offset" AS device, starttime AS t,
+         lower(trim(event, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS step
+  FROM event_docs WHERE productid IS NOT NULL AND "offset" IS NOT NULL AND starttime IS NOT NULL
+), s1 AS (SELECT productid, device, t, t AS t1 FROM e WHERE step = '{FUNNEL_STEPS[0]}'
+), s2 AS (SELECT DISTINCT e.productid, e.device, e.t, t1 FROM e JOIN s1 USING (productid, device)
+  WHERE step = '{FUNNEL_STEPS[1]}' AND e.t > s1.t AND e.t - t1 <= {FUNNEL_WINDOW_MS}
+), s3 AS (SELECT DISTINCT e.productid, e.device, e.t, t1 FROM e JOIN s2 USING (productid, device)
+  WHERE step = '{FUNNEL_STEPS[2]}' AND e.t > s2.t AND e.t - t1 <= {FUNNEL_WINDOW_MS}
+), s4 AS (SELECT DISTINCT e.productid, e.device, e.t, t1 FROM e JOIN s3 USING (productid, device)
+  WHERE step = '{FUNNEL_STEPS[3]}' AND e.t > s3.t AND e.t - t1 <= {FUNNEL_WINDOW_MS}
+), reached AS (
+  SELECT 1 AS step_no, productid, device FROM s1 UNION SELECT 2, productid, device FROM s2
+  UNION SELECT 3, productid, device FROM s3 UNION SELECT 4, productid, device FROM s4
+), steps AS (SELECT unnest({FUNNEL_STEPS}) AS step, unnest([1, 2, 3, 4]) AS step_no)
+SELECT p.productid, s.step_no, s.step, COUNT(r.device) AS n_devices,
+       COUNT(r.device) / p.launched AS rate
+FROM (SELECT productid, COUNT(*) AS launched FROM reached WHERE step_no = 1 GROUP BY productid) p
+CROSS JOIN steps s LEFT JOIN reached r ON r.productid = p.productid AND r.step_no = s.step_no
+GROUP BY p.productid, p.launched, s.step_no, s.step
+"""
+
+
+def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, how many devices get from launching the app to paying,
+    step by step, in order and within 14 days."""
+    reached = steps_reached(
+        _events(spark, folder), ["productid", "offset"], "starttime", "event", FUNNEL_STEPS, FUNNEL_WINDOW_MS
+    )
+    return funnel(reached, "productid", FUNNEL_STEPS)
+
+
 ENRICHMENT_FANOUT_SQL = """
 SELECT e."offset", e.n_events, COALESCE(p.n_profiles, 0) AS n_profiles,
        e.n_events * GREATEST(COALESCE(p.n_profiles, 0), 1) AS n_rows

@@ -43,6 +43,7 @@ from tidemark.sources import staged
 from tidemark.sources.documents import DocumentStore
 from tidemark.sources.folder import TableFolder
 from tidemark.sources.jdbc import read_table
+from tidemark.sources.storage import OwnFolders
 from tidemark.sources.warehouse import append_by_position, create_empty_table
 
 # Hash layout of the keyed profile table: product into 4 groups, device into 8.
@@ -91,17 +92,18 @@ PROFILE_LOAD_SQL = f"SELECT {_quoted(PROFILE_COLUMNS)} FROM account_docs"
 
 
 def load_profile_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse load of kind profile; returns the rows appended to the table."""
+    """Warehouse load of kind profile; returns the rows appended to the table.
+
+    The documents are scanned once, into a stored copy of the columns to load:
+    both the brand matches and the table are written from it.
+    """
     store = DocumentStore(spark, root=scratch_path(spark, "documents"), fmt="json")
     name = unique_name("profile")
     create_empty_table(spark, name, PROFILE_SCHEMA, scratch_path(spark, name))
-    docs = project(_profiles(spark, folder), PROFILE_COLUMNS).persist()
-    try:
-        run_warehouse_load(
-            store, docs, _dictionary(spark, folder), "profile", name, "brand_matches"
-        )
-    finally:
-        docs.unpersist()
+    folders = OwnFolders(spark)
+    docs, copy = folders.store(project(_profiles(spark, folder), PROFILE_COLUMNS), "profile_load")
+    run_warehouse_load(store, docs, _dictionary(spark, folder), "profile", name, "brand_matches")
+    folders.remove(copy)
     return spark.table(name)
 
 

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import sent
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: A source is cut into at most this many shards; they grow beyond that.
-MOST_SHARDS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -99,12 +97,14 @@ def plan_mix(
     ``taken`` (words the mix takes, repeats counted), and with the position and
     quota that ``take_words`` needs (``__`` columns).  No document gives more
     than ``most`` times its size, a null source is a source of its own, and the
-    same rows give the same mix on every run.
+    same rows give the same mix on every run.  Repeated rows count and are taken
+    like any others.  Columns of ``docs`` that have the name of an added one are
+    replaced; ``mix_texts`` keeps them.
     """
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = docs.drop("source_size", "target", "taken").withColumn("size", word_count(F.col("text")))
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     count = F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_words))
-    sources = sent(sources.withColumn("__shards", F.least(F.lit(MOST_SHARDS), count)), "sources")
+    sources = sent(sources.withColumn("__shards", count), "sources")
     renamed = sources.withColumnRenamed("source", "__source")
     dealt = sized.join(renamed, sized["source"].eqNullSafe(renamed["__source"])).withColumn(
         "__shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("__shards"))
@@ -171,3 +171,16 @@ def take_words(planned: DataFrame) -> DataFrame:
     cut = copies.withColumn("__kept", kept).where(F.size("__kept") > 0)
     whole = F.size("__kept") == F.col("size")
     return cut.withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join("__kept", " ")))
+
+
+def mix_texts(docs: DataFrame, **options) -> DataFrame:
+    """The mix as rows of ``docs``, each text cut to the words taken.
+
+    ``options`` are those of ``plan_mix``.  All other columns keep their values,
+    whatever their names.
+    """
+    used = ["doc_id", "source", "text"]
+    others = [c for c in docs.columns if c not in used]
+    kept = F.struct(F.lit(0), *[docs[f"`{c}`"] for c in others]).alias("__others")
+    taken = take_words(plan_mix(docs.select(*used, kept), **options))
+    return taken.select(*[F.col(c) if c in used else F.col("__others").getField(c).alias(c) for c in docs.columns])

@@ -41,9 +41,8 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The texts that the mix takes; what it takes twice comes in two rows."""
-    taken = mixing.take_words(mixing.plan_mix(docs))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return taken.withColumn("n_chars", length).select(*docs.columns)
+    return mixing.mix_texts(docs).withColumn("n_chars", length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

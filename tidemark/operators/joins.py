@@ -81,22 +81,24 @@ def hot_keys(
     exceed it, so the result is small and may be broadcast; ``None`` when no
     key is that large.
     """
-    counts = (
-        df.where(_all_present(keys))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > F.lit(rows_per_task))
-    )
-    top = counts.collect()
+    counts = df.where(_all_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    return hot_counts(counts, keys, "__n", rows_per_task)
+
+
+def hot_counts(
+    counts: DataFrame, keys: list[str], count: str, rows_per_task: int
+) -> DataFrame | None:
+    """:func:`hot_keys` from a table that already has each key's row ``count``."""
+    top = counts.where(F.col(count) > F.lit(rows_per_task)).select(*keys, count).collect()
     if not top:
         return None
-    spark = df.sparkSession
+    spark = counts.sparkSession
     rows = [
-        tuple(r[k] for k in keys) + (int(math.ceil(r["__n"] / rows_per_task)),)
+        tuple(r[k] for k in keys) + (int(math.ceil(r[count] / rows_per_task)),)
         for r in top
     ]
     schema = StructType(
-        list(df.select(*keys).schema.fields) + [StructField(_SALTS, IntegerType(), False)]
+        list(counts.select(*keys).schema.fields) + [StructField(_SALTS, IntegerType(), False)]
     )
     return spark.createDataFrame(rows, schema)
 

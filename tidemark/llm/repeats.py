@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import words as W
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import HOT_ROWS, join_counted, stored
 
 ROUNDS = 8
 #: Symbols of so many words are not joined further.
@@ -187,7 +187,14 @@ def cut_windows(size: int):
     return cut
 
 
-def find_repeats(docs: DataFrame, *, size: int = 50) -> DataFrame:
+def _repeated(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The ``keys`` that rows of several documents have, with the smallest
+    ``doc_id`` and the number of rows."""
+    found = rows.groupBy(*keys).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n"))
+    return stored(found.where("low < high").drop("high"), name)
+
+
+def find_repeats(docs: DataFrame, *, size: int = 50, split_rows: int = HOT_ROWS) -> DataFrame:
     """Find what each text of ``docs`` (``doc_id``, ``text``) repeats from
     documents with a smaller ``doc_id``.
 
@@ -198,6 +205,8 @@ def find_repeats(docs: DataFrame, *, size: int = 50) -> DataFrame:
     (of the kept words, joined by one space).  Null and empty texts have no
     words; a row without ``doc_id`` keeps everything and removes nothing
     elsewhere; rows that share a ``doc_id`` do not remove each other's words.
+    A passage that stands in more than ``split_rows`` places, and in more than a
+    task's share, is compared by several tasks.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     key = ["doc_id", "text_key"]
@@ -216,15 +225,15 @@ def find_repeats(docs: DataFrame, *, size: int = 50) -> DataFrame:
 
     # Whole copies of an earlier text are settled; the others are searched.
     places = long.join(copies, key, "left_anti").select(*key, "open", F.posexplode("symbols").alias("place", "symbol"))
-    shared = places.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    hits = places.join(shared.select("symbol"), "symbol").groupBy(*key).agg(F.collect_set("place").alias("shared"))
+    shared = _repeated(places, ["symbol"], "shared_symbols").drop("low")
+    hits = join_counted(places, shared, ["symbol"], least=split_rows).groupBy(*key).agg(F.collect_set("place").alias("shared"))
     opened = long.where("open").join(copies, key, "left_anti").select(*key, F.array().cast("array<int>").alias("shared"))
     hits = hits.unionByName(opened).groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared"))
     searched = stored(rows.join(hits, key), "searched_texts")
 
     windows = searched.mapInArrow(list_windows(size), f"hash_a long, hash_b int, doc_id {kind}, text_key long, start int")
-    earliest = windows.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    repeated = windows.join(earliest.where("low < high"), ["hash_a", "hash_b"]).where("doc_id > low")
+    window = ["hash_a", "hash_b"]
+    repeated = join_counted(windows, _repeated(windows, window, "repeated_windows"), window, least=split_rows).where("doc_id > low")
     starts = repeated.groupBy(*key).agg(F.collect_set("start").alias("starts"))
     cut = searched.select(*key, "text").join(starts, key).dropDuplicates(key).mapInArrow(
         cut_windows(size), f"doc_id {kind}, text_key long, n_removed long, kept_sha256 string, removed array<long>"

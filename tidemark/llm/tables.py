@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import hot_counts, salted_join
 from tidemark.session import scratch_path
 
 #: Tables of up to this many short rows are sent to every task.
@@ -51,6 +52,23 @@ def sent(table: DataFrame, name: str) -> DataFrame:
     return F.broadcast(table) if table.count() <= SMALL_ROWS else table
 
 
+#: A key with fewer rows than this is never split over tasks.
+HOT_ROWS = 1 << 20
+
+
+def join_counted(rows: DataFrame, found: DataFrame, keys: list[str], *, least: int = HOT_ROWS) -> DataFrame:
+    """Inner join of ``rows`` to the stored table ``found``, which has one row
+    for each of its ``keys`` and, as ``n``, how many of ``rows`` have it.
+
+    Keys with more than a task's even share of the rows, and at least ``least``,
+    are split over several tasks.  There are fewer of them than tasks.
+    """
+    total = found.agg(F.sum("n")).first()[0] or 0
+    hot = hot_counts(found, keys, "n", max(least, total // rows.sparkSession.sparkContext.defaultParallelism))
+    found = found.drop("n")
+    return rows.join(found, keys) if hot is None else salted_join(rows, found, keys, "inner", hot)
+
+
 def bit_count(rows: int, most: int) -> int:
     """Bits of a map of ``rows`` hashes: 64 for each or more, at most ``2**most``."""
     return 1 << min(max((64 * rows).bit_length(), 18), most)

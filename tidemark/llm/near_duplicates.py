@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import words as W
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import likely, sent, stored
+from tidemark.llm.tables import join_counted, likely, sent, stored
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
@@ -200,15 +200,16 @@ def link_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80)
     sketches = stored(sketches, "sketches")
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     digest = ["digest_a", "digest_b", "n_shingles"]
-    classes = usable.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    copies = usable.select("doc_id", *digest).join(classes.where("copies > 1"), digest)
+    classes = usable.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    copies = join_counted(usable.select("doc_id", *digest), stored(classes.where("n > 1"), "classes"), digest)
     copies = copies.where("doc_id <> first").select(F.col("doc_id").alias("other"), F.col("first").alias("node"))
     copies = stored(copies, "copies")
 
     firsts = usable.join(copies.select(F.col("other").alias("doc_id")), "doc_id", "left_anti")
     members = firsts.select("doc_id", F.col("n_shingles").alias("size"), "bits_a", "bits_b", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last")).where("node < last")
-    buckets = stored(members.join(shared.select("bucket", "node"), "bucket"), "buckets")
+    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
+    shared = stored(shared.where("node < last").drop("last"), "shared_buckets")
+    buckets = stored(join_counted(members, shared, ["bucket"]), "buckets")
 
     near, far = buckets.where("doc_id = node").alias("a"), buckets.where("doc_id <> node").alias("b")
     pairs = near.join(far, (F.col("a.bucket") == F.col("b.bucket")) & _plausible(percent))

@@ -219,8 +219,8 @@ def find_repeats(docs: DataFrame, *, size: int = 50, split_rows: int = HOT_ROWS)
         "symbols",
     )
     long = named.where((F.col("n_words") >= size) & F.col("doc_id").isNotNull())
-    firsts = long.groupBy("sha256").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = long.select(*key, "sha256").join(firsts, "sha256").where("doc_id > first").select(*key).distinct()
+    copied = _repeated(long, ["sha256"], "copied_texts")
+    copies = join_counted(long.select(*key, "sha256"), copied, ["sha256"], least=split_rows).where("doc_id > low").select(*key).distinct()
     copies = stored(copies, "whole_copies")
 
     # Whole copies of an earlier text are settled; the others are searched.

@@ -249,7 +249,8 @@ def test_sliding_max_true_maximum(spark):
     assert bag(out.collect()) == bag([(1, 2, 7), (1, 3, 4)])
 
 
-def test_sliding_max_across_blocks_and_partitions(spark):
+@pytest.mark.parametrize("split_rows", [1, 150, 10_000])
+def test_sliding_max_across_blocks_and_partitions(spark, split_rows):
     import random
 
     rnd = random.Random(5)
@@ -259,7 +260,9 @@ def test_sliding_max_across_blocks_and_partitions(spark):
     ]
     df = spark.createDataFrame(rows, "g long, t long, v long").repartition(7)
     k = 4
-    out = sliding_max(df, ["g"], [F.col("t"), F.col("v")], "v", k, out="m", block_rows=5)
+    out = sliding_max(
+        df, ["g"], [F.col("t"), F.col("v")], "v", k, out="m", block_rows=5, split_rows=split_rows
+    )
     want = []
     for g in {r[0] for r in rows}:
         vals = [v for _, _, v in sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import hot_counts
 from tidemark.session import shared_dir
 
 _ROW_ID = "__row_id"
@@ -108,6 +109,7 @@ def sliding_max(
     out: str = "max_value",
     seq: str = "seq",
     block_rows: int = 1 << 16,
+    split_rows: int = 1 << 24,
 ) -> DataFrame:
     """Maximum of ``value`` over every k consecutive rows of each group.
 
@@ -115,10 +117,48 @@ def sliding_max(
     of the window's last row.  A group with fewer than k rows gives nothing.
     Rows with a null group part or value must be removed by the caller, since
     they have no place in the order.  Project ``df`` to the group, order and
-    value columns first so that only those are sorted and checkpointed.
+    value columns first so that only those are shuffled.
+
+    Groups of more than ``split_rows`` rows are numbered by :func:`positions`
+    and split into blocks of ``block_rows``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    rows = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
+    busy = hot_counts(rows, group, "__n", split_rows)
+    if busy is None:
+        return _sliding_by_group(df, group, order, value, k, out, seq)
+    busy = F.broadcast(busy.select(*group))
+    return _sliding_by_group(
+        df.join(busy, group, "left_anti"), group, order, value, k, out, seq
+    ).unionByName(
+        _sliding_by_block(
+            df.join(busy, group, "left_semi"), group, order, value, k, out, seq, block_rows
+        )
+    )
+
+
+def _sliding_by_group(
+    df: DataFrame, group: list[str], order: list[Column], value: str, k: int, out: str, seq: str
+) -> DataFrame:
+    """Sliding maxima with each group in one task: one shuffle and one sort."""
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    number = F.row_number().over(ordered).cast("long")
+    largest = F.max(value).over(ordered.rowsBetween(-(k - 1), 0))
+    return df.select(*group, number.alias(seq), largest.alias(out)).where(F.col(seq) >= k)
+
+
+def _sliding_by_block(
+    df: DataFrame,
+    group: list[str],
+    order: list[Column],
+    value: str,
+    k: int,
+    out: str,
+    seq: str,
+    block_rows: int,
+) -> DataFrame:
+    """Sliding maxima with each group split into blocks of positions."""
     ranked = positions(df, group, order, seq).select(*group, seq, value)
     block = max(block_rows, k - 1, 1)
     own = F.floor((F.col(seq) - 1) / block)

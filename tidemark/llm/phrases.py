@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import words as W
-from tidemark.llm.tables import bit_map, marked, stored
+from tidemark.llm.tables import bit_map, marked, small_transfers, stored
 
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 PHRASE_WORDS = W.byte_classes(b" \t" + SEPARATORS, rest=1)
@@ -38,12 +38,17 @@ LONGEST = 4
 SCALE = 2_000_000
 #: A phrase gives way to a longer one with this share of its count.
 STANDS_FOR = 80
+#: Stored words come in rows of about this many.  Spark reads thousands of rows
+#: at once, so longer ones would take memory by the size of a file.
+ROW_WORDS = 1 << 10
 #: Words that a task counts together, and words for each range of hashes.
 COUNTED_TOGETHER = 1 << 20
 RANGE_WORDS = 1 << 22
 #: The first floor is the score of this many times the phrases asked for, and
 #: each further one that of four times as many.
 FIRST_REACH = 2
+#: Bits of the map of the phrases to write out, for each of them: few others pass.
+WRITTEN_BITS = 2048
 
 
 class Spans(NamedTuple):
@@ -86,8 +91,8 @@ def phrase_ids(ids: np.ndarray, new: np.ndarray, longest: int) -> list[np.ndarra
 
 
 def split_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word ids of the texts with a 0 before each piece; a row for each language
-    of a small batch."""
+    """Word ids of the texts with a 0 before each piece, in rows of one language
+    and about ``ROW_WORDS`` words.  No piece is cut."""
     for batch in W.small_batches(batches):
         langs = np.array(batch.column("lang").to_pylist(), dtype=object)
         for lang in dict.fromkeys(langs):
@@ -95,8 +100,11 @@ def split_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, _, data, offsets in W.slices(texts):
                 found = split_pieces(W.LOWER[data], offsets, np.full(len(offsets) - 1, language_seed(lang)))
                 ids = np.insert(found.ids, np.flatnonzero(found.new), 0)
+                pieces = np.append(np.flatnonzero(ids == 0), len(ids))
+                bounds = np.unique(pieces[np.searchsorted(pieces, np.arange(0, len(ids) + ROW_WORDS, ROW_WORDS).clip(max=len(ids)))])
+                sizes = np.diff(bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang]), pa.array([len(ids)]), W.list_array(ids.view(np.int64), np.array([0, len(ids)]), pa.int64())],
+                    [pa.array([lang] * len(sizes), pa.string()), pa.array(sizes), W.list_array(ids.view(np.int64), bounds, pa.int64())],
                     names=["lang", "size", "words"],
                 )
 
@@ -253,14 +261,19 @@ def mine_phrases(docs: DataFrame, *, top: int = 2000, least: int = 30) -> DataFr
     ``n`` (all words of the language) and ``score``.  Null and empty texts have
     no words; repeated rows count each.
     """
+    with small_transfers(docs.sparkSession):
+        return _mined(docs, top, least)
+
+
+def _mined(docs: DataFrame, top: int, least: int) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     runs = stored(texts.mapInArrow(split_texts, "lang string, size long, words array<long>"), "words", compression="zstd")
     size = runs.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     parts = -(-size // RANGE_WORDS) + 2 * spark.sparkContext.defaultParallelism
 
-    def send(ids: DataFrame) -> Broadcast:
-        return spark.sparkContext.broadcast(bit_map(ids))
+    def send(ids: DataFrame, **options: int) -> Broadcast:
+        return spark.sparkContext.broadcast(bit_map(ids, **options))
 
     def often(length: int, words: Broadcast | None) -> DataFrame:
         counts = runs.mapInArrow(count_by_range(length, parts, words), "lang string, part int, ids array<long>, counts array<int>")
@@ -305,8 +318,9 @@ def mine_phrases(docs: DataFrame, *, top: int = 2000, least: int = 30) -> DataFr
         reach *= 4
 
     best = stored(reduce(DataFrame.unionByName, results), "best")
-    texts = texts.mapInArrow(write_out(send(stored(best.select("id"), "ids"))), "id long, phrase string")
-    texts = texts.groupBy("id").agg(F.min("phrase").alias("phrase"))
+    wanted = send(stored(best.select("id"), "ids"), each=WRITTEN_BITS)
+    texts = texts.mapInArrow(write_out(wanted), "id long, phrase string")
+    texts = stored(texts.groupBy("id").agg(F.min("phrase").alias("phrase")), "texts")
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     named = best.join(texts, "id").withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     return named.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

@@ -69,9 +69,9 @@ def join_counted(rows: DataFrame, found: DataFrame, keys: list[str], *, least: i
     return rows.join(found, keys) if hot is None else salted_join(rows, found, keys, "inner", hot)
 
 
-def bit_count(rows: int, most: int) -> int:
-    """Bits of a map of ``rows`` hashes: 64 for each or more, at most ``2**most``."""
-    return 1 << min(max((64 * rows).bit_length(), 18), most)
+def bit_count(rows: int, most: int, each: int = 64) -> int:
+    """Bits of a map of ``rows`` hashes: ``each`` or more for one, at most ``2**most``."""
+    return 1 << min(max((each * rows).bit_length(), 18), most)
 
 
 def likely(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -91,10 +91,11 @@ def likely(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return passed.join(wanted, column, "left_semi")
 
 
-def bit_map(ids: DataFrame) -> np.ndarray:
+def bit_map(ids: DataFrame, each: int = 64) -> np.ndarray:
     """A bit map of the stored table ``ids`` (one ``long`` column of hashes), for
-    :func:`marked`.  It has at most 2**27 bits (16 MB), however many ids there are."""
-    bits = bit_count(ids.count(), 27)
+    :func:`marked`.  It has ``each`` bits or more for an id, and at most 2**27 in
+    all (16 MB), however many ids there are."""
+    bits = bit_count(ids.count(), 27, each)
     at = F.pmod(F.col(ids.columns[0]), F.lit(bits)) + 1  # Spark numbers the bits from 1
     pages = ids.groupBy(F.bitmap_bucket_number(at).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
     out = np.zeros(bits // 8, dtype=np.uint8).reshape(-1, 4096)

@@ -603,6 +603,25 @@ def test_document_round_trip_keeps_every_value(spark):
     assert DocumentStore(spark, fmt="org.example.docs").location("events/doc") == "events/doc"
 
 
+def test_text_collections_are_stored_compressed_in_short_files(spark):
+    from tidemark.session import scratch_path
+    from tidemark.sources.documents import DocumentStore
+
+    def stored_bytes(store):
+        files = spark.read.format("binaryFile").load(store.location("c")).select("length").collect()
+        return len(files), sum(f.length for f in files)
+
+    docs = spark.range(0, 5000, 1, 1).selectExpr("id AS offset", "'page_view' AS event", "CAST(NULL AS INT) AS brand")
+    store = DocumentStore(spark, root=scratch_path(spark, "docs"))
+    store.append(docs, "c")
+    as_text = sum(len(row.value) + 1 for row in docs.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS value").collect())
+    assert stored_bytes(store)[1] * 4 < as_text
+    assert bag(store.read("c", docs.schema).collect()) == bag(docs.collect())
+    own = DocumentStore(spark, root=scratch_path(spark, "docs"), options={"compression": "none", "maxRecordsPerFile": "2000"})
+    own.append(docs, "c")
+    assert stored_bytes(own) == (3, as_text)
+
+
 def test_command_line_stores_a_result(spark, small, tmp_path):
     from tidemark.__main__ import main
     from tidemark.plans.event_jobs import kth_largest_duration

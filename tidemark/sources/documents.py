@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _FILE_FORMATS = {"json", "parquet", "orc", "csv", "text", "avro"}
+# Documents as text repeat their field names and take many times the space of a
+# table.  One task reads a compressed file, so files are kept short.  A store's
+# own options come first.
+_TEXT_FORMATS = {"json", "csv", "text"}
+_TEXT_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "500000"}
 
 
 class DocumentStore:
@@ -53,7 +58,8 @@ class DocumentStore:
         self._write(df, name, "overwrite")
 
     def _write(self, df: DataFrame, name: str, mode: str) -> None:
-        writer = df.write.format(self.fmt).options(**self.options).mode(mode)
+        defaults = _TEXT_OPTIONS if self.fmt in _TEXT_FORMATS else {}
+        writer = df.write.format(self.fmt).options(**{**defaults, **self.options}).mode(mode)
         if self.fmt == "json":
             # Keep null fields so a reader without a schema still sees them.
             writer = writer.option("ignoreNullFields", "false")

@@ -301,6 +301,21 @@ def test_compaction_thresholds(spark, small):
     assert bag(spark.table(name).collect()) == before
 
 
+def test_compaction_gives_no_task_a_large_part_of_a_table(spark, small, monkeypatch):
+    from tidemark.plans import layout
+    from tidemark.session import unique_name
+    from tidemark.sources.warehouse import replace_table
+
+    snaps = spark.read.parquet(f"{small}/device_snapshots.parquet")
+    name = unique_name("snaps")
+    replace_table(snaps, name, scratch_path(spark, name))
+    before = bag(spark.table(name).collect())
+    monkeypatch.setattr(layout, "file_stats", lambda *_: (40, 1 << 30, 40))  # as if it held 1 GB
+    layout.compact_table(spark, name, scratch_path(spark, "staging"), DEVICE_KEY)
+    assert len(spark.table(name).inputFiles()) == 8
+    assert bag(spark.table(name).collect()) == before
+
+
 def test_compaction_finishes_a_swap_that_was_cut_short(spark, small):
     from tidemark.plans.layout import compact_table
     from tidemark.session import unique_name

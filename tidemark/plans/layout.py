@@ -293,9 +293,10 @@ def write_range_layout(df: DataFrame, path: str, keys: list[str], files: int) ->
 
 
 # Compaction defaults: compact a partition once it holds this many files, and
-# aim for files of about this size.
+# aim for files of about this size.  One task sorts a whole file, and its rows
+# take several times that while they are moved.
 COMPACT_MIN_FILES = 4
-COMPACT_FILE_BYTES = 1024 << 20
+COMPACT_FILE_BYTES = 128 << 20
 
 
 def file_stats(spark: SparkSession, df: DataFrame) -> tuple[int, int, int]:

@@ -1,11 +1,13 @@
 """Ordered statistics: top-k, k-th largest, positions and sliding maxima.
 
-None of these puts all rows of one group into one task.  Top-k filters on
+None of these puts all rows of a busy group into one task.  Top-k filters on
 ``row_number`` so the planner inserts a partial ``WindowGroupLimit`` before the
 shuffle (each map task forwards at most k rows per group).  Positions within a
 group are computed from a global range sort, whose bounds split a busy group
 over several tasks, and sliding windows then run over fixed-size blocks of
-positions with a halo of k - 1 rows from the block before.
+positions with a halo of k - 1 rows from the block before.  For sliding windows,
+groups that are not busy are numbered within one task each, which saves the
+range sort.
 """
 
 from __future__ import annotations
@@ -100,6 +102,30 @@ def positions(
     )
 
 
+def _positions_in_task(
+    df: DataFrame, group: list[str], order: list[Column], out: str
+) -> DataFrame:
+    """:func:`positions` with each group in one task: one shuffle, nothing stored.
+
+    The id of a group's first row follows from the number of rows that its
+    partition holds before it, so it is the same each time it is computed.  The
+    number of partitions is given, as Spark could otherwise merge some of them
+    on one side of the join only.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (
+        df.repartition(tasks, *group)
+        .sortWithinPartitions(*group, *order)
+        .withColumn(_ROW_ID, F.monotonically_increasing_id())
+    )
+    first = tagged.groupBy(*group).agg(F.min(_ROW_ID).alias(_FIRST))
+    return (
+        tagged.join(first, on=group, how="inner")
+        .withColumn(out, F.col(_ROW_ID) - F.col(_FIRST) + 1)
+        .drop(_ROW_ID, _FIRST)
+    )
+
+
 def sliding_max(
     df: DataFrame,
     group: list[str],
@@ -119,47 +145,29 @@ def sliding_max(
     they have no place in the order.  Project ``df`` to the group, order and
     value columns first so that only those are shuffled.
 
-    Groups of more than ``split_rows`` rows are numbered by :func:`positions`
-    and split into blocks of ``block_rows``.
+    Groups of more than ``split_rows`` rows are numbered by :func:`positions`,
+    the others in one task each.  The windows of all of them run over blocks of
+    ``block_rows`` positions.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     rows = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
     busy = hot_counts(rows, group, "__n", split_rows)
     if busy is None:
-        return _sliding_by_group(df, group, order, value, k, out, seq)
+        ranked = _positions_in_task(df, group, order, seq)
+        return _sliding_by_block(ranked, group, value, k, out, seq, block_rows)
     busy = F.broadcast(busy.select(*group))
-    return _sliding_by_group(
-        df.join(busy, group, "left_anti"), group, order, value, k, out, seq
-    ).unionByName(
-        _sliding_by_block(
-            df.join(busy, group, "left_semi"), group, order, value, k, out, seq, block_rows
-        )
+    ordinary = _positions_in_task(df.join(busy, group, "left_anti"), group, order, seq)
+    split = positions(df.join(busy, group, "left_semi"), group, order, seq)
+    return _sliding_by_block(ordinary, group, value, k, out, seq, block_rows).unionByName(
+        _sliding_by_block(split, group, value, k, out, seq, block_rows)
     )
 
 
-def _sliding_by_group(
-    df: DataFrame, group: list[str], order: list[Column], value: str, k: int, out: str, seq: str
-) -> DataFrame:
-    """Sliding maxima with each group in one task: one shuffle and one sort."""
-    ordered = Window.partitionBy(*group).orderBy(*order)
-    number = F.row_number().over(ordered).cast("long")
-    largest = F.max(value).over(ordered.rowsBetween(-(k - 1), 0))
-    return df.select(*group, number.alias(seq), largest.alias(out)).where(F.col(seq) >= k)
-
-
 def _sliding_by_block(
-    df: DataFrame,
-    group: list[str],
-    order: list[Column],
-    value: str,
-    k: int,
-    out: str,
-    seq: str,
-    block_rows: int,
+    ranked: DataFrame, group: list[str], value: str, k: int, out: str, seq: str, block_rows: int
 ) -> DataFrame:
-    """Sliding maxima with each group split into blocks of positions."""
-    ranked = positions(df, group, order, seq).select(*group, seq, value)
+    """Sliding maxima of numbered rows, each group split into blocks of positions."""
     block = max(block_rows, k - 1, 1)
     own = F.floor((F.col(seq) - 1) / block)
     # Each row goes to its own block; the last k - 1 rows of a block are also
